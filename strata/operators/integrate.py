@@ -28,10 +28,10 @@ def integrate_sources(master: DataFrame, key: Column, sources: Sequence[tuple[Da
 
 
 def lookup_attributes(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: Column, cols: Sequence[str],
-                      max_broadcast_rows: int = 100_000) -> DataFrame:
+                      max_broadcast_bytes: int = 64 * 1024 * 1024) -> DataFrame:
     """Add ``cols`` of a lookup list by key; unmatched rows stay with NULLs.
-    The lookup is broadcast only after its size is checked."""
-    right = broadcast_if_small(lookup.select(match_key(lookup_key).alias("__lk"), *cols), max_broadcast_rows)
+    The lookup is broadcast only when its estimated size is checked small."""
+    right = broadcast_if_small(lookup.select(match_key(lookup_key).alias("__lk"), *cols), max_broadcast_bytes)
     left = df.withColumn("__mk", match_key(key))
     return left.join(right, left["__mk"] == right["__lk"], "left").drop("__mk", "__lk")
 

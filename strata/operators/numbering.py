@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_BUCKET = 1_000_000
+# Inputs the optimizer estimates below this size (from compressed file sizes,
+# so the rows in memory may be several times larger) are numbered in one
+# bucket without counting them first.
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 MAX_BUCKETS = 512
 SAMPLES_PER_BUCKET = 48
 
@@ -82,14 +86,16 @@ def number_rows(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
+    small_input_bytes: float = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """Add ``out`` (bigint): 1..n within each ``partition_by`` group (NULL
     forming a group of its own), following ``order``; without groups, 1..N
     over the whole frame."""
     partition_by = list(partition_by)
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     bucket = "__bucket"
+    small = estimated_bytes(df) <= small_input_bytes
+    n = 0 if small else df.count()
+    buckets = 1 if small else max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         w = Window.partitionBy(*partition_by, F.lit(0)).orderBy(*sort_columns(order))
         return df.withColumn(out, F.row_number().over(w).cast("long"))
@@ -146,7 +152,17 @@ def number_rows(
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows;
-    a larger frame is returned unchanged and joins by shuffle."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def estimated_bytes(df: DataFrame) -> float:
+    """The optimizer's size estimate of ``df`` in bytes, from file sizes and
+    plan statistics, without running a job; infinite when unknown."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    except Exception:
+        return math.inf
+    return float(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is at most ``max_bytes``;
+    a larger (or unknown) frame is returned unchanged and joins by shuffle."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

@@ -53,110 +53,110 @@ CODE_COLUMNS = {
 OLDEST_PLAUSIBLE_BIRTH_DATE = "1924-01-01"
 
 
-def check_customer_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_customer_ids(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw customer ids that are NULL or repeated, with row counts."""
-    return Q.check_primary_key(TableSet(spark, tables_dir).raw("crm_cust_info"), ["cst_id"])
+    return Q.check_primary_key((ts or TableSet(spark, tables_dir)).raw("crm_cust_info"), ["cst_id"])
 
 
-def rank_customer_records(spark: SparkSession, tables_dir: str, **numbering) -> DataFrame:
+def rank_customer_records(spark: SparkSession, tables_dir: str, ts: TableSet | None = None, **numbering) -> DataFrame:
     """Each customer's raw records numbered from newest to oldest."""
-    raw = TableSet(spark, tables_dir).raw("crm_cust_info")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_cust_info")
     return rank_versions(raw, ["cst_id"], CUSTOMER_RECORD_ORDER, out="record_rank", **numbering)
 
 
-def superseded_customer_records(spark: SparkSession, tables_dir: str, **numbering) -> DataFrame:
+def superseded_customer_records(spark: SparkSession, tables_dir: str, ts: TableSet | None = None, **numbering) -> DataFrame:
     """Raw customer records that deduplication discards."""
-    raw = TableSet(spark, tables_dir).raw("crm_cust_info")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_cust_info")
     return superseded_rows(raw, ["cst_id"], CUSTOMER_RECORD_ORDER, out="record_rank", **numbering)
 
 
-def check_name_spaces(spark: SparkSession, tables_dir: str, sides: str = "both") -> DataFrame:
+def check_name_spaces(spark: SparkSession, tables_dir: str, sides: str = "both", ts: TableSet | None = None) -> DataFrame:
     """Raw customer records whose first or last name has edge spaces."""
-    return Q.check_whitespace(TableSet(spark, tables_dir).raw("crm_cust_info"), ["cst_firstname", "cst_lastname"], sides)
+    return Q.check_whitespace((ts or TableSet(spark, tables_dir)).raw("crm_cust_info"), ["cst_firstname", "cst_lastname"], sides)
 
 
-def customers_missing_marital_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customers_missing_marital_status(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Distinct customer ids with a record whose marital status is NULL."""
-    raw = TableSet(spark, tables_dir).raw("crm_cust_info")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_cust_info")
     return raw.where(F.col("cst_marital_status").isNull()).select("cst_id", "cst_marital_status").distinct()
 
 
-def check_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_product_ids(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw product version ids that are NULL or repeated, with row counts."""
-    return Q.check_primary_key(TableSet(spark, tables_dir).raw("crm_prd_info"), ["prd_id"])
+    return Q.check_primary_key((ts or TableSet(spark, tables_dir)).raw("crm_prd_info"), ["prd_id"])
 
 
-def products_unknown_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products_unknown_category(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Product versions whose key prefix names no category."""
-    ts = TableSet(spark, tables_dir)
+    ts = (ts or TableSet(spark, tables_dir))
     products = ts.raw("crm_prd_info").select("prd_id", "prd_key", key_prefix_category("prd_key").alias("cat_id"))
     return find_orphans(products, F.col("cat_id"), ts.raw("erp_px_cat_g1v2"), F.col("id"))
 
 
-def products_never_sold(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products_never_sold(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Product versions whose product number is on no order line. The sales
     side is reduced to its distinct keys before the anti join."""
-    ts = TableSet(spark, tables_dir)
+    ts = (ts or TableSet(spark, tables_dir))
     products = ts.raw("crm_prd_info").select("prd_id", "prd_key", key_suffix("prd_key").alias("product_number"))
     sold = ts.raw("crm_sales_details").select(match_key("sls_prd_key").alias("k")).distinct()
     return find_orphans(products, F.col("product_number"), sold, F.col("k"))
 
 
-def check_product_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_product_cost(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw product versions with a missing or negative cost."""
-    raw = TableSet(spark, tables_dir).raw("crm_prd_info")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_prd_info")
     return Q.check_non_negative(raw, "prd_cost").select("prd_id", "prd_key", "prd_cost")
 
 
-def check_product_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_product_dates(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw product versions whose end precedes their start."""
-    raw = TableSet(spark, tables_dir).raw("crm_prd_info")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_prd_info")
     return Q.check_date_order(raw, [("prd_start_dt", "prd_end_dt")]).select("prd_id", "prd_key", "prd_start_dt", "prd_end_dt")
 
 
-def profile_code_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+def profile_code_domains(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Distinct raw spellings of every decoded code column, with row counts."""
-    ts = TableSet(spark, tables_dir)
+    ts = (ts or TableSet(spark, tables_dir))
     parts = [Q.profile_domain(ts.raw(t), t, cols) for t, cols in CODE_COLUMNS.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
-def audit_gender_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_gender_mapping(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Each raw ERP gender spelling with its cleaned label."""
-    raw = TableSet(spark, tables_dir).raw("erp_cust_az12")
+    raw = (ts or TableSet(spark, tables_dir)).raw("erp_cust_az12")
     return Q.audit_mapping(raw, "gen", lambda c: unify_synonyms(c, GENDER_SYNONYMS))
 
 
-def audit_country_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_country_mapping(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Each raw country spelling with its standardized country."""
-    raw = TableSet(spark, tables_dir).raw("erp_loc_a101")
+    raw = (ts or TableSet(spark, tables_dir)).raw("erp_loc_a101")
     return Q.audit_mapping(raw, "cntry", lambda c: standardize_values(c, COUNTRY_SYNONYMS))
 
 
-def audit_gender_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def audit_gender_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Distinct (CRM gender, ERP gender, resolved gender) after integration."""
-    rows = TableSet(spark, tables_dir, as_of).customer_rows
+    rows = (ts or TableSet(spark, tables_dir, as_of)).customer_rows
     return rows.select(F.col("crm_gender"), F.col("erp_gender"), F.col("gender")).distinct()
 
 
-def check_customer_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_customer_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Customer ids repeated after joining demographics and locations."""
-    return Q.check_unique(TableSet(spark, tables_dir, as_of).customer_rows, ["customer_id"], out="row_count")
+    return Q.check_unique((ts or TableSet(spark, tables_dir, as_of)).customer_rows, ["customer_id"], out="row_count")
 
 
-def check_product_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_product_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Current product ids repeated after the category lookup."""
-    return Q.check_unique(TableSet(spark, tables_dir, as_of).product_rows, ["product_id"], out="row_count")
+    return Q.check_unique((ts or TableSet(spark, tables_dir, as_of)).product_rows, ["product_id"], out="row_count")
 
 
-def check_product_number_unique(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_product_number_unique(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Product numbers on more than one current product row."""
-    return Q.check_unique_text(TableSet(spark, tables_dir, as_of).dim_products, "product_number")
+    return Q.check_unique_text((ts or TableSet(spark, tables_dir, as_of)).dim_products, "product_number")
 
 
-def check_surrogate_keys(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_surrogate_keys(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Repeated surrogate keys in either dimension."""
-    ts = TableSet(spark, tables_dir, as_of)
+    ts = (ts or TableSet(spark, tables_dir, as_of))
     parts = [
         Q.check_unique(ts.dim_customers.select(F.col("customer_key").alias("surrogate_key")), ["surrogate_key"])
         .select(F.lit("dim_customers").alias("table_name"), "surrogate_key", "duplicate_count"),
@@ -166,9 +166,9 @@ def check_surrogate_keys(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return parts[0].unionByName(parts[1])
 
 
-def check_star_integrity(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_star_integrity(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Fact rows that reach no product or no customer dimension row."""
-    ts = TableSet(spark, tables_dir, as_of)
+    ts = (ts or TableSet(spark, tables_dir, as_of))
     fact = ts.fact_sales
     products = ts.dim_products.select(F.col("product_key").alias("__pk")).distinct()
     customers = ts.dim_customers.select(F.col("customer_key").alias("__ck")).distinct()
@@ -179,91 +179,91 @@ def check_star_integrity(spark: SparkSession, tables_dir: str, as_of: str = DEFA
     return tagged.where(F.col("__p_ok").isNull() | F.col("__c_ok").isNull()).select(*fact.columns)
 
 
-def check_category_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_category_spaces(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Category rows whose text fields have edge spaces."""
-    return Q.check_whitespace(TableSet(spark, tables_dir).raw("erp_px_cat_g1v2"), ["id", "cat", "subcat", "maintenance"])
+    return Q.check_whitespace((ts or TableSet(spark, tables_dir)).raw("erp_px_cat_g1v2"), ["id", "cat", "subcat", "maintenance"])
 
 
-def check_text_width(spark: SparkSession, tables_dir: str, width: int = TEXT_WIDTH) -> DataFrame:
+def check_text_width(spark: SparkSession, tables_dir: str, width: int = TEXT_WIDTH, ts: TableSet | None = None) -> DataFrame:
     """Per raw table and text column, values wider than the declared width."""
-    ts = TableSet(spark, tables_dir)
+    ts = (ts or TableSet(spark, tables_dir))
     return reduce(DataFrame.unionByName, [Q.check_text_width(ts.raw(t), t, width) for t in RAW_TABLES])
 
 
-def check_order_number_spaces(spark: SparkSession, tables_dir: str, sides: str = "both") -> DataFrame:
+def check_order_number_spaces(spark: SparkSession, tables_dir: str, sides: str = "both", ts: TableSet | None = None) -> DataFrame:
     """Raw order lines whose order number has edge spaces."""
-    return Q.check_whitespace(TableSet(spark, tables_dir).raw("crm_sales_details"), ["sls_ord_num"], sides)
+    return Q.check_whitespace((ts or TableSet(spark, tables_dir)).raw("crm_sales_details"), ["sls_ord_num"], sides)
 
 
-def sales_unknown_products(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def sales_unknown_products(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Raw order lines whose product number matches no cleaned product."""
-    ts = TableSet(spark, tables_dir, as_of)
+    ts = (ts or TableSet(spark, tables_dir, as_of))
     keys = ts.silver_products.select(match_key("prd_key").alias("k")).distinct()
     return find_orphans(ts.raw("crm_sales_details"), F.col("sls_prd_key"), keys, F.col("k"))
 
 
-def sales_unknown_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_unknown_customers(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw order lines whose customer id matches no customer record."""
-    ts = TableSet(spark, tables_dir)
+    ts = (ts or TableSet(spark, tables_dir))
     ids = ts.raw("crm_cust_info").select("cst_id").distinct()
     return find_orphans(ts.raw("crm_sales_details"), F.col("sls_cust_id"), ids, F.col("cst_id"), text_key=False)
 
 
-def check_sales_int_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_sales_int_dates(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw integer dates that are non-positive, not 8 digits or out of bounds."""
-    return Q.check_int_dates(TableSet(spark, tables_dir).raw("crm_sales_details"), "sls_ord_num", SALES_DATE_BOUNDS)
+    return Q.check_int_dates((ts or TableSet(spark, tables_dir)).raw("crm_sales_details"), "sls_ord_num", SALES_DATE_BOUNDS)
 
 
-def check_sales_date_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_sales_date_order(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw order lines ordered after their ship or due date."""
-    raw = TableSet(spark, tables_dir).raw("crm_sales_details")
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_sales_details")
     return Q.check_date_order(raw, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])
 
 
-def check_sales_measures(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_sales_measures(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Cleaned order lines whose measures are still missing or inconsistent."""
-    silver = TableSet(spark, tables_dir, as_of).silver_sales
+    silver = (ts or TableSet(spark, tables_dir, as_of)).silver_sales
     return Q.check_measures(silver, "sls_sales", "sls_quantity", "sls_price").select("sls_sales", "sls_quantity", "sls_price")
 
 
-def preview_measure_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def preview_measure_repairs(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Raw and repaired amount and price for inconsistent raw order lines."""
-    return Q.preview_repairs(TableSet(spark, tables_dir).raw("crm_sales_details"), "sls_sales", "sls_quantity", "sls_price")
+    return Q.preview_repairs((ts or TableSet(spark, tables_dir)).raw("crm_sales_details"), "sls_sales", "sls_quantity", "sls_price")
 
 
-def demographics_unknown_customers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def demographics_unknown_customers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """ERP demographic rows whose aligned id matches no cleaned customer number."""
-    ts = TableSet(spark, tables_dir, as_of)
+    ts = (ts or TableSet(spark, tables_dir, as_of))
     rows = ts.raw("erp_cust_az12").select("cid", strip_key_prefix("cid", "NAS").alias("aligned_cid"), "bdate", "gen")
     return find_orphans(rows, F.col("aligned_cid"), ts.silver_customers, F.col("cst_key"))
 
 
-def check_birth_dates(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_birth_dates(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Distinct raw birth dates before 1924 or after the run date."""
-    raw = TableSet(spark, tables_dir, as_of).raw("erp_cust_az12")
+    raw = (ts or TableSet(spark, tables_dir, as_of)).raw("erp_cust_az12")
     return Q.check_date_range(raw, "bdate", F.lit(OLDEST_PLAUSIBLE_BIRTH_DATE).cast("date"), as_of_date(as_of))
 
 
-def locations_unknown_customers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def locations_unknown_customers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """ERP location rows whose id, hyphens removed, matches no cleaned customer number."""
-    ts = TableSet(spark, tables_dir, as_of)
+    ts = (ts or TableSet(spark, tables_dir, as_of))
     rows = ts.raw("erp_loc_a101").select("cid", strip_key_separators("cid").alias("aligned_cid"), "cntry")
     return find_orphans(rows, F.col("aligned_cid"), ts.silver_customers, F.col("cst_key"))
 
 
-def check_version_date_order(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def check_version_date_order(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Cleaned product versions whose rebuilt end precedes their start."""
-    silver = TableSet(spark, tables_dir, as_of).silver_products
+    silver = (ts or TableSet(spark, tables_dir, as_of)).silver_products
     return Q.check_date_order(silver, [("prd_start_dt", "prd_end_dt")]).select(
         "prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_end_dt"
     )
 
 
-def check_open_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_open_versions(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Full product keys that do not end with exactly one open version."""
     from strata.operators.history import derive_validity
 
-    raw = TableSet(spark, tables_dir).raw("crm_prd_info").withColumn("__full_key", match_key("prd_key"))
+    raw = (ts or TableSet(spark, tables_dir)).raw("crm_prd_info").withColumn("__full_key", match_key("prd_key"))
     rebuilt = derive_validity(raw, "__full_key", "prd_start_dt", PRODUCT_VERSION_ORDER, out="__valid_to")
     return (
         rebuilt.groupBy("__full_key")

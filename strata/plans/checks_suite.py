@@ -27,42 +27,42 @@ def quality_checks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     ts = TableSet(spark, tables_dir, as_of)
     d = tables_dir
     return [
-        ("bronze", "crm_cust_info", "check_customer_ids", lambda: C.check_customer_ids(spark, d)),
-        ("bronze", "crm_cust_info", "check_name_spaces", lambda: C.check_name_spaces(spark, d)),
-        ("bronze", "crm_cust_info", "customers_missing_marital_status", lambda: C.customers_missing_marital_status(spark, d)),
-        ("bronze", "crm_prd_info", "check_product_ids", lambda: C.check_product_ids(spark, d)),
-        ("bronze", "crm_prd_info", "products_unknown_category", lambda: C.products_unknown_category(spark, d)),
-        ("bronze", "crm_prd_info", "products_never_sold", lambda: C.products_never_sold(spark, d)),
-        ("bronze", "crm_prd_info", "check_product_cost", lambda: C.check_product_cost(spark, d)),
-        ("bronze", "crm_prd_info", "check_product_dates", lambda: C.check_product_dates(spark, d)),
-        ("bronze", "crm_prd_info", "check_open_versions", lambda: C.check_open_versions(spark, d)),
-        ("bronze", "crm_sales_details", "check_order_number_spaces", lambda: C.check_order_number_spaces(spark, d)),
-        ("bronze", "crm_sales_details", "sales_unknown_products", lambda: C.sales_unknown_products(spark, d, as_of)),
-        ("bronze", "crm_sales_details", "sales_unknown_customers", lambda: C.sales_unknown_customers(spark, d)),
-        ("bronze", "crm_sales_details", "check_sales_int_dates", lambda: C.check_sales_int_dates(spark, d)),
-        ("bronze", "crm_sales_details", "check_sales_date_order", lambda: C.check_sales_date_order(spark, d)),
-        ("bronze", "crm_sales_details", "preview_measure_repairs", lambda: C.preview_measure_repairs(spark, d)),
-        ("bronze", "erp_cust_az12", "demographics_unknown_customers", lambda: C.demographics_unknown_customers(spark, d, as_of)),
-        ("bronze", "erp_cust_az12", "check_birth_dates", lambda: C.check_birth_dates(spark, d, as_of)),
-        ("bronze", "erp_loc_a101", "locations_unknown_customers", lambda: C.locations_unknown_customers(spark, d, as_of)),
-        ("bronze", "erp_px_cat_g1v2", "check_category_spaces", lambda: C.check_category_spaces(spark, d)),
-        ("bronze", "all", "check_text_width", lambda: C.check_text_width(spark, d)),
+        ("bronze", "crm_cust_info", "check_customer_ids", lambda: C.check_customer_ids(spark, d, ts=ts)),
+        ("bronze", "crm_cust_info", "check_name_spaces", lambda: C.check_name_spaces(spark, d, ts=ts)),
+        ("bronze", "crm_cust_info", "customers_missing_marital_status", lambda: C.customers_missing_marital_status(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "check_product_ids", lambda: C.check_product_ids(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "products_unknown_category", lambda: C.products_unknown_category(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "products_never_sold", lambda: C.products_never_sold(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "check_product_cost", lambda: C.check_product_cost(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "check_product_dates", lambda: C.check_product_dates(spark, d, ts=ts)),
+        ("bronze", "crm_prd_info", "check_open_versions", lambda: C.check_open_versions(spark, d, ts=ts)),
+        ("bronze", "crm_sales_details", "check_order_number_spaces", lambda: C.check_order_number_spaces(spark, d, ts=ts)),
+        ("bronze", "crm_sales_details", "sales_unknown_products", lambda: C.sales_unknown_products(spark, d, as_of, ts=ts)),
+        ("bronze", "crm_sales_details", "sales_unknown_customers", lambda: C.sales_unknown_customers(spark, d, ts=ts)),
+        ("bronze", "crm_sales_details", "check_sales_int_dates", lambda: C.check_sales_int_dates(spark, d, ts=ts)),
+        ("bronze", "crm_sales_details", "check_sales_date_order", lambda: C.check_sales_date_order(spark, d, ts=ts)),
+        ("bronze", "crm_sales_details", "preview_measure_repairs", lambda: C.preview_measure_repairs(spark, d, ts=ts)),
+        ("bronze", "erp_cust_az12", "demographics_unknown_customers", lambda: C.demographics_unknown_customers(spark, d, as_of, ts=ts)),
+        ("bronze", "erp_cust_az12", "check_birth_dates", lambda: C.check_birth_dates(spark, d, as_of, ts=ts)),
+        ("bronze", "erp_loc_a101", "locations_unknown_customers", lambda: C.locations_unknown_customers(spark, d, as_of, ts=ts)),
+        ("bronze", "erp_px_cat_g1v2", "check_category_spaces", lambda: C.check_category_spaces(spark, d, ts=ts)),
+        ("bronze", "all", "check_text_width", lambda: C.check_text_width(spark, d, ts=ts)),
         ("silver", "silver_customers", "check_customer_ids",
          lambda: Q.check_primary_key(ts.silver_customers, ["cst_id"])),
         ("silver", "silver_customers", "check_name_spaces",
          lambda: Q.check_whitespace(ts.silver_customers, ["cst_firstname", "cst_lastname"])),
         ("silver", "silver_products", "check_product_cost", lambda: Q.check_non_negative(ts.silver_products, "prd_cost")),
-        ("silver", "silver_products", "check_version_date_order", lambda: C.check_version_date_order(spark, d, as_of)),
-        ("silver", "silver_sales", "check_sales_measures", lambda: C.check_sales_measures(spark, d, as_of)),
+        ("silver", "silver_products", "check_version_date_order", lambda: C.check_version_date_order(spark, d, as_of, ts=ts)),
+        ("silver", "silver_sales", "check_sales_measures", lambda: C.check_sales_measures(spark, d, as_of, ts=ts)),
         ("silver", "silver_sales", "check_sales_date_order",
          lambda: Q.check_date_order(ts.silver_sales, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])),
         ("silver", "silver_demographics", "check_birth_dates",
          lambda: Q.check_date_range(ts.silver_demographics, "bdate", F.lit("1924-01-01").cast("date"), as_of_date(as_of))),
-        ("gold", "dim_customers", "check_customer_fanout", lambda: C.check_customer_fanout(spark, d, as_of)),
-        ("gold", "dim_products", "check_product_fanout", lambda: C.check_product_fanout(spark, d, as_of)),
-        ("gold", "dim_products", "check_product_number_unique", lambda: C.check_product_number_unique(spark, d, as_of)),
-        ("gold", "dim_customers+dim_products", "check_surrogate_keys", lambda: C.check_surrogate_keys(spark, d, as_of)),
-        ("gold", "fact_sales", "check_star_integrity", lambda: C.check_star_integrity(spark, d, as_of)),
+        ("gold", "dim_customers", "check_customer_fanout", lambda: C.check_customer_fanout(spark, d, as_of, ts=ts)),
+        ("gold", "dim_products", "check_product_fanout", lambda: C.check_product_fanout(spark, d, as_of, ts=ts)),
+        ("gold", "dim_products", "check_product_number_unique", lambda: C.check_product_number_unique(spark, d, as_of, ts=ts)),
+        ("gold", "dim_customers+dim_products", "check_surrogate_keys", lambda: C.check_surrogate_keys(spark, d, as_of, ts=ts)),
+        ("gold", "fact_sales", "check_star_integrity", lambda: C.check_star_integrity(spark, d, as_of, ts=ts)),
     ]
 
 

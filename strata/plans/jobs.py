@@ -64,7 +64,8 @@ class Warehouse:
         return "/".join([self.root.rstrip("/"), *parts])
 
     def staging(self, name: str) -> str:
-        return self.dir("staging", self.run_id, name)
+        """A fresh staging folder for one intermediate result of this run."""
+        return self.dir("staging", self.run_id, f"{name}-{uuid.uuid4().hex[:8]}")
 
     def bronze(self, table: str) -> DataFrame:
         """Current rows of a raw table: extract plus every loaded delivery."""
@@ -406,10 +407,16 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
 def _stable_keys(rows: DataFrame, published: DataFrame, key: str, natural: list[str], order: list[str],
                  **numbering) -> DataFrame:
     """Give rows the published key of their natural key; number the others
-    after the published maximum, in ``order``."""
-    keys = published.select(key, *[F.col(c).alias(f"__n_{c}") for c in natural]).dropDuplicates([f"__n_{c}" for c in natural])
-    cond = [rows[c].eqNullSafe(keys[f"__n_{c}"]) for c in natural]
-    matched = rows.join(keys, cond, "left").drop(*[f"__n_{c}" for c in natural])
+    after the published maximum, in ``order``. A natural key that fans out
+    to several rows is told apart by the row's position among them (in the
+    dimension order), so every row keeps a key of its own."""
+    rest = [c for c in order if c not in natural]
+    ranked = number_rows(rows, rest, partition_by=natural, out="__pos", **numbering)
+    keys = number_rows(published.select(key, *order), rest, partition_by=natural, out="__pos", **numbering).select(
+        key, "__pos", *[F.col(c).alias(f"__n_{c}") for c in natural]
+    )
+    cond = [ranked[c].eqNullSafe(keys[f"__n_{c}"]) for c in natural] + [ranked["__pos"] == keys["__pos"]]
+    matched = ranked.join(keys, cond, "left").drop(*[f"__n_{c}" for c in natural]).drop(keys["__pos"]).drop("__pos")
     top = published.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).first()["m"]
     fresh = number_rows(matched.where(F.col(key).isNull()).drop(key), order, out="__n", **numbering)
     fresh = fresh.withColumn(key, F.col("__n") + F.lit(int(top))).drop("__n")

@@ -31,7 +31,7 @@ from strata.functions.text import (
 )
 from strata.operators.history import current_versions, derive_validity, keep_latest
 from strata.operators.integrate import integrate_sources, lookup_attributes
-from strata.operators.numbering import number_rows
+from strata.operators.numbering import broadcast_if_small, number_rows
 
 # Newest record first (a NULL date counts oldest), then the remaining raw
 # columns ascending with NULL first, so the choice never depends on partitioning.
@@ -203,9 +203,11 @@ def dim_products(products: DataFrame, categories: DataFrame, **numbering) -> Dat
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Order lines with dimension keys in place of business keys. Unmatched
     lines keep a NULL key; several matches multiply the line. Each dimension
-    is cut to its two join columns before the join."""
-    p = products.select(match_key("product_number").alias("__pnum"), "product_key")
-    c = customers.select(F.col("customer_id").alias("__cid"), "customer_key")
+    is cut to its two join columns and broadcast when its estimated size is
+    small; a large dimension joins by shuffle, with skewed keys split by
+    adaptive execution."""
+    p = broadcast_if_small(products.select(match_key("product_number").alias("__pnum"), "product_key"))
+    c = broadcast_if_small(customers.select(F.col("customer_id").alias("__cid"), "customer_key"))
     s = sales.withColumn("__skey", match_key("sls_prd_key"))
     joined = s.join(p, s["__skey"] == p["__pnum"], "left").join(c, s["sls_cust_id"] == c["__cid"], "left")
     return joined.select(

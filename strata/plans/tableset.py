@@ -3,6 +3,13 @@
 A ``TableSet`` builds each table's DataFrame once and hands the same object
 to every consumer, so the dimensions used by the fact and by a report come
 from one refresh and one set of surrogate keys.
+
+The two dimensions are staged: written once as Parquet to a fresh folder
+under the session's shared folder and read back. This freezes their
+surrogate keys for every consumer, cuts their lineage (a lost executor
+re-reads the staged files instead of re-running the numbering), and gives
+the planner the real table size, so it broadcasts a small dimension into
+the fact join and shuffles a large one.
 """
 
 from __future__ import annotations
@@ -13,15 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.plans import models
+from strata.session import new_run_dir
 from strata.sources.tables import scan_raw
 
 
 class TableSet:
-    def __init__(self, spark: SparkSession, raw_root: str, as_of: str = DEFAULT_AS_OF, **numbering):
+    def __init__(self, spark: SparkSession, raw_root: str, as_of: str = DEFAULT_AS_OF, stage: bool = True,
+                 **numbering):
         self.spark = spark
         self.raw_root = raw_root
         self.as_of = as_of
+        self.stage = stage
         self.numbering = numbering
+        self._stage_dir: str | None = None
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stage:
+            return df
+        if self._stage_dir is None:
+            self._stage_dir = new_run_dir(self.spark, "tables")
+        path = f"{self._stage_dir}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def raw(self, name: str) -> DataFrame:
         return scan_raw(self.spark, self.raw_root, name)
@@ -60,13 +80,15 @@ class TableSet:
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return models.dim_customers(
+        return self._staged("dim_customers", models.dim_customers(
             self.silver_customers, self.silver_demographics, self.silver_locations, **self.numbering
-        )
+        ))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return models.dim_products(self.silver_products, self.silver_categories, **self.numbering)
+        return self._staged(
+            "dim_products", models.dim_products(self.silver_products, self.silver_categories, **self.numbering)
+        )
 
     @cached_property
     def fact_sales(self) -> DataFrame:
