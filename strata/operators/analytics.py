@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_date, month_start
 from strata.functions.text import match_key, strip_spaces
+from strata.operators.numbering import number_rows
 
 
 def _sum_long(c: str):
@@ -155,11 +156,18 @@ def customer_order_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20) -> DataFrame:
+def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_basket: int = 1000) -> DataFrame:
     """Pairs of products bought in the same order, in at least ``min_orders``
-    orders. A pair can only reach the support if both products do, so
-    baskets are first cut to frequent products (an exact pruning step), and
-    only those enter the self join on the order."""
+    orders; exact.
+
+    A pair can only reach the support if both products do, so baskets are
+    first cut to frequent products. Baskets of at most ``max_basket``
+    products are paired by a self join on the order. A larger basket is cut
+    into blocks of ``max_basket`` products (numbered with the skew-safe
+    ``number_rows``) and paired block by block: each row is repeated for
+    the block pairs it takes part in and the join key is (order, block,
+    block), so no task pairs more than ``max_basket`` squared rows, however
+    large the order."""
     baskets = (
         sales.select(strip_spaces("sls_ord_num").alias("order_id"), match_key("sls_prd_key").alias("product"))
         .where(F.col("order_id").isNotNull() & F.col("product").isNotNull())
@@ -170,11 +178,35 @@ def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20) -> Dat
         .where(F.col("__n") >= min_orders).select("product")
     )
     kept = baskets.join(frequent, "product", "left_semi")
-    a = kept.select(F.col("order_id"), F.col("product").alias("product_a"))
-    b = kept.select(F.col("order_id").alias("__order_b"), F.col("product").alias("product_b"))
-    pairs = a.join(b, (a["order_id"] == b["__order_b"]) & (a["product_a"] < b["product_b"]), "inner")
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("__size"))
+    large_orders = sizes.where(F.col("__size") > max_basket).select("order_id")
+    small = kept.join(large_orders, "order_id", "left_anti")
+    a = small.select(F.col("order_id"), F.col("product").alias("product_a"))
+    b = small.select(F.col("order_id").alias("__order_b"), F.col("product").alias("product_b"))
+    pairs = a.join(b, (a["order_id"] == b["__order_b"]) & (a["product_a"] < b["product_b"]), "inner").select(
+        "product_a", "product_b"
+    )
+
+    large = kept.join(large_orders, "order_id", "left_semi")
+    blocked = number_rows(large, ["product"], partition_by=["order_id"], out="__pos").withColumn(
+        "__block", F.floor((F.col("__pos") - 1) / max_basket)
+    ).join(sizes, "order_id").withColumn("__blocks", F.ceil(F.col("__size") / max_basket))
+    left = blocked.select(
+        "order_id", F.col("product").alias("product_a"), F.col("__block").alias("__i"),
+        F.explode(F.sequence(F.col("__block"), F.col("__blocks") - 1)).alias("__j"),
+    )
+    right = blocked.select(
+        F.col("order_id").alias("__o"), F.col("product").alias("product_b"), F.col("__block").alias("__jb"),
+        F.explode(F.sequence(F.lit(0), F.col("__block"))).alias("__ib"),
+    )
+    cond = (
+        (left["order_id"] == right["__o"]) & (left["__i"] == right["__ib"]) & (left["__j"] == right["__jb"])
+        & (left["product_a"] < right["product_b"])
+    )
+    large_pairs = left.join(right, cond, "inner").select("product_a", "product_b")
     return (
-        pairs.groupBy("product_a", "product_b")
+        pairs.unionByName(large_pairs)
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )

@@ -62,3 +62,13 @@ def test_surrogate_keys_shift_when_an_earlier_member_arrives(spark):
     df2 = df.union(spark.createDataFrame([(5,)], "id int"))
     assert [(r.id, r.k) for r in number_rows(df2, ["id"], out="k").orderBy("id").collect()] == [
         (5, 1), (10, 2), (20, 3), (30, 4)]
+
+
+def test_validity_by_join_matches_window(spark):
+    from strata.operators.history import derive_validity
+
+    df = _frame(spark).withColumn("k", F.col("g").cast("string"))
+    order = ["dt", "id"]
+    by_window = derive_validity(df, "k", "dt", order, out="end")
+    by_join = derive_validity(df, "k", "dt", order, out="end", rows_per_bucket=150, small_input_bytes=0)
+    assert sorted(by_window.select("id", "end").collect()) == sorted(by_join.select("id", "end").collect())

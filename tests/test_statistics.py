@@ -97,3 +97,26 @@ def test_odd_folder_runs_estimates(spark):
     odd = os.path.join(data_root(), "odd")
     if os.path.isdir(odd):
         assert reports.approx_line_amount_quantiles(spark, odd).count() > 0
+
+
+def test_pairs_with_blocked_large_orders_match_brute_force(spark):
+    from itertools import combinations
+
+    from strata.operators.analytics import product_pairs_bought_together
+
+    # Made-up order lines: one very large order and many small ones.
+    rows = [("SO-BIG", f"P{i}") for i in range(9)]
+    rows += [(f"SO{o}", f"P{(o * 7 + j) % 9}") for o in range(40) for j in range(3)]
+    rows += [("SO1 ", "p1 "), ("SO2", None)]
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    got = {(r.product_a, r.product_b): r.orders for r in product_pairs_bought_together(df, 3, max_basket=2).collect()}
+    baskets = defaultdict(set)
+    for o, p in rows:
+        if o is not None and p is not None:
+            baskets[o.strip(" ")].add(p.rstrip(" ").upper())
+    support = Counter(p for items in baskets.values() for p in items)
+    counts = Counter()
+    for items in baskets.values():
+        for a, b in combinations(sorted(i for i in items if support[i] >= 3), 2):
+            counts[(a, b)] += 1
+    assert got == {k: v for k, v in counts.items() if v >= 3} and got
