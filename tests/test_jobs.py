@@ -148,3 +148,16 @@ def test_incremental_refresh_keeps_published_keys(spark, sf0001):
     assert after.select("customer_key").distinct().count() == after.count()
     assert out["fact_sales"].rows_before == fact_before
     assert out["fact_sales"].rows_after == wh.gold("fact_sales").count() >= fact_before
+
+
+def test_quality_report_counts_match_the_checks(spark, sf0001):
+    from strata.plans import checks as C
+    from strata.plans.checks_suite import run_quality_suite
+
+    report = {(r.layer, r.table_name, r.check_name): r.violations for r in run_quality_suite(spark, sf0001).collect()}
+    assert len(report) == 32
+    assert report[("bronze", "crm_sales_details", "check_sales_int_dates")] == C.check_sales_int_dates(spark, sf0001).count()
+    assert report[("bronze", "crm_cust_info", "check_name_spaces")] == C.check_name_spaces(spark, sf0001).count()
+    assert report[("bronze", "crm_sales_details", "preview_measure_repairs")] == C.preview_measure_repairs(spark, sf0001).count()
+    assert report[("silver", "silver_products", "check_version_date_order")] == C.check_version_date_order(spark, sf0001).count()
+    assert report[("gold", "fact_sales", "check_star_integrity")] == C.check_star_integrity(spark, sf0001).count()
