@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_date, month_start
 from strata.functions.text import match_key, strip_spaces
-from strata.operators.numbering import number_rows
 
 
 def _sum_long(c: str):
@@ -163,11 +162,10 @@ def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_ba
     A pair can only reach the support if both products do, so baskets are
     first cut to frequent products. Baskets of at most ``max_basket``
     products are paired by a self join on the order. A larger basket is cut
-    into blocks of ``max_basket`` products (numbered with the skew-safe
-    ``number_rows``) and paired block by block: each row is repeated for
-    the block pairs it takes part in and the join key is (order, block,
-    block), so no task pairs more than ``max_basket`` squared rows, however
-    large the order."""
+    into about size / ``max_basket`` blocks by a hash of the product and
+    paired block by block: each row is repeated for the block pairs it
+    takes part in and the join key is (order, block, block), so a task pairs
+    about ``max_basket`` squared rows, however large the order."""
     baskets = (
         sales.select(strip_spaces("sls_ord_num").alias("order_id"), match_key("sls_prd_key").alias("product"))
         .where(F.col("order_id").isNotNull() & F.col("product").isNotNull())
@@ -187,10 +185,10 @@ def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_ba
         "product_a", "product_b"
     )
 
-    large = kept.join(large_orders, "order_id", "left_semi")
-    blocked = number_rows(large, ["product"], partition_by=["order_id"], out="__pos").withColumn(
-        "__block", F.floor((F.col("__pos") - 1) / max_basket)
-    ).join(sizes, "order_id").withColumn("__blocks", F.ceil(F.col("__size") / max_basket))
+    large = kept.join(sizes.where(F.col("__size") > max_basket), "order_id")
+    blocked = large.withColumn("__blocks", F.ceil(F.col("__size") / max_basket).cast("int")).withColumn(
+        "__block", F.pmod(F.xxhash64("product"), F.col("__blocks")).cast("int")
+    )
     left = blocked.select(
         "order_id", F.col("product").alias("product_a"), F.col("__block").alias("__i"),
         F.explode(F.sequence(F.col("__block"), F.col("__blocks") - 1)).alias("__j"),
@@ -199,11 +197,14 @@ def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_ba
         F.col("order_id").alias("__o"), F.col("product").alias("product_b"), F.col("__block").alias("__jb"),
         F.explode(F.sequence(F.lit(0), F.col("__block"))).alias("__ib"),
     )
+    same_block = left["__i"] == right["__jb"]
     cond = (
         (left["order_id"] == right["__o"]) & (left["__i"] == right["__ib"]) & (left["__j"] == right["__jb"])
-        & (left["product_a"] < right["product_b"])
+        & (~same_block | (left["product_a"] < right["product_b"]))
+    )
+    large_pairs = left.join(right, cond, "inner").select(
+        F.least("product_a", "product_b").alias("product_a"), F.greatest("product_a", "product_b").alias("product_b")
     )
-    large_pairs = left.join(right, cond, "inner").select("product_a", "product_b")
     return (
         pairs.unionByName(large_pairs)
         .groupBy("product_a", "product_b")

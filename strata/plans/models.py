@@ -166,11 +166,15 @@ def customer_dimension_rows(customers: DataFrame, demographics: DataFrame, locat
     )
 
 
+def number_customer_rows(rows: DataFrame, **numbering) -> DataFrame:
+    """Customer dimension rows with ``customer_key`` numbered 1..N by customer id."""
+    keyed = number_rows(rows.select(*CUSTOMER_KEY_ORDER), CUSTOMER_KEY_ORDER, out="customer_key", **numbering)
+    return keyed.select("customer_key", *CUSTOMER_KEY_ORDER)
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame, **numbering) -> DataFrame:
     """Customer dimension with ``customer_key`` numbered 1..N by customer id."""
-    rows = customer_dimension_rows(customers, demographics, locations).drop("crm_gender", "erp_gender")
-    keyed = number_rows(rows, CUSTOMER_KEY_ORDER, out="customer_key", **numbering)
-    return keyed.select("customer_key", *CUSTOMER_KEY_ORDER)
+    return number_customer_rows(customer_dimension_rows(customers, demographics, locations), **numbering)
 
 
 def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -193,7 +197,12 @@ def product_dimension_rows(products: DataFrame, categories: DataFrame) -> DataFr
 
 def dim_products(products: DataFrame, categories: DataFrame, **numbering) -> DataFrame:
     """Product dimension with ``product_key`` numbered 1..N by start date and product number."""
-    keyed = number_rows(product_dimension_rows(products, categories), PRODUCT_KEY_ORDER, out="product_key", **numbering)
+    return number_product_rows(product_dimension_rows(products, categories), **numbering)
+
+
+def number_product_rows(rows: DataFrame, **numbering) -> DataFrame:
+    """Product dimension rows with ``product_key`` numbered 1..N by start date and product number."""
+    keyed = number_rows(rows, PRODUCT_KEY_ORDER, out="product_key", **numbering)
     return keyed.select(
         "product_key", "product_id", "product_number", "product_name", "category_id", "category",
         "subcategory", "maintenance", "cost", "line", "start_date",

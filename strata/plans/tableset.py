@@ -4,12 +4,14 @@ A ``TableSet`` builds each table's DataFrame once and hands the same object
 to every consumer, so the dimensions used by the fact and by a report come
 from one refresh and one set of surrogate keys.
 
-The two dimensions are staged: written once as Parquet to a fresh folder
-under the session's shared folder and read back. This freezes their
-surrogate keys for every consumer, cuts their lineage (a lost executor
-re-reads the staged files instead of re-running the numbering), and gives
-the planner the real table size, so it broadcasts a small dimension into
-the fact join and shuffles a large one.
+The rows of the two dimensions (after their joins, before numbering) are
+staged: written once as Parquet to a fresh folder under the session's
+shared folder and read back. This runs their joins and deduplication once
+for every consumer, cuts their lineage (a lost executor re-reads the
+staged files), and gives the planner their real size: numbering a small
+dimension needs no counting pass, and the planner broadcasts a small
+dimension into the fact join and shuffles a large one. Numbering over the
+staged rows is deterministic, so every consumer sees the same keys.
 """
 
 from __future__ import annotations
@@ -72,23 +74,21 @@ class TableSet:
 
     @cached_property
     def customer_rows(self) -> DataFrame:
-        return models.customer_dimension_rows(self.silver_customers, self.silver_demographics, self.silver_locations)
+        return self._staged("customer_rows", models.customer_dimension_rows(
+            self.silver_customers, self.silver_demographics, self.silver_locations
+        ))
 
     @cached_property
     def product_rows(self) -> DataFrame:
-        return models.product_dimension_rows(self.silver_products, self.silver_categories)
+        return self._staged("product_rows", models.product_dimension_rows(self.silver_products, self.silver_categories))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self._staged("dim_customers", models.dim_customers(
-            self.silver_customers, self.silver_demographics, self.silver_locations, **self.numbering
-        ))
+        return models.number_customer_rows(self.customer_rows, **self.numbering)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self._staged(
-            "dim_products", models.dim_products(self.silver_products, self.silver_categories, **self.numbering)
-        )
+        return models.number_product_rows(self.product_rows, **self.numbering)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
