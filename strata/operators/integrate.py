@@ -56,3 +56,24 @@ def find_orphans(child: DataFrame, child_key: Column, parent: DataFrame, parent_
     if guard["rows"] == 0:
         return left.drop("__ck")
     return anti.drop("__ck")
+
+
+def lookup_surrogate_keys(fact: DataFrame, lookups: Sequence[tuple[Column, DataFrame, Column, str]]) -> DataFrame:
+    """Swap business keys for dimension keys. ``lookups`` holds (fact key,
+    dimension, dimension key, surrogate column). Each dimension is cut to
+    its two join columns and broadcast when its estimated size is small; an
+    unmatched fact row keeps a NULL key and several matches multiply it."""
+    out = fact
+    for i, (fact_key, dim, dim_key, surrogate) in enumerate(lookups):
+        right = broadcast_if_small(dim.select(dim_key.alias(f"__dk{i}"), F.col(surrogate)))
+        out = out.withColumn(f"__fk{i}", fact_key)
+        out = out.join(right, out[f"__fk{i}"] == right[f"__dk{i}"], "left").drop(f"__fk{i}", f"__dk{i}")
+    return out
+
+
+def find_unreferenced(dim: DataFrame, dim_key: Column, fact: DataFrame, fact_key: Column, text_key: bool = True) -> DataFrame:
+    """Dimension rows whose non-NULL key no fact row uses. The fact side, the
+    large one, is reduced to its distinct keys before the anti join."""
+    norm = match_key if text_key else (lambda c: c)
+    used = fact.select(norm(fact_key).alias("__used")).where(F.col("__used").isNotNull()).distinct()
+    return find_orphans(dim, dim_key, used, F.col("__used"), text_key=text_key)

@@ -166,3 +166,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> Data
     """Broadcast ``df`` only when its estimated size is at most ``max_bytes``;
     a larger (or unknown) frame is returned unchanged and joins by shuffle."""
     return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+
+
+def assign_surrogate_keys(df: DataFrame, order: Sequence[OrderSpec], out: str, **kw) -> DataFrame:
+    """Surrogate keys 1..N in ``order`` over the whole frame (see ``number_rows``)."""
+    return number_rows(df, order, out=out, **kw)

@@ -156,3 +156,34 @@ def check_text_width(df: DataFrame, table_name: str, width: int) -> DataFrame:
         )
         .where(F.col("too_long") > 0)
     )
+
+
+def check_join_fanout(enriched: DataFrame, id_col: str, out: str = "row_count") -> DataFrame:
+    """Base ids that come out of enrichment joins more than once."""
+    return check_unique(enriched, [id_col], out=out)
+
+
+def profile_missing(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Distinct keys whose attribute is NULL."""
+    return df.where(F.col(col).isNull()).select(key, col).distinct()
+
+
+def audit_source_conflicts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of source values and their resolution."""
+    return df.select(*cols).distinct()
+
+
+def check_star_integrity(fact: DataFrame, dims: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Fact rows whose surrogate key reaches no dimension row, for any of
+    ``dims`` = (fact key column, dimension, dimension key column). A NULL key
+    never matches. Each dimension contributes its distinct keys only."""
+    out = fact
+    flags = []
+    for i, (fact_key, dim, dim_key) in enumerate(dims):
+        keys = dim.select(F.col(dim_key).alias(f"__k{i}")).distinct().withColumn(f"__ok{i}", F.lit(True))
+        out = out.join(keys, out[fact_key] == keys[f"__k{i}"], "left").drop(f"__k{i}")
+        flags.append(F.col(f"__ok{i}").isNull())
+    bad = flags[0]
+    for f in flags[1:]:
+        bad = bad | f
+    return out.where(bad).select(*fact.columns)

@@ -25,7 +25,7 @@ from strata.functions.text import (
 )
 from strata.operators import quality as Q
 from strata.operators.history import rank_versions, superseded_rows
-from strata.operators.integrate import find_orphans
+from strata.operators.integrate import find_orphans, find_unreferenced
 from strata.plans.models import CUSTOMER_RECORD_ORDER, PRODUCT_VERSION_ORDER
 from strata.plans.tableset import TableSet
 from strata.schemas import RAW_SCHEMAS, RAW_TABLES, TEXT_WIDTH
@@ -78,7 +78,7 @@ def check_name_spaces(spark: SparkSession, tables_dir: str, sides: str = "both",
 def customers_missing_marital_status(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
     """Distinct customer ids with a record whose marital status is NULL."""
     raw = (ts or TableSet(spark, tables_dir)).raw("crm_cust_info")
-    return raw.where(F.col("cst_marital_status").isNull()).select("cst_id", "cst_marital_status").distinct()
+    return Q.profile_missing(raw, "cst_id", "cst_marital_status")
 
 
 def check_product_ids(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
@@ -98,8 +98,7 @@ def products_never_sold(spark: SparkSession, tables_dir: str, ts: TableSet | Non
     side is reduced to its distinct keys before the anti join."""
     ts = (ts or TableSet(spark, tables_dir))
     products = ts.raw("crm_prd_info").select("prd_id", "prd_key", key_suffix("prd_key").alias("product_number"))
-    sold = ts.raw("crm_sales_details").select(match_key("sls_prd_key").alias("k")).distinct()
-    return find_orphans(products, F.col("product_number"), sold, F.col("k"))
+    return find_unreferenced(products, F.col("product_number"), ts.raw("crm_sales_details"), F.col("sls_prd_key"))
 
 
 def check_product_cost(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
@@ -136,17 +135,17 @@ def audit_country_mapping(spark: SparkSession, tables_dir: str, ts: TableSet | N
 def audit_gender_sources(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Distinct (CRM gender, ERP gender, resolved gender) after integration."""
     rows = (ts or TableSet(spark, tables_dir, as_of)).customer_rows
-    return rows.select(F.col("crm_gender"), F.col("erp_gender"), F.col("gender")).distinct()
+    return Q.audit_source_conflicts(rows, ["crm_gender", "erp_gender", "gender"])
 
 
 def check_customer_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Customer ids repeated after joining demographics and locations."""
-    return Q.check_unique((ts or TableSet(spark, tables_dir, as_of)).customer_rows, ["customer_id"], out="row_count")
+    return Q.check_join_fanout((ts or TableSet(spark, tables_dir, as_of)).customer_rows, "customer_id")
 
 
 def check_product_fanout(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Current product ids repeated after the category lookup."""
-    return Q.check_unique((ts or TableSet(spark, tables_dir, as_of)).product_rows, ["product_id"], out="row_count")
+    return Q.check_join_fanout((ts or TableSet(spark, tables_dir, as_of)).product_rows, "product_id")
 
 
 def check_product_number_unique(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
@@ -168,15 +167,10 @@ def check_surrogate_keys(spark: SparkSession, tables_dir: str, as_of: str = DEFA
 
 def check_star_integrity(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, ts: TableSet | None = None) -> DataFrame:
     """Fact rows that reach no product or no customer dimension row."""
-    ts = (ts or TableSet(spark, tables_dir, as_of))
-    fact = ts.fact_sales
-    products = ts.dim_products.select(F.col("product_key").alias("__pk")).distinct()
-    customers = ts.dim_customers.select(F.col("customer_key").alias("__ck")).distinct()
-    tagged = (
-        fact.join(products.withColumn("__p_ok", F.lit(True)), fact["product_key"] == products["__pk"], "left")
-        .join(customers.withColumn("__c_ok", F.lit(True)), F.col("customer_key") == customers["__ck"], "left")
+    ts = ts or TableSet(spark, tables_dir, as_of)
+    return Q.check_star_integrity(
+        ts.fact_sales, [("product_key", ts.dim_products, "product_key"), ("customer_key", ts.dim_customers, "customer_key")]
     )
-    return tagged.where(F.col("__p_ok").isNull() | F.col("__c_ok").isNull()).select(*fact.columns)
 
 
 def check_category_spaces(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:

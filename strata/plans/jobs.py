@@ -98,6 +98,25 @@ def seed_bronze(wh: Warehouse, extracts: dict[str, DataFrame]) -> dict[str, int]
     return rows
 
 
+def load_bronze_csv(wh: Warehouse, paths: dict[str, str]) -> list[TableLoad]:
+    """Refresh raw tables from CSV feed files, CRM feeds first, stopping at
+    the first failure. Each table's extract is replaced only when its whole
+    file reads and checks cleanly; otherwise the previous rows stay."""
+    from strata.sources.csv_feeds import read_raw_feed
+
+    results: list[TableLoad] = []
+    for table in [t for t in RAW_TABLES if t in paths]:
+        start = time.monotonic()
+        try:
+            df = read_raw_feed(wh.spark, paths[table], table).withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE))
+            rows = sinks.replace_sources(df, wh.dir("bronze", table))
+        except Exception as exc:
+            results.append(TableLoad("bronze", table, 0, time.monotonic() - start, status="failed", error=str(exc)))
+            raise LoadFailure("bronze", table, exc, results) from exc
+        results.append(TableLoad("bronze", table, rows, time.monotonic() - start))
+    return results
+
+
 def judge_and_stage(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Judge every delivered line once and stage the verdicts, partitioned by
     raw table so each table's load reads only its own lines."""

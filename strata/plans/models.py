@@ -30,8 +30,8 @@ from strata.functions.text import (
     unify_synonyms,
 )
 from strata.operators.history import current_versions, derive_validity, keep_latest
-from strata.operators.integrate import integrate_sources, lookup_attributes
-from strata.operators.numbering import broadcast_if_small, number_rows
+from strata.operators.integrate import integrate_sources, lookup_attributes, lookup_surrogate_keys
+from strata.operators.numbering import number_rows
 
 # Newest record first (a NULL date counts oldest), then the remaining raw
 # columns ascending with NULL first, so the choice never depends on partitioning.
@@ -215,10 +215,10 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     is cut to its two join columns and broadcast when its estimated size is
     small; a large dimension joins by shuffle, with skewed keys split by
     adaptive execution."""
-    p = broadcast_if_small(products.select(match_key("product_number").alias("__pnum"), "product_key"))
-    c = broadcast_if_small(customers.select(F.col("customer_id").alias("__cid"), "customer_key"))
-    s = sales.withColumn("__skey", match_key("sls_prd_key"))
-    joined = s.join(p, s["__skey"] == p["__pnum"], "left").join(c, s["sls_cust_id"] == c["__cid"], "left")
+    joined = lookup_surrogate_keys(sales, [
+        (match_key("sls_prd_key"), products, match_key("product_number"), "product_key"),
+        (F.col("sls_cust_id"), customers, F.col("customer_id"), "customer_key"),
+    ])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
