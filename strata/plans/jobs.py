@@ -248,6 +248,23 @@ def publish_gold(wh: Warehouse, **numbering) -> list[TableLoad]:
     return results
 
 
+def publish_gold_views(wh: Warehouse, **numbering) -> list[str]:
+    """Publish the star as lazy views over the current silver tables instead
+    of materializing it: every query recomputes it, so keys follow the
+    silver state at query time. Suits small warehouses; large ones should
+    use ``publish_gold``."""
+    customers = models.dim_customers(
+        wh.silver("silver_customers"), wh.silver("silver_demographics"), wh.silver("silver_locations"), **numbering
+    )
+    products = models.dim_products(wh.silver("silver_products"), wh.silver("silver_categories"), **numbering)
+    fact = models.fact_sales(wh.silver("silver_sales"), products, customers)
+    return [
+        sinks.publish_view(customers, "dim_customers"),
+        sinks.publish_view(products, "dim_products"),
+        sinks.publish_view(fact, "fact_sales"),
+    ]
+
+
 # ---------------------------------------------------------------- audit
 
 AUDIT_SCHEMA = "run_id string, layer string, table_name string, rows bigint, seconds double, status string, error string"

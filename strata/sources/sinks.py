@@ -121,3 +121,10 @@ def publish_view(df: DataFrame, name: str) -> str:
     """A named lazy view over ``df`` for SQL users of this session."""
     df.createOrReplaceTempView(name)
     return name
+
+
+def read_published(spark: SparkSession, layer: str, name: str, cols=None) -> DataFrame:
+    """A published table or view by its layer-qualified name, optionally
+    cut to ``cols`` so the scan reads only those columns."""
+    df = spark.table(f"{layer}.{name}") if spark.catalog.tableExists(f"{layer}.{name}") else spark.table(name)
+    return df.select(*cols) if cols else df

@@ -161,3 +161,14 @@ def test_quality_report_counts_match_the_checks(spark, sf0001):
     assert report[("bronze", "crm_sales_details", "preview_measure_repairs")] == C.preview_measure_repairs(spark, sf0001).count()
     assert report[("silver", "silver_products", "check_version_date_order")] == C.check_version_date_order(spark, sf0001).count()
     assert report[("gold", "fact_sales", "check_star_integrity")] == C.check_star_integrity(spark, sf0001).count()
+
+
+def test_gold_views_match_materialized_gold(spark, sf0001):
+    from strata.sources.sinks import read_published
+
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    jobs.load_silver(wh, _extracts(spark, sf0001))
+    jobs.publish_gold(wh)
+    stored = rows_multiset(read_published(spark, "gold", "fact_sales").collect())
+    jobs.publish_gold_views(wh)
+    assert rows_multiset(spark.sql("SELECT * FROM fact_sales").collect()) == stored
