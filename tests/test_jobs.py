@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import jobs
+from strata.plans import jobs, models
 from strata.schemas import RAW_TABLES
 from strata.session import new_run_dir
 from strata.sources import sinks
@@ -172,3 +172,18 @@ def test_gold_views_match_materialized_gold(spark, sf0001):
     stored = rows_multiset(read_published(spark, "gold", "fact_sales").collect())
     jobs.publish_gold_views(wh)
     assert rows_multiset(spark.sql("SELECT * FROM fact_sales").collect()) == stored
+
+
+def test_load_audit_records_a_failure_and_stops(spark, sf0001, monkeypatch):
+    def broken_products(raw, as_of):
+        return models.silver_products(raw, as_of).withColumn("prd_cost", F.raise_error(F.lit("cost feed broken")).cast("int"))
+
+    monkeypatch.setitem(jobs.SILVER_BUILDERS, "silver_products", broken_products)
+    root = new_run_dir(spark, "t")
+    with pytest.raises(jobs.LoadFailure):
+        jobs.load_audit(jobs.Warehouse(spark, root), _lines(spark, sf0001), _extracts(spark, sf0001))
+    audit = spark.read.parquet(os.path.join(root, "audit", "load_audit")).collect()
+    by_table = {r.table_name: r for r in audit}
+    assert by_table["silver_products"].status == "failed" and "cost feed broken" in by_table["silver_products"].error
+    assert by_table["silver_customers"].status == "ok"
+    assert "silver_sales" not in by_table and not any(r.layer == "gold" for r in audit)
