@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_date, month_start
 from strata.functions.text import match_key, strip_spaces
+from strata.operators.numbering import number_rows
 
 
 def _sum_long(c: str):
@@ -296,3 +297,37 @@ def sales_with_version_at_order(sales: DataFrame, products: DataFrame) -> DataFr
         F.col("sls_sales").alias("sales_amount"),
         (F.col("sls_sales").cast("long") - F.col("sls_quantity").cast("long") * F.col("prd_cost").cast("long")).alias("margin"),
     )
+
+
+def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: orders, lines, units, revenue, first and last order date,
+    share of its category's revenue and rank in its category (revenue
+    descending, NULL last, then product key). Totals come from a grouped
+    join and ranks from the skew-safe ``number_rows``, so a category with
+    very many products is still spread over tasks."""
+    per = (
+        fact.where(F.col("product_key").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            F.count_distinct("order_number").alias("orders"),
+            F.count(F.lit(1)).alias("lines"),
+            _sum_long("quantity").alias("quantity"),
+            _sum_long("sales_amount").alias("revenue"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+        )
+    )
+    p = products.select(F.col("product_key").alias("__pk"), "product_number", "category")
+    rows = per.join(p, per["product_key"] == p["__pk"], "left").drop("__pk")
+    totals = rows.groupBy("category").agg(F.sum("revenue").alias("__total"))
+    shared = rows.join(totals, rows["category"].eqNullSafe(totals["category"]), "left").drop(totals["category"])
+    ranked = number_rows(
+        shared.withColumn("__rev_missing", F.col("revenue").isNull()),
+        ["__rev_missing", ("revenue", True), "product_key"], partition_by=["category"], out="category_rank",
+    )
+    return ranked.select(
+        "product_key", "product_number", "category", "orders", "lines", "quantity", "revenue",
+        "first_order_date", "last_order_date",
+        F.when(F.col("__total") != 0, F.col("revenue").cast("double") / F.col("__total").cast("double")).alias("category_share"),
+        F.col("category_rank").cast("int").alias("category_rank"),
+    )

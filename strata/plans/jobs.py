@@ -31,6 +31,7 @@ from strata.plans import models
 from strata.plans.models import CUSTOMER_RECORD_ORDER
 from strata.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, SILVER_OF_RAW, SILVER_SCHEMAS
 from strata.sources import feeds, sinks
+from strata.sources.csv_feeds import enforce_schema as check_schema
 
 EXTRACT_SOURCE = "__extract__"
 
@@ -81,8 +82,9 @@ class Warehouse:
 
 
 def enforce_schema(df: DataFrame, schema) -> DataFrame:
-    """Hold a table to its declared columns, order and types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Hold a cleaned or published table to its declared columns, order and
+    types. Raw feeds are also held to the text width on the way in."""
+    return check_schema(df, schema, max_len=None)
 
 
 # ---------------------------------------------------------------- bronze

@@ -85,6 +85,12 @@ def sales_with_version_at_order(spark: SparkSession, tables_dir: str, as_of: str
     return A.sales_with_version_at_order(ts.silver_sales, ts.silver_products)
 
 
+def product_performance(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Orders, units, revenue, active period, category share and rank per product."""
+    ts = TableSet(spark, tables_dir, as_of)
+    return A.product_performance(ts.fact_sales, ts.dim_products)
+
+
 def approx_customers_by_product_month(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
                                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Estimated distinct buying customers per product number and order month."""

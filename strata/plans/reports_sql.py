@@ -122,3 +122,16 @@ SELECT r.sls_ord_num, r.product, r.sls_price, CAST(m.median_price AS INTEGER) AS
   CAST(d.spread AS INTEGER) AS spread
 FROM r JOIN m USING (product) JOIN d USING (product)
 WHERE d.spread > 0 AND abs(r.sls_price - m.median_price) > 5 * d.spread"""
+
+PRODUCT_PERFORMANCE_SQL = f"""WITH {GOLD_CTES},
+per AS (SELECT product_key, count(DISTINCT order_number) AS orders, count(*) AS lines,
+          CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(sales_amount) AS BIGINT) AS revenue,
+          min(order_date) AS first_order_date, max(order_date) AS last_order_date
+        FROM fact_sales WHERE product_key IS NOT NULL GROUP BY product_key),
+r AS (SELECT per.*, p.product_number, p.category FROM per LEFT JOIN dim_products p ON per.product_key = p.product_key)
+SELECT product_key, product_number, category, orders, lines, quantity, revenue, first_order_date, last_order_date,
+  CASE WHEN sum(revenue) OVER (PARTITION BY category) <> 0
+       THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY category) AS DOUBLE) END AS category_share,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product_key ASC) AS INTEGER)
+    AS category_rank
+FROM r"""

@@ -66,6 +66,7 @@ CASES = {
     "yearly_category_share": (reports.yearly_category_share, reports_sql.YEARLY_CATEGORY_SHARE_SQL),
     "sales_with_version_at_order": (reports.sales_with_version_at_order, reports_sql.SALES_WITH_VERSION_AT_ORDER_SQL),
     "price_outlier_lines": (reports.price_outlier_lines, reports_sql.PRICE_OUTLIER_LINES_SQL),
+    "product_performance": (reports.product_performance, reports_sql.PRODUCT_PERFORMANCE_SQL),
 }
 
 
