@@ -360,11 +360,13 @@ def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame,
 
 def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Silver sales of the raw extract plus every well-formed delivered sales
-    line, stored one partition per source file: appending a file again
-    replaces its own partition, so it adds nothing."""
+    line, stored one partition per source file: the extract is cleaned into
+    its partition once, and appending a file again replaces its own
+    partition, so it adds nothing."""
     table = wh.dir("silver", "silver_sales_appended")
-    base = models.silver_sales(enforce_schema(raw, RAW_SCHEMAS["crm_sales_details"]), as_of)
-    sinks.replace_sources(base.withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE)), table)
+    if not sinks.path_exists(wh.spark, f"{table}/{sinks.SOURCE_COLUMN}={EXTRACT_SOURCE}"):
+        base = models.silver_sales(enforce_schema(raw, RAW_SCHEMAS["crm_sales_details"]), as_of)
+        sinks.replace_sources(base.withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE)), table)
     judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("sales_details_")))
     typed = feeds.typed_rows(judged, "crm_sales_details", keep=("file_name",))
     delivered = typed.select(*models.silver_sales_columns(as_of), F.col("file_name").alias(sinks.SOURCE_COLUMN))

@@ -106,3 +106,11 @@ def test_prefer_source(spark):
 @pytest.mark.parametrize("sides,expected", [("both", [True, True, False, False]), ("leading", [True, False, False, False])])
 def test_edge_spaces(spark, sides, expected):
     assert _one_col(spark, [" a", "a ", None, "a\t"], lambda c: has_edge_spaces(c, sides)) == expected
+
+
+def test_scale_settings_size_partitions_from_input():
+    from strata.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024**4 // (256 * 1024**2))
+    assert scale_settings(1024, cores=8)["spark.sql.shuffle.partitions"] == "16"
