@@ -28,10 +28,8 @@ from strata.operators.history import rank_versions, superseded_rows
 from strata.operators.integrate import find_orphans, find_unreferenced
 from strata.plans.models import CUSTOMER_RECORD_ORDER, PRODUCT_VERSION_ORDER
 from strata.plans.tableset import TableSet
-from strata.schemas import RAW_SCHEMAS, RAW_TABLES, TEXT_WIDTH
+from strata.schemas import RAW_TABLES, TEXT_WIDTH
 
-CUSTOMER_COLS = [f.name for f in RAW_SCHEMAS["crm_cust_info"].fields]
-SALES_COLS = [f.name for f in RAW_SCHEMAS["crm_sales_details"].fields]
 
 # Raw integer-date columns and their accepted bounds (lower, upper); the order
 # date has no lower bound.

@@ -18,8 +18,6 @@ from strata.plans.models import silver_sales_columns
 from strata.sources import feeds, sinks
 from strata.streaming.ingest import feed_line_stream
 
-TOTALS_SCHEMA = "order_date date, lines bigint, quantity bigint, revenue bigint"
-
 
 def daily_sales_stream(lines: DataFrame) -> DataFrame:
     """Streaming per-day totals of well-formed delivered sales lines. The
