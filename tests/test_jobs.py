@@ -187,3 +187,46 @@ def test_load_audit_records_a_failure_and_stops(spark, sf0001, monkeypatch):
     assert by_table["silver_products"].status == "failed" and "cost feed broken" in by_table["silver_products"].error
     assert by_table["silver_customers"].status == "ok"
     assert "silver_sales" not in by_table and not any(r.layer == "gold" for r in audit)
+
+
+def test_quarantine_matches_plain_python(spark, wh, sf001):
+    lines = _lines(spark, sf001)
+    got = {(r.file_name, r.line_no): (r.line, r.reason) for r in jobs.quarantine_lines(wh, lines).collect()}
+    want = {}
+    for r in lines.collect():
+        table = _table(r.file_name)
+        if table and r.line_no > 1:
+            reason = _python_reason(table, r.line)
+            if reason is not None:
+                want[(r.file_name, r.line_no)] = (r.line, reason)
+    assert got == want and want
+
+
+def test_upsert_tie_breaks(spark):
+    import datetime as dt
+
+    raw = spark.createDataFrame(
+        [(1, "CU1", "Raw", "X", "S", "F", dt.date(2025, 1, 1)), (2, "CU2", "Raw", "X", "S", "F", dt.date(2025, 3, 1))],
+        "cst_id long, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
+        "cst_gndr string, cst_create_date date",
+    )
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
+    # Made-up delivered customer lines: same-day records in two files and an older record.
+    rows = [
+        ("cust_info_a.csv", dt.datetime(2026, 1, 1), 1, header),
+        ("cust_info_a.csv", dt.datetime(2026, 1, 1), 2, "1,CU1,Early,X,M,M,2025-01-01"),
+        ("cust_info_a.csv", dt.datetime(2026, 1, 1), 3, "1,CU1,EarlyLater,X,M,M,2025-01-01"),
+        ("cust_info_b.csv", dt.datetime(2026, 2, 1), 1, header),
+        ("cust_info_b.csv", dt.datetime(2026, 2, 1), 2, "1,CU1,Late,X,M,M,2025-01-01"),
+        ("cust_info_b.csv", dt.datetime(2026, 2, 1), 3, "2,CU2,Old,X,M,M,2024-01-01"),
+        ("cust_info_b.csv", dt.datetime(2026, 2, 1), 4, ",CU3,NoId,X,M,M,2025-01-01"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, delivered_at timestamp_ntz, line_no long, line string")
+    out = {r.cst_id: r for r in jobs.upsert_customer_deliveries(jobs.Warehouse(spark, new_run_dir(spark, "t")), raw, lines).collect()}
+    assert set(out) == {1, 2}
+    assert out[1].cst_firstname == "Late" and out[1].cst_marital_status == "Married"
+    assert out[2].cst_firstname == "Raw"
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    jobs.upsert_customer_deliveries(wh, raw, lines.where("file_name = 'cust_info_b.csv'"))
+    again = {r.cst_id: r for r in jobs.upsert_customer_deliveries(wh, raw, lines.where("file_name = 'cust_info_a.csv'")).collect()}
+    assert again[1].cst_firstname == "Late"
