@@ -43,3 +43,22 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf0001):
 def test_filters_reach_the_scan(spark, sf0001):
     plan = _plan(checks.customers_missing_marital_status(spark, sf0001))
     assert "PushedFilters: [IsNull(cst_marital_status)]" in plan
+
+
+def _read_only_queries():
+    from strata.plans import insights
+
+    out = []
+    for module in (warehouse, checks, reports, insights):
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
+                out.append((f"{module.__name__.rsplit('.', 1)[1]}.{name}", fn))
+    return out
+
+
+@pytest.mark.parametrize("name,fn", _read_only_queries(), ids=[n for n, _ in _read_only_queries()])
+def test_no_nested_loop_or_python_evaluation(spark, sf0001, name, fn):
+    plan = _plan(fn(spark, sf0001))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in plan, (name, bad)
