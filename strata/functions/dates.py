@@ -23,13 +23,20 @@ def as_of_date(as_of: str) -> Column:
 
 def int_to_date(c: str | Column) -> Column:
     """``yyyymmdd`` integer to a date; NULL, 0, a length other than 8 or an
-    impossible calendar date gives NULL. No range bound is applied."""
-    col = _col(c)
-    text = col.cast("string")
-    return F.when(
-        col.isNotNull() & (col != 0) & (F.length(text) == 8),
-        F.try_to_date(text, "yyyyMMdd"),
-    )
+    impossible calendar date gives NULL. No range bound is applied.
+
+    The digits are split arithmetically and checked against the month's
+    length before ``make_date`` runs, which is several times cheaper than
+    formatting the number as text and parsing it back (a negative number is
+    never a valid eight-character date, and an eight-digit one is at least
+    10000101)."""
+    x = _col(c)
+    year = F.floor(x / 10000).cast("int")
+    month = (F.floor(x / 100) % 100).cast("int")
+    day = (x % 100).cast("int")
+    plausible = (x >= 10000101) & (x <= 99991231) & (month >= 1) & (month <= 12) & (day >= 1)
+    month_length = F.dayofmonth(F.last_day(F.when(plausible, F.make_date(year, month, F.lit(1)))))
+    return F.when(plausible & (day <= month_length), F.make_date(year, month, day))
 
 
 def int_date_failure(c: str | Column, lo: int | None, hi: int) -> Column:
