@@ -344,18 +344,53 @@ def merge_customer_records(current: DataFrame, incoming: DataFrame) -> DataFrame
     return keep_latest(both, ["cst_id"], MERGE_ORDER)
 
 
-def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Merge delivered customer records into the stored customer records by
-    id and refresh silver customers from them."""
-    store = wh.dir("silver", "customer_records")
-    if sinks.current_version(wh.spark, store) is None:
-        sinks.full_refresh(merge_customer_records(customer_records(raw), customer_records(raw).limit(0)), store)
-    merged = merge_customer_records(sinks.read_current(wh.spark, store), delivered_customer_records(lines))
-    path, _ = sinks.full_refresh(merged, store)
-    records = wh.spark.read.parquet(path).drop(*PROVENANCE)
-    cleaned = enforce_schema(models.silver_customers(records, as_of), SILVER_SCHEMAS["silver_customers"])
-    out, _ = sinks.full_refresh(cleaned, wh.dir("silver", "silver_customers"))
-    return wh.spark.read.parquet(out)
+CUSTOMER_BUCKETS = 64
+
+
+def customer_bucket(col: str = "cst_id", buckets: int = CUSTOMER_BUCKETS):
+    """Stable bucket of a customer id; the stored records are partitioned by it."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF,
+                               buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
+    """Merge delivered customer records into the stored records by id and
+    refresh the cleaned customers of the ids they touch.
+
+    Records (with their provenance, so later merges break ties the same
+    way) and cleaned customers are stored partitioned by a hash bucket of
+    the id. A merge reads only the buckets its incoming records fall in
+    (at most ``buckets`` ids, applied as a partition filter) and replaces
+    just those partitions with dynamic partition overwrite, so its cost
+    follows the delivery, not the customer base. The partitions are swapped
+    when the write commits; a failed merge leaves the stored rows as they were."""
+    spark = wh.spark
+    store, cleaned_dir = wh.dir("silver", "customer_records"), wh.dir("silver", "customers_by_bucket")
+
+    def write_buckets(records: DataFrame) -> None:
+        sinks.replace_sources(records, store, source_col="bucket")
+        cleaned = enforce_schema(models.silver_customers(records.drop(*PROVENANCE, "bucket"), as_of),
+                                 SILVER_SCHEMAS["silver_customers"])
+        sinks.replace_sources(cleaned.withColumn("bucket", customer_bucket(buckets=buckets)), cleaned_dir,
+                              source_col="bucket")
+
+    if not sinks.path_exists(spark, store):
+        initial = merge_customer_records(customer_records(raw), customer_records(raw).limit(0))
+        path = wh.staging("customer_records")
+        initial.withColumn("bucket", customer_bucket(buckets=buckets)).write.parquet(path)
+        write_buckets(spark.read.parquet(path))
+
+    incoming_path = wh.staging("incoming_customers")
+    delivered_customer_records(lines).where(F.col("cst_id").isNotNull()).withColumn(
+        "bucket", customer_bucket(buckets=buckets)
+    ).write.parquet(incoming_path)
+    incoming = spark.read.parquet(incoming_path)
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    current = spark.read.parquet(store).where(F.col("bucket").isin(touched))
+    merged_path = wh.staging("merged_customers")
+    merge_customer_records(current, incoming).write.parquet(merged_path)
+    write_buckets(spark.read.parquet(merged_path))
+    return enforce_schema(spark.read.parquet(cleaned_dir), SILVER_SCHEMAS["silver_customers"])
 
 
 def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
