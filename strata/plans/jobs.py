@@ -404,14 +404,15 @@ def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_
         sinks.replace_sources(base.withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE)), table)
     judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("sales_details_")))
     typed = feeds.typed_rows(judged, "crm_sales_details", keep=("file_name",))
-    delivered = typed.select(*models.silver_sales_columns(as_of), F.col("file_name").alias(sinks.SOURCE_COLUMN))
+    staged = wh.staging("delivered_sales")
+    typed.select(*models.silver_sales_columns(as_of), F.col("file_name").alias(sinks.SOURCE_COLUMN)).write.parquet(staged)
+    delivered = wh.spark.read.parquet(staged)
     sinks.replace_sources(delivered, table)
-    stored = sinks.read_sources(wh.spark, table)
     sinks.append_rows(
-        stored.groupBy(sinks.SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("run_id", F.lit(wh.run_id)),
+        delivered.groupBy(sinks.SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows")).withColumn("run_id", F.lit(wh.run_id)),
         wh.dir("silver", "_appended_files"),
     )
+    stored = sinks.read_sources(wh.spark, table)
     return enforce_schema(stored, SILVER_SCHEMAS["silver_sales"])
 
 
