@@ -48,7 +48,7 @@ def merge_totals(updates: DataFrame, table_dir: str) -> None:
 
 
 def start_daily_sales(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the daily totals stream."""
     writer = (
         daily_sales_stream(feed_line_stream(spark, landing_dir, max_files_per_trigger))

@@ -26,7 +26,7 @@ from strata.sources import feeds
 LINE_SCHEMA = "file_name string, delivered_at timestamp_ntz, line_no bigint, line string"
 
 
-def feed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Delivered lines as a stream, files taken oldest first."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
@@ -55,7 +55,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_feed_ingest(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the ingest stream."""
     writer = (
         feed_line_stream(spark, landing_dir, max_files_per_trigger)
