@@ -17,20 +17,47 @@ def _int_date(c: str) -> str:
     )
 
 
-SILVER_CTES = f"""
-cust_ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST,
+def customer_ranking(rel: str, extra_order: str = "") -> str:
+    """Rank customer records of ``rel`` newest first per id (NULL ids dropped)."""
+    return f"""SELECT *, row_number() OVER (PARTITION BY cst_id ORDER BY cst_create_date DESC NULLS LAST, {extra_order}
       cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST, cst_lastname ASC NULLS FIRST,
       cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL
-),
-silver_customers AS (
-  SELECT CAST(cst_id AS BIGINT) AS cst_id, cst_key,
+  FROM {rel} WHERE cst_id IS NOT NULL"""
+
+
+def clean_customers(rel: str) -> str:
+    """Silver customer columns from the rank-1 rows of ``rel``."""
+    return f"""SELECT CAST(cst_id AS BIGINT) AS cst_id, cst_key,
     trim(cst_firstname, ' ') AS cst_firstname, trim(cst_lastname, ' ') AS cst_lastname,
     CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'N/A' END AS cst_marital_status,
     CASE upper(trim(cst_gndr, ' ')) WHEN 'F' THEN 'Female' WHEN 'M' THEN 'Male' ELSE 'N/A' END AS cst_gndr,
     cst_create_date, {AS_OF_TS} AS dwh_create_date
-  FROM cust_ranked WHERE rn = 1
+  FROM {rel} WHERE rn = 1"""
+
+
+def clean_sales(rel: str) -> str:
+    """Silver sales columns from raw order lines in ``rel``."""
+    return f"""SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
+    {_int_date("sls_order_dt")} AS sls_order_dt,
+    {_int_date("sls_ship_dt")} AS sls_ship_dt,
+    {_int_date("sls_due_dt")} AS sls_due_dt,
+    CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
+              OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
+         THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS sls_sales,
+    sls_quantity,
+    CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
+         THEN CASE WHEN sls_quantity <> 0 THEN CAST(sls_sales AS BIGINT) // sls_quantity END
+         ELSE sls_price END AS INTEGER) AS sls_price,
+    {AS_OF_TS} AS dwh_create_date
+  FROM {rel}"""
+
+
+SILVER_CTES = f"""
+cust_ranked AS (
+  {customer_ranking("crm_cust_info")}
+),
+silver_customers AS (
+  {clean_customers("cust_ranked")}
 ),
 prd_next AS (
   SELECT *, lead(prd_start_dt) OVER (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY
@@ -48,19 +75,7 @@ silver_products AS (
   FROM prd_next
 ),
 silver_sales AS (
-  SELECT sls_ord_num, sls_prd_key, CAST(sls_cust_id AS BIGINT) AS sls_cust_id,
-    {_int_date("sls_order_dt")} AS sls_order_dt,
-    {_int_date("sls_ship_dt")} AS sls_ship_dt,
-    {_int_date("sls_due_dt")} AS sls_due_dt,
-    CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-              OR CAST(sls_sales AS BIGINT) <> CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT))
-         THEN CAST(sls_quantity AS BIGINT) * abs(CAST(sls_price AS BIGINT)) ELSE sls_sales END AS INTEGER) AS sls_sales,
-    sls_quantity,
-    CAST(CASE WHEN sls_price IS NULL OR sls_price <= 0
-         THEN CASE WHEN sls_quantity <> 0 THEN CAST(sls_sales AS BIGINT) // sls_quantity END
-         ELSE sls_price END AS INTEGER) AS sls_price,
-    {AS_OF_TS} AS dwh_create_date
-  FROM crm_sales_details
+  {clean_sales("crm_sales_details")}
 ),
 silver_demographics AS (
   SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,

@@ -35,7 +35,7 @@ def rows_multiset(rows) -> Counter:
 
 def duckdb_rows(tables_dir: str, sql: str, extra_tables=()):
     con = duckdb.connect()
-    for t in list(RAW_TABLES) + list(extra_tables):
+    for t in list(RAW_TABLES) + ["feed_file_lines"] + list(extra_tables):
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

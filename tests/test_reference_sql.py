@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from strata.plans import checks, checks_sql, reports, reports_sql, warehouse, warehouse_sql
+from strata.plans import checks, checks_sql, job_runs, job_runs_sql, reports, reports_sql, warehouse, warehouse_sql
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -83,3 +83,23 @@ def test_query_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     fn, sql = CASES[name]
     assert_same_rows(fn(spark, tables_dir), tables_dir, sql)
+
+
+JOB_CASES = {
+    "load_bronze": (job_runs.load_bronze, job_runs_sql.LOAD_BRONZE_SQL),
+    "quarantine_feed_lines": (job_runs.quarantine_feed_lines, job_runs_sql.QUARANTINE_FEED_LINES_SQL),
+    "load_silver": (job_runs.load_silver, job_runs_sql.LOAD_SILVER_SQL),
+    "publish_gold": (job_runs.publish_gold, job_runs_sql.PUBLISH_GOLD_SQL),
+    "upsert_customer_deliveries": (job_runs.upsert_customer_deliveries, job_runs_sql.UPSERT_CUSTOMER_DELIVERIES_SQL),
+    "append_sales_deliveries": (job_runs.append_sales_deliveries, job_runs_sql.APPEND_SALES_DELIVERIES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", _folders())
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), folder)
+    fn, sql = JOB_CASES[name]
+    assert_same_rows(fn(spark, tables_dir), tables_dir, sql)
