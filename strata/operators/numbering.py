@@ -87,18 +87,25 @@ def number_rows(
     max_buckets: int = MAX_BUCKETS,
     seed: int = 17,
     small_input_bytes: float = SMALL_INPUT_BYTES,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``out`` (bigint): 1..n within each ``partition_by`` group (NULL
     forming a group of its own), following ``order``; without groups, 1..N
-    over the whole frame."""
+    over the whole frame. With ``weight``, ``out`` is instead the running
+    sum of that column up to and including the row, computed the same way."""
     partition_by = list(partition_by)
     bucket = "__bucket"
     small = estimated_bytes(df) <= small_input_bytes
     n = 0 if small else df.count()
     buckets = 1 if small else max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    def running(w):
+        if weight is None:
+            return F.row_number().over(w).cast("long")
+        return F.sum(F.col(weight).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+
     if buckets == 1:
         w = Window.partitionBy(*partition_by, F.lit(0)).orderBy(*sort_columns(order))
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
+        return df.withColumn(out, running(w))
 
     parts = [F.col(p) for p in partition_by]
     for spec in order:
@@ -115,7 +122,7 @@ def number_rows(
             bounds_rows.append(row)
     if not sample or not bounds_rows:
         w = Window.partitionBy(*partition_by, F.lit(0)).orderBy(*sort_columns(order))
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
+        return df.withColumn(out, running(w))
 
     def literal(row) -> Column:
         return F.struct(
@@ -125,7 +132,7 @@ def number_rows(
     bounds = [literal(r) for r in bounds_rows]
     tagged = df.withColumn(bucket, _bucket_expr(key, bounds, 0, len(bounds)))
     local = Window.partitionBy(*partition_by, bucket).orderBy(*sort_columns(order))
-    numbered = tagged.withColumn(out, F.row_number().over(local).cast("long"))
+    numbered = tagged.withColumn(out, running(local))
 
     spark = df.sparkSession
     if partition_by:
@@ -138,7 +145,8 @@ def number_rows(
         candidates = tagged.join(F.broadcast(straddling), cond, "left_semi")
     else:
         candidates = tagged
-    counts = candidates.groupBy(*partition_by, bucket).agg(F.count(F.lit(1)).alias("__n"))
+    size = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
+    counts = candidates.groupBy(*partition_by, bucket).agg(size.alias("__n"))
     before = Window.partitionBy(*partition_by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         counts.withColumn("__offset", F.sum("__n").over(before))
