@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import as_of_date, month_start
 from strata.functions.text import match_key, strip_spaces
 from strata.operators.numbering import number_rows
+from strata.sources.sinks import stage_table
 
 
 def _sum_long(c: str):
@@ -302,9 +303,10 @@ def sales_with_version_at_order(sales: DataFrame, products: DataFrame) -> DataFr
 def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: orders, lines, units, revenue, first and last order date,
     share of its category's revenue and rank in its category (revenue
-    descending, NULL last, then product key). Totals come from a grouped
-    join and ranks from the skew-safe ``number_rows``, so a category with
-    very many products is still spread over tasks."""
+    descending, NULL last, then product key). The per-product totals are
+    staged once; category totals come from a grouped join and ranks from
+    the skew-safe ``number_rows``, so a category with very many products is
+    still spread over tasks and the order lines are read once."""
     per = (
         fact.where(F.col("product_key").isNotNull())
         .groupBy("product_key")
@@ -318,7 +320,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     p = products.select(F.col("product_key").alias("__pk"), "product_number", "category")
-    rows = per.join(p, per["product_key"] == p["__pk"], "left").drop("__pk")
+    rows = stage_table(per.join(p, per["product_key"] == p["__pk"], "left").drop("__pk"), "product-totals")
     totals = rows.groupBy("category").agg(F.sum("revenue").alias("__total"))
     shared = rows.join(totals, rows["category"].eqNullSafe(totals["category"]), "left").drop(totals["category"])
     ranked = number_rows(

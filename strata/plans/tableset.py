@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.plans import models
-from strata.session import new_run_dir
+from strata.sources.sinks import stage_table
 from strata.sources.tables import scan_raw
 
 
@@ -34,16 +34,9 @@ class TableSet:
         self.as_of = as_of
         self.stage = stage
         self.numbering = numbering
-        self._stage_dir: str | None = None
 
     def _staged(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.stage:
-            return df
-        if self._stage_dir is None:
-            self._stage_dir = new_run_dir(self.spark, "tables")
-        path = f"{self._stage_dir}/{name}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return stage_table(df, name) if self.stage else df
 
     def raw(self, name: str) -> DataFrame:
         return scan_raw(self.spark, self.raw_root, name)

@@ -128,3 +128,14 @@ def read_published(spark: SparkSession, layer: str, name: str, cols=None) -> Dat
     cut to ``cols`` so the scan reads only those columns."""
     df = spark.table(f"{layer}.{name}") if spark.catalog.tableExists(f"{layer}.{name}") else spark.table(name)
     return df.select(*cols) if cols else df
+
+
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the session's shared folder
+    and read it back: later steps reuse it without recomputing its lineage,
+    a lost executor re-reads the files, and the planner sees its real size."""
+    from strata.session import new_run_dir
+
+    path = new_run_dir(df.sparkSession, label) + "/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
