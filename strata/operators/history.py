@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.numbering import SMALL_INPUT_BYTES, OrderSpec, estimated_bytes, number_rows, sort_columns
+from strata.operators.numbering import OrderSpec, number_rows, sort_columns
 
 
 def rank_versions(df: DataFrame, keys: Sequence[str], order: Sequence[OrderSpec], out: str = "record_rank",
@@ -37,14 +37,10 @@ def derive_validity(df: DataFrame, group: str, start: str, order: Sequence[Order
     its group starts; the last stays open (NULL). ``group`` is a column
     holding the grouping key, ``order`` the full ordering within it.
 
-    A small input uses ``lead`` over a window. Otherwise each version is
-    numbered within its group (skew-safe ``number_rows``) and joined to the
-    version numbered one higher: the join is keyed by (group, position), so
-    even a group holding a large share of all versions is spread over tasks."""
-    small = estimated_bytes(df) <= numbering.get("small_input_bytes", SMALL_INPUT_BYTES)
-    if small:
-        w = Window.partitionBy(group).orderBy(*sort_columns(order))
-        return df.withColumn(out, F.date_sub(F.lead(F.col(start).cast("date")).over(w), 1))
+    Each version is numbered within its group (skew-safe ``number_rows``) and
+    joined to the version numbered one higher: the join is keyed by (group,
+    position), so even a group holding a large share of all versions is
+    spread over tasks."""
     numbered = number_rows(df, order, partition_by=[group], out="__pos", **numbering)
     nxt = numbered.select(
         F.col(group).alias("__g"), (F.col("__pos") - 1).alias("__prev"), F.col(start).cast("date").alias("__next_start")

@@ -4,17 +4,18 @@
 holds a large share of the rows, runs in a single task. ``number_rows``
 gives the same numbers with the work spread over range buckets:
 
-1. A bounded sample of the sort key fixes ``B - 1`` range boundaries, frozen
-   into the plan as literals (so a recomputed task sees the same buckets).
-2. Each row's bucket is found by a balanced tree of struct comparisons
-   (depth ``log2 B``), and rows are numbered inside (group, bucket).
-3. Only a group that straddles a boundary needs an offset for its later
-   buckets, and each boundary is straddled by at most one group, so the
-   offset table has at most ``B - 1`` rows: a proven bound that makes the
-   broadcast safe at any data size.
-
-Ties are broken by the given order only; rows equal in every sort column may
-be numbered in any order among themselves.
+1. Rows are range-partitioned by (group, order); the partition a row falls in
+   is its bucket, and rows are numbered inside (group, bucket). The result is
+   written once to the shared folder, so every later step, and a recomputed
+   task, sees the same buckets.
+2. A group that spans several buckets needs an offset for its later ones.
+   Each boundary between buckets is straddled by at most one group, so the
+   offset table has fewer rows than there are buckets, whatever the number of
+   rows: a bound that makes its broadcast safe.
+
+The number of buckets follows the session's shuffle partitions and adaptive
+coalescing, with no upper limit. Rows equal in every sort column may be
+numbered in any order among themselves, and are spread over buckets too.
 """
 
 from __future__ import annotations
@@ -24,139 +25,62 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-ROWS_PER_BUCKET = 1_000_000
-# Inputs the optimizer estimates below this size (from compressed file sizes,
-# so the rows in memory may be several times larger) are numbered in one
-# bucket without counting them first.
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-MAX_BUCKETS = 512
-SAMPLES_PER_BUCKET = 48
+from strata.sources.sinks import stage_table
 
 OrderSpec = str | tuple[str, bool]
 
 
-def _parse(spec: OrderSpec) -> tuple[str, bool]:
-    return (spec, False) if isinstance(spec, str) else (spec[0], bool(spec[1]))
-
-
 def sort_columns(order: Sequence[OrderSpec]) -> list[Column]:
     """Ascending specs sort NULL first, descending ones NULL last."""
     cols = []
     for spec in order:
-        name, desc = _parse(spec)
+        name, desc = (spec, False) if isinstance(spec, str) else spec
         cols.append(F.col(name).desc_nulls_last() if desc else F.col(name).asc_nulls_first())
     return cols
 
 
-def _ascending_parts(df: DataFrame, spec: OrderSpec) -> list[Column]:
-    """Expressions whose ascending, NULL-first order equals the spec's order."""
-    name, desc = _parse(spec)
-    if not desc:
-        return [F.col(name)]
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, T.DateType):
-        value = F.unix_date(F.col(name))
-    elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        value = F.unix_micros(F.col(name).cast("timestamp"))
-    elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        value = F.col(name).cast("long")
-    elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value = F.col(name).cast("double")
-    else:
-        raise TypeError(f"descending range buckets need a numeric or date column, not {dtype} ({name})")
-    return [F.col(name).isNull(), -value]
-
-
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bounds[mid], _bucket_expr(key, bounds, lo, mid)).otherwise(
-        _bucket_expr(key, bounds, mid + 1, hi)
-    )
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[OrderSpec],
     partition_by: Sequence[str] = (),
     out: str = "row_number",
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
-    small_input_bytes: float = SMALL_INPUT_BYTES,
+    buckets: int | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """Add ``out`` (bigint): 1..n within each ``partition_by`` group (NULL
     forming a group of its own), following ``order``; without groups, 1..N
     over the whole frame. With ``weight``, ``out`` is instead the running
-    sum of that column up to and including the row, computed the same way."""
-    partition_by = list(partition_by)
-    bucket = "__bucket"
-    small = estimated_bytes(df) <= small_input_bytes
-    n = 0 if small else df.count()
-    buckets = 1 if small else max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    def running(w):
-        if weight is None:
-            return F.row_number().over(w).cast("long")
-        return F.sum(F.col(weight).cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
-
-    if buckets == 1:
-        w = Window.partitionBy(*partition_by, F.lit(0)).orderBy(*sort_columns(order))
-        return df.withColumn(out, running(w))
-
-    parts = [F.col(p) for p in partition_by]
-    for spec in order:
-        parts.extend(_ascending_parts(df, spec))
-    key = F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET * 1.2 / n)
-    sample = df.select(key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()
-    key_type = df.select(key.alias("k")).schema["k"].dataType
-
-    bounds_rows = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, i * len(sample) // buckets)]["k"]
-        if not bounds_rows or tuple(row) != tuple(bounds_rows[-1]):
-            bounds_rows.append(row)
-    if not sample or not bounds_rows:
-        w = Window.partitionBy(*partition_by, F.lit(0)).orderBy(*sort_columns(order))
-        return df.withColumn(out, running(w))
-
-    def literal(row) -> Column:
-        return F.struct(
-            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, key_type.fields, strict=True)]
-        )
-
-    bounds = [literal(r) for r in bounds_rows]
-    tagged = df.withColumn(bucket, _bucket_expr(key, bounds, 0, len(bounds)))
-    local = Window.partitionBy(*partition_by, bucket).orderBy(*sort_columns(order))
-    numbered = tagged.withColumn(out, running(local))
-
-    spark = df.sparkSession
-    if partition_by:
-        # Groups that can straddle a boundary are exactly the boundary groups.
-        group_schema = T.StructType([df.schema[p] for p in partition_by])
-        straddling = spark.createDataFrame(
-            sorted({tuple(r)[: len(partition_by)] for r in bounds_rows}, key=repr), group_schema
-        )
-        cond = [tagged[p].eqNullSafe(straddling[p]) for p in partition_by]
-        candidates = tagged.join(F.broadcast(straddling), cond, "left_semi")
+    sum of that column up to and including the row, computed the same way.
+    ``buckets`` fixes the number of range buckets; by default Spark sizes them."""
+    groups = list(partition_by)
+    keys = [*sort_columns(groups), *sort_columns(order), F.col("__tie")]
+    tied = df.withColumn("__tie", F.rand(17))
+    ranged = tied.repartitionByRange(buckets, *keys) if buckets else tied.repartitionByRange(*keys)
+    local = Window.partitionBy(*groups, "__bucket").orderBy(*sort_columns(order))
+    if weight is None:
+        running = F.row_number().over(local)
     else:
-        candidates = tagged
+        running = F.sum(F.col(weight).cast("long")).over(local.rowsBetween(Window.unboundedPreceding, 0))
+    placed = stage_table(
+        ranged.drop("__tie").withColumn("__bucket", F.spark_partition_id()).withColumn(out, running.cast("long")),
+        "numbered-rows",
+    )
+
     size = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight).cast("long"))
-    counts = candidates.groupBy(*partition_by, bucket).agg(size.alias("__n"))
-    before = Window.partitionBy(*partition_by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"__g{i}" for i in range(len(groups))]
+    before = Window.partitionBy(*names).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        counts.withColumn("__offset", F.sum("__n").over(before))
-        .where(F.col("__offset") > 0)
-        .select(*[F.col(p).alias(f"__g_{p}") for p in partition_by], F.col(bucket).alias("__b"), "__offset")
+        placed.groupBy(*[F.col(g).alias(n) for g, n in zip(groups, names, strict=True)], F.col("__bucket").alias("__b"))
+        .agg(size.alias("__n"))
+        .withColumn("__offset", F.sum("__n").over(before))
+        .where(F.col("__offset") != 0)
+        .drop("__n")
     )
-    cond = [numbered[p].eqNullSafe(offsets[f"__g_{p}"]) for p in partition_by] + [numbered[bucket] == offsets["__b"]]
-    joined = numbered.join(F.broadcast(offsets), cond, "left")
-    return joined.withColumn(out, (F.col(out) + F.coalesce(F.col("__offset"), F.lit(0))).cast("long")).drop(
-        bucket, "__b", "__offset", *[f"__g_{p}" for p in partition_by]
+    same = [F.col(g).eqNullSafe(F.col(n)) for g, n in zip(groups, names, strict=True)]
+    joined = placed.join(F.broadcast(offsets), [*same, F.col("__bucket") == F.col("__b")], "left")
+    return joined.withColumn(out, F.col(out) + F.coalesce("__offset", F.lit(0))).select(
+        *[c for c in df.columns if c != out], out
     )
 
 

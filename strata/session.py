@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,6 +57,10 @@ def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
         spark.conf.set(key, value)
 
 
+# Private working folders of local sessions that name no shared folder, by application id.
+_private_dirs: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -65,22 +68,20 @@ def shared_dir(spark: SparkSession) -> str:
     folder of its own; on a cluster the setting must be present, because a
     machine-local folder is invisible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running warehouse jobs")
-        root = tempfile.mkdtemp(prefix="strata-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if context.applicationId not in _private_dirs:
+            _private_dirs[context.applicationId] = tempfile.mkdtemp(prefix="strata-")
+        root = _private_dirs[context.applicationId]
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    root = shared_dir(spark)
-    path = os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh folder under the shared folder for one run of a
+    job. Writers create it; the path may lie in any store Spark can reach."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

@@ -17,12 +17,15 @@ object-store locations.
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import new_run_dir
+
 VERSION_PREFIX = "version="
 SOURCE_COLUMN = "source_file"
 
@@ -130,12 +133,32 @@ def read_published(spark: SparkSession, layer: str, name: str, cols=None) -> Dat
     return df.select(*cols) if cols else df
 
 
+_staged: list[str] = []
+
+
 def stage_table(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the session's shared folder
     and read it back: later steps reuse it without recomputing its lineage,
-    a lost executor re-reads the files, and the planner sees its real size."""
-    from strata.session import new_run_dir
-
-    path = new_run_dir(df.sparkSession, label) + "/data"
+    a lost executor re-reads the files, and the planner sees its real size.
+    The folder stays until ``release_staged`` or the end of the process."""
+    path = new_run_dir(df.sparkSession, label)
+    _staged.append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_staged(spark: SparkSession) -> int:
+    """Delete the folders that ``stage_table`` wrote in this process, once no
+    DataFrame built on them is needed any more. Returns how many there were."""
+    done = 0
+    while _staged:
+        fs, p = _fs(spark, _staged.pop())
+        done += bool(fs.delete(p, True))
+    return done
+
+
+@atexit.register
+def _release_at_exit() -> None:
+    session = SparkSession.getActiveSession()
+    if session is not None and _staged:
+        release_staged(session)

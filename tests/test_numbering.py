@@ -29,7 +29,7 @@ def _frame(spark):
 def test_global_numbering_matches_window(spark):
     df = _frame(spark)
     order = ["dt", "s", "id"]
-    got = number_rows(df, order, out="n", rows_per_bucket=100, small_input_bytes=0).select("id", "n")
+    got = number_rows(df, order, out="n", buckets=30).select("id", "n")
     want = df.select("id", F.row_number().over(Window.orderBy(
         F.col("dt").asc_nulls_first(), F.col("s").asc_nulls_first(), "id")).alias("n"))
     assert sorted(got.collect()) == sorted(want.collect())
@@ -39,7 +39,7 @@ def test_global_numbering_matches_window(spark):
 def test_group_numbering_with_hot_group_matches_window(spark):
     df = _frame(spark)
     order = [("dt", True), "s", "id"]
-    got = number_rows(df, order, partition_by=["g"], out="n", rows_per_bucket=150, small_input_bytes=0)
+    got = number_rows(df, order, partition_by=["g"], out="n", buckets=20)
     w = Window.partitionBy("g").orderBy(F.col("dt").desc_nulls_last(), F.col("s").asc_nulls_first(), "id")
     want = df.select("id", F.row_number().over(w).alias("n"))
     assert sorted(got.select("id", "n").collect()) == sorted(want.collect())
@@ -48,9 +48,9 @@ def test_group_numbering_with_hot_group_matches_window(spark):
 def test_rank_and_superseded_partition_the_input(spark):
     df = _frame(spark)
     order = [("dt", True), "s", "id"]
-    ranked = rank_versions(df, ["g"], order, out="r", rows_per_bucket=200, small_input_bytes=0)
+    ranked = rank_versions(df, ["g"], order, out="r", buckets=15)
     firsts = ranked.where("r = 1").select("id")
-    rest = superseded_rows(df, ["g"], order, out="r", rows_per_bucket=200, small_input_bytes=0).select("id")
+    rest = superseded_rows(df, ["g"], order, out="r", buckets=15).select("id")
     latest = keep_latest(df, ["g"], order).select("id")
     assert sorted(firsts.collect()) == sorted(latest.collect())
     assert sorted(firsts.union(rest).collect()) == sorted(df.select("id").collect())
@@ -69,6 +69,30 @@ def test_validity_by_join_matches_window(spark):
 
     df = _frame(spark).withColumn("k", F.col("g").cast("string"))
     order = ["dt", "id"]
-    by_window = derive_validity(df, "k", "dt", order, out="end")
-    by_join = derive_validity(df, "k", "dt", order, out="end", rows_per_bucket=150, small_input_bytes=0)
+    w = Window.partitionBy("k").orderBy(F.col("dt").asc_nulls_first(), "id")
+    by_window = df.withColumn("end", F.date_sub(F.lead("dt").over(w), 1))
+    by_join = derive_validity(df, "k", "dt", order, out="end", buckets=20)
     assert sorted(by_window.select("id", "end").collect()) == sorted(by_join.select("id", "end").collect())
+
+
+def test_thousands_of_buckets_and_many_sort_columns(spark):
+    df = _frame(spark).select("*", *[(F.col("id") % m).alias(f"m{m}") for m in (2, 3, 5, 7, 11)])
+    order = ["m2", "m3", "m5", "m7", "m11", "d", "s", "dt", "id"]
+    got = number_rows(df, order, out="n", buckets=2000).select("id", "n")
+    want = df.select("id", F.row_number().over(Window.orderBy(
+        *[F.col(c).asc_nulls_first() for c in order])).alias("n"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rows_equal_in_every_sort_column_are_all_numbered(spark):
+    df = spark.range(1000).select(F.lit("same").alias("g"), F.lit(1).alias("v"))
+    got = number_rows(df, ["v"], partition_by=["g"], out="n", buckets=20)
+    assert sorted(r.n for r in got.collect()) == list(range(1, 1001))
+
+
+def test_running_sum_over_groups(spark):
+    df = _frame(spark).withColumn("w", F.col("id") % 10)
+    got = number_rows(df, ["id"], partition_by=["g"], out="cum", weight="w", buckets=25)
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("id", F.sum("w").over(w).alias("cum"))
+    assert sorted(got.select("id", "cum").collect()) == sorted(want.collect())

@@ -129,7 +129,6 @@ def test_lower_median_with_bucketed_running_counts(spark):
     # Made-up price counts: one product with many distinct prices, others small.
     rows = [("hot", p, rng.randrange(1, 5)) for p in range(500)] + [("a", 1, 1), ("a", 2, 1), ("b", 5, 3), ("b", 9, 1)]
     counts = spark.createDataFrame(rows, "g string, v int, w long")
-    got = {r.g: r.m for r in S.lower_median_from_counts(counts, "g", "v", "w", "m", rows_per_bucket=50,
-                                                         small_input_bytes=0).collect()}
+    got = {r.g: r.m for r in S.lower_median_from_counts(counts, "g", "v", "w", "m", buckets=12).collect()}
     expanded = sorted(v for g, v, w in rows if g == "hot" for _ in range(w))
     assert got == {"hot": expanded[math.ceil(len(expanded) / 2) - 1], "a": 1, "b": 5}
