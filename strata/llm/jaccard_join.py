@@ -51,9 +51,16 @@ def shingle_set(text: Column, width: int = SHINGLE_WORDS) -> Column:
 
 def shingle_counts(sets: DataFrame) -> np.ndarray:
     """How often shingles occur, over all documents, summed in a fixed number of cells."""
-    cells = sets.select(F.explode("shingles").alias("h")).groupBy(
-        F.pmod("h", F.lit(COUNT_CELLS)).cast("int").alias("cell")).count()
-    found = cells.toPandas()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(COUNT_CELLS, np.int64)
+        for batch in batches:
+            own += np.bincount(batch.column("shingles").flatten().to_numpy() % COUNT_CELLS, minlength=COUNT_CELLS)
+        cells = np.flatnonzero(own)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "count": own[cells]})
+
+    summed = sets.select("shingles").mapInArrow(run, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
+    found = summed.toPandas()
     counts = np.zeros(COUNT_CELLS, np.int64)
     counts[found["cell"]] = found["count"]
     return counts
