@@ -8,7 +8,7 @@ sorted by such hashes.
 1. In every stretch of ``MATCH_BYTES`` bytes, the smallest hash of
    ``GRAM_BYTES`` bytes marks an anchor. Equal stretches have their anchor at
    the same place, so suffixes need sorting only at anchors, about one
-   position in 18.
+   position in 14.
 2. Anchors are sorted by their hash and that of their surroundings (all
    stretches they mark). Surroundings that an earlier document has too are
    repeated as a whole.
@@ -35,7 +35,7 @@ from strata.sources.sinks import stage_table
 from strata.sources.tables import scan_table
 
 MATCH_BYTES = 50
-GRAM_BYTES = 16
+GRAM_BYTES = 24
 # An odd multiplier for hashes modulo 2**64, its inverse, and an odd mixing factor.
 BASE = 6364136223846793005
 INVERSE = pow(BASE, -1, 1 << 64)
