@@ -5,29 +5,32 @@ times a seasonal index per calendar month (observed units over trend units
 in that calendar month). The trend is fitted in closed form from five sums
 (n, sum x, sum y, sum xy, sum x^2), so fitting is one aggregate per
 category, and forecasting projects the trend ``horizon`` months past the
-category's last month. The model is fitted on the trailing ``history``
-months of each category, so stray dates far in the past do not stretch the
-series; months without sales inside that window count as zero units.
+category's last month. The whole history counts; months without sales
+between a category's first and last count as zero units. Callers leave out
+rows whose dates cannot be right.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.dates import month_start
+from strata.sources.sinks import stage_table
 
 
-def monthly_units(rows: DataFrame, group: str, date_col: str, qty_col: str, history: int = 36) -> DataFrame:
-    """Units per (group, month) on a gap-free grid of each group's trailing
-    ``history`` months."""
-    all_months = rows.where(F.col(date_col).isNotNull()).groupBy(
+def plausible_order_date(until: Column) -> Column:
+    """Whether an order date is confirmed: at most a year before the line was
+    due (or shipped, where no due date is known), and not after ``until``."""
+    return F.col("sls_order_dt").between(F.add_months(F.coalesce("sls_due_dt", "sls_ship_dt"), -12), until)
+
+
+def monthly_units(rows: DataFrame, group: str, date_col: str, qty_col: str) -> DataFrame:
+    """Units per (group, month) without gaps from each group's first month to
+    its last. Staged, since the fit reads it several times."""
+    monthly = stage_table(rows.where(F.col(date_col).isNotNull()).groupBy(
         group, month_start(date_col).alias("month")
-    ).agg(F.coalesce(F.sum(F.col(qty_col).cast("long")), F.lit(0)).alias("units"))
-    last = all_months.groupBy(group).agg(F.max("month").alias("__last"))
-    monthly = all_months.join(last, group).where(
-        F.col("month") > F.add_months("__last", -history)
-    ).drop("__last")
+    ).agg(F.coalesce(F.sum(F.col(qty_col).cast("long")), F.lit(0)).alias("units")), "monthly-units")
     span = monthly.groupBy(group).agg(F.min("month").alias("first"), F.max("month").alias("last"))
     grid = span.select(
         group, "first", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
@@ -71,10 +74,9 @@ def seasonal_index(series: DataFrame, trend: DataFrame, group: str) -> DataFrame
     return idx.select(group, "cal_month", F.when(F.col("fit") > 0, F.col("obs") / F.col("fit")).otherwise(1.0).alias("season"))
 
 
-def forecast_units(rows: DataFrame, group: str, date_col: str, qty_col: str, horizon: int = 6,
-                   history: int = 36) -> DataFrame:
+def forecast_units(rows: DataFrame, group: str, date_col: str, qty_col: str, horizon: int = 6) -> DataFrame:
     """(group, forecast_month, months_ahead, units_forecast) for the next ``horizon`` months."""
-    series = monthly_units(rows, group, date_col, qty_col, history)
+    series = monthly_units(rows, group, date_col, qty_col)
     trend = fit_trend(series, group)
     season = seasonal_index(series, trend, group)
     ahead = trend.select(

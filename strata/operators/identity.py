@@ -23,8 +23,9 @@ from strata.functions.text import strip_key_prefix
 
 
 def normalized_number(c: Column) -> Column:
-    """Customer number spelled one way: no edge spaces, no hyphens, upper case."""
-    return F.upper(F.replace(F.trim(c), F.lit("-"), F.lit("")))
+    """Customer number spelled one way: no edge spaces, no hyphens, upper
+    case. A blank number is no key: NULL."""
+    return F.nullif(F.upper(F.replace(F.trim(c), F.lit("-"), F.lit(""))), F.lit(""))
 
 
 def record_tokens(crm: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def identity_clusters(crm: DataFrame, demographics: DataFrame, locations: DataFr
     records = record_tokens(crm, demographics, locations)
     edges = records.where(F.col("id_token").isNotNull()).select(F.col("id_token").alias("src"), F.col("key_token").alias("dst"))
     components = connected_components(edges, checkpoint=checkpoint)
-    token = F.coalesce(F.col("key_token"), F.col("id_token"))
+    # A record without any key is an identity of its own.
+    token = F.coalesce("key_token", "id_token", F.concat(F.lit("row:"), F.uuid()))
     joined = records.withColumn("__token", token).join(
         components, F.col("__token") == components["node"], "left"
     )

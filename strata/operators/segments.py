@@ -23,20 +23,23 @@ SEGMENT_ORDER = ["champions", "loyal", "promising", "at_risk", "hibernating"]
 
 
 def _score(c: Column, bounds: list, higher_is_better: bool) -> Column:
+    if bounds is None:
+        return F.lit(1)
     q1, q2, q3 = bounds
     if higher_is_better:
-        return F.when(c > q3, 4).when(c > q2, 3).when(c > q1, 2).otherwise(1)
-    return F.when(c <= q1, 4).when(c <= q2, 3).when(c <= q3, 2).otherwise(1)
+        return F.when(c.isNull(), 1).when(c > q3, 4).when(c > q2, 3).when(c > q1, 2).otherwise(1)
+    return F.when(c.isNull(), 1).when(c <= q1, 4).when(c <= q2, 3).when(c <= q3, 2).otherwise(1)
 
 
 def customer_segments(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """``rfm`` has customer_key, recency_days, orders, revenue."""
+    """``rfm`` has customer_key, recency_days, orders, revenue. A customer
+    without a dated order scores 1 on recency."""
     rows = rfm.select(
         "customer_key",
         "recency_days",
         "orders",
         F.coalesce(F.col("revenue"), F.lit(0)).alias("revenue"),
-    ).where(F.col("recency_days").isNotNull())
+    )
     probs = [0.25, 0.5, 0.75]
     bounds = rows.agg(
         F.percentile_approx("recency_days", probs, accuracy).alias("r"),
@@ -45,9 +48,9 @@ def customer_segments(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
     ).first()
     scored = rows.select(
         "*",
-        _score(F.col("recency_days"), list(bounds["r"]), higher_is_better=False).alias("r_score"),
-        _score(F.col("orders"), list(bounds["f"]), higher_is_better=True).alias("f_score"),
-        _score(F.col("revenue"), list(bounds["m"]), higher_is_better=True).alias("m_score"),
+        _score(F.col("recency_days"), bounds["r"], higher_is_better=False).alias("r_score"),
+        _score(F.col("orders"), bounds["f"], higher_is_better=True).alias("f_score"),
+        _score(F.col("revenue"), bounds["m"], higher_is_better=True).alias("m_score"),
     )
     segment = (
         F.when((F.col("r_score") >= 3) & (F.col("f_score") >= 3) & (F.col("m_score") >= 3), "champions")

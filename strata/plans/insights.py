@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import DEFAULT_AS_OF, as_of_date
 from strata.operators import analytics as A
-from strata.operators.forecast import forecast_units
+from strata.operators.forecast import forecast_units, plausible_order_date
 from strata.operators.identity import identity_clusters
 from strata.operators.segments import customer_segments as segment_customers
 from strata.plans.tableset import TableSet
@@ -32,14 +32,15 @@ def customer_segments(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
 def monthly_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Units per product category forecast for the ``horizon`` months after
-    each category's last month of sales. Order dates after the run date are
-    left out as implausible."""
+    each category's last month of sales. Lines whose order
+    date is implausible are left out. A product
+    number with several current versions counts for the newest one's category."""
     ts = TableSet(spark, tables_dir, as_of)
-    sales = ts.silver_sales.where(F.col("sls_order_dt") <= as_of_date(as_of))
-    products = ts.silver_products.where(F.col("prd_end_dt").isNull()).select(
-        F.upper(F.rtrim("prd_key")).alias("__k"), "cat_id"
-    ).dropDuplicates(["__k"])
-    categories = ts.silver_categories.select(F.upper(F.rtrim("id")).alias("__c"), "cat").dropDuplicates(["__c"])
+    sales = ts.silver_sales.where(plausible_order_date(as_of_date(as_of)))
+    newest = F.max_by("cat_id", F.struct("prd_start_dt", "prd_id", "cat_id"))
+    products = ts.silver_products.where(F.col("prd_end_dt").isNull()).groupBy(
+        F.upper(F.rtrim("prd_key")).alias("__k")).agg(newest.alias("cat_id"))
+    categories = ts.silver_categories.groupBy(F.upper(F.rtrim("id")).alias("__c")).agg(F.min("cat").alias("cat"))
     rows = (
         sales.join(products, F.upper(F.rtrim("sls_prd_key")) == products["__k"], "left")
         .join(categories, F.upper(F.rtrim("cat_id")) == categories["__c"], "left")

@@ -34,6 +34,8 @@ from strata.sources import feeds, sinks
 from strata.sources.csv_feeds import enforce_schema as check_schema
 
 EXTRACT_SOURCE = "__extract__"
+# Raw tables whose every delivery replaces the whole list. File names carry their date.
+FULL_LISTS = ("erp_px_cat_g1v2",)
 
 
 class LoadFailure(RuntimeError):
@@ -69,8 +71,13 @@ class Warehouse:
         return self.dir("staging", self.run_id, f"{name}-{uuid.uuid4().hex[:8]}")
 
     def bronze(self, table: str) -> DataFrame:
-        """Current rows of a raw table: extract plus every loaded delivery."""
+        """Current rows of a raw table: extract plus every loaded delivery. A
+        feed that is sent as a full list counts by its latest delivery alone."""
         df = sinks.read_sources(self.spark, self.dir("bronze", table))
+        if table in FULL_LISTS:
+            delivered = F.when(F.col(sinks.SOURCE_COLUMN) != EXTRACT_SOURCE, F.col(sinks.SOURCE_COLUMN))
+            latest = df.agg(F.max(delivered)).first()[0] or EXTRACT_SOURCE
+            df = df.where(F.col(sinks.SOURCE_COLUMN) == latest)
         schema = RAW_SCHEMAS[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -166,8 +173,13 @@ def load_bronze(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, dict[str, i
     loaded = {}
     for table in RAW_TABLES:
         start = time.monotonic()
-        rows = feeds.typed_rows(to_load, table, keep=("file_name",)).withColumnRenamed("file_name", sinks.SOURCE_COLUMN)
-        loaded[table] = (sinks.replace_sources(rows, wh.dir("bronze", table)), time.monotonic() - start)
+        try:
+            rows = feeds.typed_rows(to_load, table, keep=("file_name",)).withColumnRenamed("file_name", sinks.SOURCE_COLUMN)
+            loaded[table] = (sinks.replace_sources(rows, wh.dir("bronze", table)), time.monotonic() - start)
+        except Exception as exc:
+            done = [TableLoad("bronze", t, n, seconds) for t, (n, seconds) in loaded.items()]
+            done.append(TableLoad("bronze", table, 0, time.monotonic() - start, status="failed", error=str(exc)))
+            raise LoadFailure("bronze", table, exc, done) from exc
     sinks.append_rows(
         report.join(accepted, "file_name", "left_semi").select("file_name", "table_name", "rows", F.lit(wh.run_id).alias("run_id")),
         manifest_dir,
@@ -208,6 +220,8 @@ def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_A
         try:
             df = enforce_schema(SILVER_BUILDERS[name](raw[table], as_of), SILVER_SCHEMAS[name])
             path, rows = sinks.full_refresh(df, wh.dir("silver", name))
+            if name == "silver_sales":
+                sinks.full_refresh(_sales_sources(wh), wh.dir("silver", "_sales_sources"))
             sinks.publish(wh.spark, "silver", name, path, wh.dir("silver"))
         except Exception as exc:
             results.append(TableLoad("silver", name, 0, time.monotonic() - start, status="failed", error=str(exc)))
@@ -219,18 +233,27 @@ def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_A
 # ---------------------------------------------------------------- gold
 
 
+def _sales_sources(wh: Warehouse) -> DataFrame:
+    """The sales sources that bronze holds; the extract alone if nothing was loaded there."""
+    stored = wh.dir("bronze", "crm_sales_details")
+    if not sinks.path_exists(wh.spark, stored):
+        return wh.spark.createDataFrame([(EXTRACT_SOURCE,)], f"{sinks.SOURCE_COLUMN} string")
+    return sinks.read_sources(wh.spark, stored).select(sinks.SOURCE_COLUMN).distinct()
+
+
 def publish_gold(wh: Warehouse, **numbering) -> list[TableLoad]:
-    """Build and publish both dimensions and then the fact from the current
-    silver state. The fact is keyed from the dimensions as stored, so the
-    published keys agree by construction."""
+    """Build both dimensions and then the fact from the current silver state,
+    and publish all three once all are written: a failed step leaves the
+    published star as it was. The fact is keyed from the dimensions as stored,
+    so the published keys agree by construction. The sales sources that the
+    fact holds are recorded, so an incremental refresh adds only later ones."""
     results: list[TableLoad] = []
 
     def step(name, build):
         start = time.monotonic()
         try:
             df = enforce_schema(build(), GOLD_SCHEMAS[name])
-            path, rows = sinks.full_refresh(df, wh.dir("gold", name))
-            sinks.publish(wh.spark, "gold", name, path, wh.dir("gold"))
+            path, rows = sinks.full_refresh(df, wh.dir("gold", "_built", name))
         except Exception as exc:
             results.append(TableLoad("gold", name, 0, time.monotonic() - start, status="failed", error=str(exc)))
             raise LoadFailure("gold", name, exc, results) from exc
@@ -247,6 +270,12 @@ def publish_gold(wh: Warehouse, **numbering) -> list[TableLoad]:
         "dim_products", lambda: models.dim_products(wh.silver("silver_products"), wh.silver("silver_categories"), **numbering)
     )
     step("fact_sales", lambda: models.fact_sales(wh.silver("silver_sales"), products, customers))
+    if sinks.current_version(wh.spark, wh.dir("silver", "_sales_sources")):
+        held = sinks.read_current(wh.spark, wh.dir("silver", "_sales_sources"))
+        sinks.full_refresh(held, wh.dir("gold", "_fact_sources"))
+    for load in results:
+        load.path = sinks.adopt(wh.spark, load.path, wh.dir("gold", load.table_name))
+        sinks.publish(wh.spark, "gold", load.table_name, load.path, wh.dir("gold"))
     return results
 
 
@@ -423,7 +452,7 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
     New files are loaded into bronze (whole files, as ``load_bronze``). The
     dimension-side silver tables are refreshed from bronze; they are small
     next to the sales. Dimension rows keep their published surrogate key
-    when their natural key (customer id and number; product id and number)
+    when their natural key (customer id; product number, whichever its version)
     was already published, and new members are numbered after the current
     maximum in dimension order, so existing fact rows stay valid. Only the
     sales lines of files not yet in the fact are cleaned, keyed and appended
@@ -439,12 +468,12 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
         models.customer_dimension_rows(
             wh.silver("silver_customers"), wh.silver("silver_demographics"), wh.silver("silver_locations")
         ).drop("crm_gender", "erp_gender"),
-        wh.gold("dim_customers"), "customer_key", ["customer_id", "customer_number"], models.CUSTOMER_KEY_ORDER,
+        wh.gold("dim_customers"), "customer_key", ["customer_id"], models.CUSTOMER_KEY_ORDER,
         **numbering,
     )
     products = _stable_keys(
         models.product_dimension_rows(wh.silver("silver_products"), wh.silver("silver_categories")),
-        wh.gold("dim_products"), "product_key", ["product_id", "product_number"], models.PRODUCT_KEY_ORDER,
+        wh.gold("dim_products"), "product_key", ["product_number"], models.PRODUCT_KEY_ORDER,
         **numbering,
     )
     stored = {}
@@ -455,19 +484,15 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
 
     manifest = wh.dir("gold", "_fact_sources")
     sources = sinks.read_sources(spark, wh.dir("bronze", "crm_sales_details"))
-    done = [EXTRACT_SOURCE]
-    if sinks.path_exists(spark, manifest):
-        fresh_sources = sources.join(spark.read.parquet(manifest), sinks.SOURCE_COLUMN, "left_anti")
-    else:
-        fresh_sources = sources
-    fresh_sources = fresh_sources.where(~F.col(sinks.SOURCE_COLUMN).isin(done))
+    held = sinks.read_current(spark, manifest)
+    fresh_sources = sources.join(held, sinks.SOURCE_COLUMN, "left_anti")
     new_fact = models.fact_sales(
         models.silver_sales(enforce_schema(fresh_sources, RAW_SCHEMAS["crm_sales_details"]), as_of),
         stored["dim_products"], stored["dim_customers"],
     )
     fact_path = sinks.current_version(spark, wh.dir("gold", "fact_sales"))
     sinks.append_rows(enforce_schema(new_fact, GOLD_SCHEMAS["fact_sales"]), fact_path)
-    sinks.append_rows(fresh_sources.select(sinks.SOURCE_COLUMN).distinct(), manifest)
+    sinks.full_refresh(sources.select(sinks.SOURCE_COLUMN).distinct(), manifest)
     if spark.catalog.tableExists("gold.fact_sales"):
         spark.sql("REFRESH TABLE gold.fact_sales")
 

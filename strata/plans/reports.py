@@ -11,7 +11,9 @@ from strata.functions.dates import DEFAULT_AS_OF, month_start
 from strata.functions.text import match_key
 from strata.operators import analytics as A
 from strata.operators import statistics as S
+from strata.plans import models
 from strata.plans.tableset import TableSet
+from strata.sources.tables import scan_raw
 
 
 def monthly_sales_by_category(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -111,7 +113,8 @@ def approx_line_amount_quantiles(spark: SparkSession, tables_dir: str, as_of: st
 def sample_sales_by_month(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """About one cleaned order line in a hundred from every order month."""
-    return S.sample_by_month(TableSet(spark, tables_dir, as_of).silver_sales, fraction, seed)
+    raw = scan_raw(spark, tables_dir, "crm_sales_details", where=S.drawn(fraction, seed))
+    return models.silver_sales(raw, as_of).withColumn("order_month", month_start("sls_order_dt"))
 
 
 def price_outlier_lines(spark: SparkSession, tables_dir: str, k: float = 5, as_of: str = DEFAULT_AS_OF) -> DataFrame:

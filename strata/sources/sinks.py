@@ -78,6 +78,18 @@ def full_refresh(df: DataFrame, table_dir: str) -> tuple[str, int]:
     return path, int(obs.get["rows"])
 
 
+def adopt(spark: SparkSession, version: str, table_dir: str) -> str:
+    """Make a version written elsewhere the current one of ``table_dir`` by
+    moving its folder; returns the new path."""
+    fs, source = _fs(spark, version)
+    _, folder = _fs(spark, table_dir)
+    fs.mkdirs(folder)
+    target = f"{table_dir.rstrip('/')}/{source.getName()}"
+    if not fs.rename(source, _fs(spark, target)[1]):
+        raise OSError(f"cannot move {version} to {target}")
+    return target
+
+
 def replace_sources(df: DataFrame, table_dir: str, source_col: str = SOURCE_COLUMN) -> int:
     """Write ``df`` partitioned by its source column, replacing only the
     partitions of the sources it holds. Returns the rows written."""

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from strata.operators.forecast import forecast_units
+from strata.operators.forecast import forecast_units, plausible_order_date
 from strata.operators.identity import connected_components, identity_clusters
 from strata.plans import insights
 from strata.plans.tableset import TableSet
@@ -75,7 +75,7 @@ def test_segments_cover_each_customer_once(spark, sf0001):
 
 def test_forecast_beats_flat_forecast_on_held_out_months(spark, sf001):
     ts = TableSet(spark, sf001)
-    sales = ts.silver_sales.where(F.col("sls_order_dt") < F.lit("2026-01-01").cast("date")).withColumn("g", F.lit("all"))
+    sales = ts.silver_sales.where(plausible_order_date(F.lit("2025-12-31").cast("date"))).withColumn("g", F.lit("all"))
     cutoff = dt.date(2025, 7, 1)
     train = sales.where(F.col("sls_order_dt") < F.lit(cutoff))
     fc = {r.forecast_month: r.units_forecast for r in forecast_units(train, "g", "sls_order_dt", "sls_quantity", 6).collect()}

@@ -230,3 +230,32 @@ def test_upsert_tie_breaks(spark):
     jobs.upsert_customer_deliveries(wh, raw, lines.where("file_name = 'cust_info_b.csv'"))
     again = {r.cst_id: r for r in jobs.upsert_customer_deliveries(wh, raw, lines.where("file_name = 'cust_info_a.csv'")).collect()}
     assert again[1].cst_firstname == "Late"
+
+
+def test_gold_holds_the_silver_revenue_and_a_rerun_adds_nothing(spark, sf0001):
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    lines = scan_table(spark, sf0001, "feed_file_lines")
+    jobs.load_audit(wh, lines, {t: scan_raw(spark, sf0001, t) for t in RAW_TABLES})
+    categories = wh.bronze("erp_px_cat_g1v2")
+    assert categories.count() == categories.select("id").distinct().count()
+    matches = wh.gold("dim_products").groupBy("product_number").count().agg(F.max("count")).first()[0]
+    silver, gold = (df.agg(F.sum(c)).first()[0] for df, c in (
+        (wh.silver("silver_sales"), "sls_sales"), (wh.gold("fact_sales"), "sales_amount")))
+    assert silver <= gold <= silver * matches * 1.1
+    again = jobs.incremental_gold_refresh(wh, lines)
+    assert {r.table_name: r.rows_added for r in again.collect()}["fact_sales"] == 0
+
+
+def test_a_failed_fact_leaves_the_published_star_whole(spark, sf0001, monkeypatch):
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    jobs.load_silver(wh, {t: scan_raw(spark, sf0001, t) for t in RAW_TABLES})
+    before = {r.table_name: r.path for r in jobs.publish_gold(wh)}
+
+    def broken(*_):
+        raise ValueError("no fact today")
+
+    monkeypatch.setattr(jobs.models, "fact_sales", broken)
+    with pytest.raises(jobs.LoadFailure):
+        jobs.publish_gold(wh)
+    for name, path in before.items():
+        assert sinks.current_version(spark, wh.dir("gold", name)) == path
