@@ -25,7 +25,8 @@ def test_cleaning_sales_needs_no_shuffle(spark, sf0001):
 
 def test_fact_broadcasts_small_dimensions(spark, sf0001):
     plan = _plan(warehouse.fact_sales(spark, sf0001))
-    assert plan.count("BroadcastHashJoin") == 2
+    # Both dimensions, and the small table of key offsets that each is numbered with.
+    assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
 
 
