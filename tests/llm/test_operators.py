@@ -223,3 +223,20 @@ def test_hash_of_a_stretch_depends_on_its_bytes_alone():
     hashes = suffix_dedup.Hashes(data)
     a, b = hashes.of(np.array([2, 11]), np.array([8, 17]))
     assert a == b != hashes.of(np.array([3]), np.array([9]))[0]
+
+
+def test_near_copies_of_passages_are_found_between_other_partners(spark):
+    """Edited passages in differing surroundings, after documents that share only a phrase with them."""
+    rng = random.Random(11)
+    rows, copies = [], []
+    for _ in range(150):
+        passage = _text(rng, 120, 10**6).split()
+        phrase = rng.randrange(110)
+        edited = list(passage)
+        edited[rng.randrange(40, 80)] = "edited"
+        for part in (passage[phrase:phrase + 8], passage, edited):
+            rows.append((len(rows), " ".join([_text(rng, 60, 10**6), *part, _text(rng, 60, 10**6)])))
+        copies.append(len(rows) - 1)
+    found = {(r.doc_id, r.earlier_id) for r in passage_dedup.near_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found & {(i, i - 1) for i in copies}) >= 0.97 * len(copies) and found <= {(i, i - 1) for i in copies}
