@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.dates import DEFAULT_AS_OF, as_of_date
+from strata.functions.dates import DEFAULT_AS_OF, as_of_date, month_start
 from strata.functions.text import (
     COUNTRY_SYNONYMS,
     GENDER_SYNONYMS,
@@ -26,7 +26,7 @@ from strata.functions.text import (
 from strata.operators import quality as Q
 from strata.operators.history import rank_versions, superseded_rows
 from strata.operators.integrate import find_orphans, find_unreferenced
-from strata.plans.models import CUSTOMER_RECORD_ORDER, PRODUCT_VERSION_ORDER
+from strata.plans.models import CUSTOMER_RECORD_ORDER, PRODUCT_VERSION_ORDER, silver_sales_columns
 from strata.plans.tableset import TableSet
 from strata.schemas import RAW_TABLES, TEXT_WIDTH
 
@@ -48,6 +48,15 @@ CODE_COLUMNS = {
     "erp_px_cat_g1v2": ["cat", "subcat", "maintenance"],
 }
 
+# Label columns of the cleaned tables.
+LABEL_COLUMNS = {
+    "silver_customers": ["cst_marital_status", "cst_gndr"],
+    "silver_products": ["prd_line"],
+    "silver_demographics": ["gen"],
+    "silver_locations": ["cntry"],
+    "dim_customers": ["gender"],
+}
+
 OLDEST_PLAUSIBLE_BIRTH_DATE = "1924-01-01"
 
 
@@ -267,3 +276,46 @@ def check_open_versions(spark: SparkSession, tables_dir: str, ts: TableSet | Non
         .where(F.col("open_versions") != 1)
         .drop("__full_key")
     )
+
+
+def check_product_name_spaces(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
+    """Raw and cleaned product versions whose name has edge spaces."""
+    ts = ts or TableSet(spark, tables_dir)
+    layers = {"bronze": ts.raw("crm_prd_info"), "silver": ts.silver_products}
+    return reduce(DataFrame.unionByName, [
+        Q.check_whitespace(df.select("prd_id", "prd_nm"), ["prd_nm"]).select(
+            F.lit(layer).alias("layer"), F.col("prd_id").cast("long").alias("prd_id"), "prd_nm")
+        for layer, df in layers.items()
+    ])
+
+
+def profile_clean_domains(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
+    """Distinct labels left in every code column after cleaning, with row counts."""
+    ts = ts or TableSet(spark, tables_dir)
+    # Numbering adds no row and no label, so the dimension's rows serve without their keys.
+    tables = {t: ts.customer_rows if t == "dim_customers" else ts.silver(t) for t in LABEL_COLUMNS}
+    return reduce(DataFrame.unionByName, [Q.profile_domain(tables[t], t, cols) for t, cols in LABEL_COLUMNS.items()])
+
+
+def reconcile_layers(spark: SparkSession, tables_dir: str, ts: TableSet | None = None) -> DataFrame:
+    """Order lines and revenue of raw, silver and gold sales per order month,
+    to find lines lost or multiplied on the way. Raw and silver are summed in one
+    scan, since cleaning keeps every line."""
+    ts = ts or TableSet(spark, tables_dir)
+    one, none = F.lit(1), F.lit(0)
+    amounts = ["raw_amount", "silver_amount", "gold_amount"]
+    lines = ["raw_lines", "silver_lines", "gold_lines"]
+
+    def rows(df: DataFrame, date: str, values: list) -> DataFrame:
+        return df.select(month_start(date).alias("order_month"), *[
+            F.coalesce(v.cast("long"), F.lit(0).cast("long")).alias(n) for n, v in zip(lines + amounts, values, strict=True)])
+
+    cleaned = ts.raw("crm_sales_details").select(F.col("sls_sales").alias("raw_sales"), *silver_sales_columns(ts.as_of))
+    both = rows(cleaned, "sls_order_dt", [one, one, none, F.col("raw_sales"), F.col("sls_sales"), none]).unionByName(
+        rows(ts.fact_sales, "order_date", [none, none, one, none, none, F.col("sales_amount")]))
+    same = (F.col("gold_lines") == F.col("silver_lines")) & (F.col("gold_amount") == F.col("silver_amount"))
+    return both.groupBy("order_month").agg(*[F.sum(c).alias(c) for c in lines + amounts]).select(
+        "order_month", *lines, *amounts,
+        (F.col("silver_amount") - F.col("raw_amount")).alias("repaired_amount"),
+        (F.col("gold_amount") - F.col("silver_amount")).alias("multiplied_amount"),
+        F.when(same, "ok").otherwise("differs").alias("status"))

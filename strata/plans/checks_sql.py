@@ -196,3 +196,32 @@ CHECK_OPEN_VERSIONS_SQL = f"""WITH {SILVER_CTES}
 SELECT min(prd_key) AS full_key, count(*) AS versions, count(*) FILTER (WHERE next_start IS NULL) AS open_versions
 FROM prd_next GROUP BY upper(rtrim(prd_key, ' '))
 HAVING count(*) FILTER (WHERE next_start IS NULL) <> 1"""
+
+CHECK_PRODUCT_NAME_SPACES_SQL = f"""WITH {SILVER_CTES}
+SELECT 'bronze' AS layer, prd_id, prd_nm FROM crm_prd_info WHERE {_edge('prd_nm')}
+UNION ALL SELECT 'silver', prd_id, prd_nm FROM silver_products WHERE {_edge('prd_nm')}"""
+
+PROFILE_CLEAN_DOMAINS_SQL = f"""WITH {GOLD_CTES}
+SELECT 'silver_customers' AS table_name, 'cst_marital_status' AS column_name, cst_marital_status AS value,
+  count(*) AS row_count FROM silver_customers GROUP BY 3
+UNION ALL SELECT 'silver_customers', 'cst_gndr', cst_gndr, count(*) FROM silver_customers GROUP BY 3
+UNION ALL SELECT 'silver_products', 'prd_line', prd_line, count(*) FROM silver_products GROUP BY 3
+UNION ALL SELECT 'silver_demographics', 'gen', gen, count(*) FROM silver_demographics GROUP BY 3
+UNION ALL SELECT 'silver_locations', 'cntry', cntry, count(*) FROM silver_locations GROUP BY 3
+UNION ALL SELECT 'dim_customers', 'gender', gender, count(*) FROM dim_customers GROUP BY 3"""
+
+RECONCILE_LAYERS_SQL = f"""WITH {GOLD_CTES},
+raw AS (
+  SELECT date_trunc('month', try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d'))::DATE AS m, count(*) AS n,
+    coalesce(sum(sls_sales), 0) AS amount
+  FROM (SELECT CASE WHEN sls_order_dt BETWEEN 10000101 AND 99991231 THEN sls_order_dt END AS sls_order_dt, sls_sales
+        FROM crm_sales_details) GROUP BY 1),
+clean AS (SELECT date_trunc('month', sls_order_dt)::DATE AS m, count(*) AS n, coalesce(sum(sls_sales), 0) AS amount
+  FROM silver_sales GROUP BY 1),
+star AS (SELECT date_trunc('month', order_date)::DATE AS m, count(*) AS n, coalesce(sum(sales_amount), 0) AS amount
+  FROM fact_sales GROUP BY 1)
+SELECT c.m AS order_month, r.n AS raw_lines, c.n AS silver_lines, s.n AS gold_lines,
+  CAST(r.amount AS BIGINT) AS raw_amount, CAST(c.amount AS BIGINT) AS silver_amount, CAST(s.amount AS BIGINT) AS gold_amount,
+  CAST(c.amount - r.amount AS BIGINT) AS repaired_amount, CAST(s.amount - c.amount AS BIGINT) AS multiplied_amount,
+  CASE WHEN s.n = c.n AND s.amount = c.amount THEN 'ok' ELSE 'differs' END AS status
+FROM clean c JOIN raw r ON r.m IS NOT DISTINCT FROM c.m JOIN star s ON s.m IS NOT DISTINCT FROM c.m"""

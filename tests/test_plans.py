@@ -3,6 +3,8 @@
 import pytest
 
 from strata.plans import checks, reports, warehouse
+from strata.plans.tableset import TableSet
+from strata.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
 
 
 def _plan(df) -> str:
@@ -10,7 +12,8 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("fn", [
-    warehouse.silver_sales, warehouse.dim_customers, warehouse.fact_sales, reports.customer_rfm,
+    lambda *a: TableSet(*a).silver_sales, lambda *a: TableSet(*a).dim_customers, lambda *a: TableSet(*a).fact_sales,
+    reports.customer_rfm,
     reports.product_pairs_bought_together, reports.price_outlier_lines, checks.check_sales_int_dates,
 ])
 def test_no_python_udfs(spark, sf0001, fn):
@@ -19,12 +22,12 @@ def test_no_python_udfs(spark, sf0001, fn):
 
 
 def test_cleaning_sales_needs_no_shuffle(spark, sf0001):
-    plan = _plan(warehouse.silver_sales(spark, sf0001))
+    plan = _plan(TableSet(spark, sf0001).silver_sales)
     assert "Exchange" not in plan
 
 
 def test_fact_broadcasts_small_dimensions(spark, sf0001):
-    plan = _plan(warehouse.fact_sales(spark, sf0001))
+    plan = _plan(TableSet(spark, sf0001).fact_sales)
     # Both dimensions, and the small table of key offsets that each is numbered with.
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
@@ -37,7 +40,7 @@ def test_scan_prunes_columns(spark, sf0001):
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, sf0001):
-    plan = _plan(warehouse.silver_customers(spark, sf0001))
+    plan = _plan(TableSet(spark, sf0001).silver_customers)
     assert plan.count("WindowGroupLimit") >= 1
 
 
@@ -49,8 +52,10 @@ def test_filters_reach_the_scan(spark, sf0001):
 def _read_only_queries():
     from strata.plans import insights
 
-    out = []
-    for module in (warehouse, checks, reports, insights):
+    # The warehouse queries return stored tables; what matters is how their rows are made.
+    out = [(f"tables.{t}", lambda spark, folder, t=t: getattr(TableSet(spark, folder), t)) for t in SILVER_SCHEMAS | GOLD_SCHEMAS]
+    out.append(("warehouse.product_version_history", warehouse.product_version_history))
+    for module in (checks, reports, insights):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):

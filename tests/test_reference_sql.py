@@ -52,6 +52,9 @@ CASES = {
     "locations_unknown_customers": (checks.locations_unknown_customers, checks_sql.LOCATIONS_UNKNOWN_CUSTOMERS_SQL),
     "check_version_date_order": (checks.check_version_date_order, checks_sql.CHECK_VERSION_DATE_ORDER_SQL),
     "check_open_versions": (checks.check_open_versions, checks_sql.CHECK_OPEN_VERSIONS_SQL),
+    "check_product_name_spaces": (checks.check_product_name_spaces, checks_sql.CHECK_PRODUCT_NAME_SPACES_SQL),
+    "profile_clean_domains": (checks.profile_clean_domains, checks_sql.PROFILE_CLEAN_DOMAINS_SQL),
+    "reconcile_layers": (checks.reconcile_layers, checks_sql.RECONCILE_LAYERS_SQL),
     "monthly_sales_by_category": (reports.monthly_sales_by_category, reports_sql.MONTHLY_SALES_BY_CATEGORY_SQL),
     "top_products_by_category": (reports.top_products_by_category, reports_sql.TOP_PRODUCTS_BY_CATEGORY_SQL),
     "customer_rfm": (reports.customer_rfm, reports_sql.CUSTOMER_RFM_SQL),
@@ -103,3 +106,15 @@ def test_job_matches_reference_sql(spark, name, folder):
     tables_dir = os.path.join(data_root(), folder)
     fn, sql = JOB_CASES[name]
     assert_same_rows(fn(spark, tables_dir), tables_dir, sql)
+
+
+def test_tables_are_published_as_returned(spark):
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    for layer, build in (("silver", warehouse.silver_customers), ("gold", warehouse.fact_sales)):
+        got = build(spark, tables_dir)
+        stored = spark.table(f"{layer}.{build.__name__}")
+        assert got.count() == stored.count() > 0 and not got.exceptAll(stored).count()
+    keys = spark.table("gold.dim_customers").select("customer_key")
+    assert not spark.table("gold.fact_sales").where("customer_key is not null").join(keys, "customer_key", "left_anti").count()
