@@ -9,7 +9,14 @@ removed, and a data line breaks the first of field count, text width and
 value format it fails.
 """
 
-from strata.plans.warehouse_sql import GOLD_CTES, SILVER_CTES, clean_customers, clean_sales, customer_ranking
+from strata.plans.warehouse_sql import (
+    GOLD_CTES,
+    SILVER_CTES,
+    SILVER_CUSTOMERS_SQL,
+    clean_customers,
+    clean_sales,
+    customer_ranking,
+)
 
 # Feed file-name prefixes and the raw table each names.
 FEED_TABLES = [
@@ -141,3 +148,13 @@ APPEND_SALES_DELIVERIES_SQL = f"""WITH {judged_lines_cte()},
 {typed_rows_cte("delivered", "crm_sales_details")},
 all_sales AS (SELECT * FROM crm_sales_details UNION ALL BY NAME SELECT * FROM delivered)
 {clean_sales("all_sales")}"""
+
+_TRACKED = ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr", "cst_create_date")
+
+CUSTOMER_DELIVERY_CHANGES_SQL = f"""WITH earlier AS ({SILVER_CUSTOMERS_SQL}), later AS ({UPSERT_CUSTOMER_DELIVERIES_SQL})
+""" + "\nUNION ALL ".join(
+    f"""SELECT l.cst_id, CASE WHEN e.cst_id IS NULL THEN 'new' ELSE 'changed' END AS change, '{c}' AS column_name,
+  CAST(e.{c} AS VARCHAR) AS old_value, CAST(l.{c} AS VARCHAR) AS new_value
+FROM later l LEFT JOIN earlier e ON e.cst_id = l.cst_id WHERE e.{c} IS DISTINCT FROM l.{c}"""
+    for c in _TRACKED
+)

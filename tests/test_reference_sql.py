@@ -94,6 +94,7 @@ JOB_CASES = {
     "load_silver": (job_runs.load_silver, job_runs_sql.LOAD_SILVER_SQL),
     "publish_gold": (job_runs.publish_gold, job_runs_sql.PUBLISH_GOLD_SQL),
     "upsert_customer_deliveries": (job_runs.upsert_customer_deliveries, job_runs_sql.UPSERT_CUSTOMER_DELIVERIES_SQL),
+    "customer_delivery_changes": (job_runs.customer_delivery_changes, job_runs_sql.CUSTOMER_DELIVERY_CHANGES_SQL),
     "append_sales_deliveries": (job_runs.append_sales_deliveries, job_runs_sql.APPEND_SALES_DELIVERIES_SQL),
 }
 
