@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from strata.functions.dates import DEFAULT_AS_OF, as_of_date, int_date_failure
 from strata.functions.measures import measures_inconsistent
 from strata.operators import quality as Q
+from strata.operators.integrate import find_orphans
 from strata.plans import checks as C
 from strata.plans.tableset import TableSet
 
@@ -46,6 +47,16 @@ def _edges(*cols: str) -> Column:
     return out
 
 
+GENDERS = ("Female", "Male", "N/A")
+MARITAL_STATUSES = ("Single", "Married", "N/A")
+PRODUCT_LINES = ("Mountain", "Road", "Other Sales", "Touring", "N/A")
+
+
+def _unagreed(col: str, labels: tuple[str, ...]) -> Column:
+    """A label outside the agreed ones; NULL is outside."""
+    return ~F.coalesce(F.col(col).isin(*labels), F.lit(False))
+
+
 def fused_row_checks(ts: TableSet) -> list[DataFrame]:
     """Row-level checks, one aggregate per table."""
     sales_dates = [int_date_failure(c, lo, hi).cast("int") for c, (lo, hi) in C.SALES_DATE_BOUNDS.items()]
@@ -61,6 +72,7 @@ def fused_row_checks(ts: TableSet) -> list[DataFrame]:
             "check_name_spaces": _edges("cst_firstname", "cst_lastname"),
         }),
         _fused("bronze", "crm_prd_info", ts.raw("crm_prd_info"), {
+            "check_product_name_spaces": _edges("prd_nm"),
             "check_product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "check_product_dates": F.col("prd_end_dt") < F.col("prd_start_dt"),
         }),
@@ -74,9 +86,13 @@ def fused_row_checks(ts: TableSet) -> list[DataFrame]:
             "check_category_spaces": _edges("id", "cat", "subcat", "maintenance"),
         }),
         _fused("silver", "silver_customers", ts.silver_customers, {
+            "check_labels": _unagreed("cst_marital_status", MARITAL_STATUSES) | _unagreed("cst_gndr", GENDERS),
             "check_name_spaces": _edges("cst_firstname", "cst_lastname"),
         }),
+        _fused("silver", "silver_demographics", ts.silver_demographics, {"check_labels": _unagreed("gen", GENDERS)}),
         _fused("silver", "silver_products", ts.silver_products, {
+            "check_labels": _unagreed("prd_line", PRODUCT_LINES),
+            "check_product_name_spaces": _edges("prd_nm"),
             "check_product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "check_version_date_order": F.col("prd_end_dt") < F.col("prd_start_dt"),
         }),
@@ -108,6 +124,9 @@ def quality_checks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
         ("bronze", "all", "check_text_width", lambda: C.check_text_width(spark, d, ts=ts)),
         ("silver", "silver_customers", "check_customer_ids",
          lambda: Q.check_primary_key(ts.silver_customers, ["cst_id"])),
+        ("silver", "silver_products", "check_product_ids", lambda: Q.check_primary_key(ts.silver_products, ["prd_id"])),
+        ("silver", "silver_demographics", "demographics_unknown_customers",
+         lambda: find_orphans(ts.silver_demographics, F.col("cid"), ts.silver_customers, F.col("cst_key"))),
         ("silver", "silver_demographics", "check_birth_dates",
          lambda: Q.check_date_range(ts.silver_demographics, "bdate", F.lit("1924-01-01").cast("date"), as_of_date(as_of))),
         ("gold", "dim_customers", "check_customer_fanout", lambda: C.check_customer_fanout(spark, d, as_of, ts=ts)),

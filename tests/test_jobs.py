@@ -155,7 +155,7 @@ def test_quality_report_counts_match_the_checks(spark, sf0001):
     from strata.plans.checks_suite import run_quality_suite
 
     report = {(r.layer, r.table_name, r.check_name): r.violations for r in run_quality_suite(spark, sf0001).collect()}
-    assert len(report) == 32
+    assert len(report) == 39
     assert report[("bronze", "crm_sales_details", "check_sales_int_dates")] == C.check_sales_int_dates(spark, sf0001).count()
     assert report[("bronze", "crm_cust_info", "check_name_spaces")] == C.check_name_spaces(spark, sf0001).count()
     assert report[("bronze", "crm_sales_details", "preview_measure_repairs")] == C.preview_measure_repairs(spark, sf0001).count()
@@ -259,3 +259,23 @@ def test_a_failed_fact_leaves_the_published_star_whole(spark, sf0001, monkeypatc
         jobs.publish_gold(wh)
     for name, path in before.items():
         assert sinks.current_version(spark, wh.dir("gold", name)) == path
+
+
+def test_labels_outside_the_agreed_ones_are_counted(spark):
+    from strata.plans.checks_suite import GENDERS, _unagreed
+
+    rows = spark.createDataFrame([("Female",), ("N/A",), ("female",), ("",), (None,)], "gen string")
+    assert rows.where(_unagreed("gen", GENDERS)).count() == 3
+
+
+def test_quality_report_repeats_checks_after_cleaning(spark, sf0001):
+    from strata.plans import checks
+    from strata.plans.checks_suite import run_quality_suite
+
+    report = {(r.layer, r.table_name, r.check_name): r.violations for r in run_quality_suite(spark, sf0001).collect()}
+    spaced = {r.layer: r["count"] for r in checks.check_product_name_spaces(spark, sf0001).groupBy("layer").count().collect()}
+    assert report["bronze", "crm_prd_info", "check_product_name_spaces"] == spaced.get("bronze", 0)
+    assert report["silver", "silver_products", "check_product_name_spaces"] == spaced.get("silver", 0)
+    assert report["silver", "silver_demographics", "demographics_unknown_customers"] == checks.demographics_unknown_customers(
+        spark, sf0001).count()
+    assert not any(report["silver", t, "check_labels"] for t in ("silver_customers", "silver_products", "silver_demographics"))
