@@ -1,5 +1,5 @@
 """Runnable customer and demand insights: identity resolution across
-sources, behaviour segments and a monthly demand forecast."""
+sources, behaviour segments, repeat-purchase scores and a monthly demand forecast."""
 
 from __future__ import annotations
 
@@ -10,7 +10,9 @@ from strata.functions.dates import DEFAULT_AS_OF, as_of_date
 from strata.operators import analytics as A
 from strata.operators.forecast import forecast_units, plausible_order_date
 from strata.operators.identity import identity_clusters
+from strata.operators.repeat_purchase import repeat_purchase_scores as score_repeat_purchases
 from strata.operators.segments import customer_segments as segment_customers
+from strata.operators.summaries import with_line_category
 from strata.plans.tableset import TableSet
 from strata.session import shared_dir
 
@@ -29,6 +31,12 @@ def customer_segments(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return segment_customers(rfm)
 
 
+def repeat_purchase_scores(spark: SparkSession, tables_dir: str, cutoff: str = "2025-10-01") -> DataFrame:
+    """How likely each customer is to order again within 90 days from ``cutoff``."""
+    ts = TableSet(spark, tables_dir)
+    return score_repeat_purchases(ts.silver_customers, ts.silver_sales, F.lit(cutoff).cast("date"))
+
+
 def monthly_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6,
                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Units per product category forecast for the ``horizon`` months after
@@ -37,15 +45,8 @@ def monthly_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     number with several current versions counts for the newest one's category."""
     ts = TableSet(spark, tables_dir, as_of)
     sales = ts.silver_sales.where(plausible_order_date(as_of_date(as_of)))
-    newest = F.max_by("cat_id", F.struct("prd_start_dt", "prd_id", "cat_id"))
-    products = ts.silver_products.where(F.col("prd_end_dt").isNull()).groupBy(
-        F.upper(F.rtrim("prd_key")).alias("__k")).agg(newest.alias("cat_id"))
-    categories = ts.silver_categories.groupBy(F.upper(F.rtrim("id")).alias("__c")).agg(F.min("cat").alias("cat"))
-    rows = (
-        sales.join(products, F.upper(F.rtrim("sls_prd_key")) == products["__k"], "left")
-        .join(categories, F.upper(F.rtrim("cat_id")) == categories["__c"], "left")
-        .withColumn("__group", F.when(F.col("cat").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), F.col("cat"))))
-    )
+    rows = with_line_category(sales, ts.silver_products, ts.silver_categories).withColumn(
+        "__group", F.when(F.col("category").isNull(), F.lit("-")).otherwise(F.concat(F.lit("+"), F.col("category"))))
     out = forecast_units(rows, "__group", "sls_order_dt", "sls_quantity", horizon)
     return out.select(
         F.when(F.col("__group") == "-", F.lit(None).cast("string")).otherwise(F.substring("__group", 2, 2147483647)).alias("category"),

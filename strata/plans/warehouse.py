@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.dates import DEFAULT_AS_OF
+from strata.operators import summaries
 from strata.plans.tableset import TableSet
-from strata.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS
+from strata.schemas import GOLD_SCHEMAS, SILVER_SCHEMAS, SUMMARY_SCHEMAS
 from strata.session import new_run_dir
 from strata.sources import sinks
 from strata.sources.csv_feeds import enforce_schema
@@ -19,7 +20,7 @@ def _stored(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> Da
     """Write all ``tables``, then publish them together, so a failed write
     changes nothing. Returns the last one as stored."""
     layer_dir = f"{new_run_dir(spark, 'warehouse')}/{layer}"
-    schemas = SILVER_SCHEMAS | GOLD_SCHEMAS
+    schemas = SILVER_SCHEMAS | GOLD_SCHEMAS | SUMMARY_SCHEMAS
     paths = {
         name: sinks.full_refresh(enforce_schema(df, schemas[name], max_len=None), f"{layer_dir}/{name}")[0]
         for name, df in tables.items()
@@ -76,6 +77,22 @@ def fact_sales(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
         "dim_customers": ts.dim_customers, "dim_products": ts.dim_products, "fact_sales": ts.fact_sales})
 
 
+def customer_360(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One full row per customer: who they are, where they live, what and when they buy."""
+    ts = TableSet(spark, tables_dir, as_of)
+    profiles = summaries.customer_profiles(ts.silver_customers, ts.silver_demographics, ts.silver_locations)
+    lines = summaries.with_line_category(ts.silver_sales, ts.silver_products, ts.silver_categories)
+    return _stored(spark, "gold", {"customer_360": summaries.customer_360(profiles, lines, as_of)})
+
+
+def sales_cube(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Sales by order year, category and country with every subtotal and the grand total."""
+    ts = TableSet(spark, tables_dir, as_of)
+    profiles = summaries.customer_profiles(ts.silver_customers, ts.silver_demographics, ts.silver_locations)
+    lines = summaries.with_line_category(ts.silver_sales, ts.silver_products, ts.silver_categories)
+    return _stored(spark, "gold", {"sales_cube": summaries.sales_cube(lines, profiles)})
+
+
 def product_version_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every product version with its validity interval and category, for
     point-in-time analysis (all versions, not only the current ones)."""

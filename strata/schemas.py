@@ -92,6 +92,19 @@ GOLD_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Wide tables for dashboards, published beside the star schema.
+SUMMARY_SCHEMAS: dict[str, T.StructType] = {
+    "customer_360": _schema(
+        "customer_id bigint, customer_number string, first_name string, last_name string, country string, "
+        "gender string, birthdate date, first_order_date date, last_order_date date, orders bigint, "
+        "quantity bigint, revenue bigint, top_category string"
+    ),
+    "sales_cube": _schema(
+        "grouped_by string, order_year int, category string, country string, lines bigint, orders bigint, "
+        "customers bigint, quantity bigint, revenue bigint"
+    ),
+}
+
 # Silver table built from each raw table.
 SILVER_OF_RAW = {
     "crm_cust_info": "silver_customers",

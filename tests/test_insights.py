@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.forecast import forecast_units, plausible_order_date
 from strata.operators.identity import connected_components, identity_clusters
+from strata.operators.repeat_purchase import repeat_purchase_scores as score_repeat_purchases
 from strata.plans import insights
 from strata.plans.tableset import TableSet
 
@@ -99,3 +100,28 @@ def test_forecast_query_shape(spark, sf0001):
         per[r.category] += 1
     assert set(per.values()) == {6}
     assert os.path.isdir(sf0001)
+
+
+def test_repeat_purchase_scores_rank_and_calibrate(spark, sf001):
+    cutoff = F.lit("2025-10-01").cast("date")
+    sales = TableSet(spark, sf001).silver_sales.where("sls_order_dt is not null")
+    bought = sales.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+        F.count_distinct(F.when(F.col("sls_order_dt") < cutoff, F.upper(F.rtrim("sls_ord_num")))).alias("orders"),
+        F.max((F.col("sls_order_dt") >= cutoff) & (F.col("sls_order_dt") < F.date_add(cutoff, 90))).alias("again"))
+    rows = insights.repeat_purchase_scores(spark, sf001).join(bought, "customer_id").collect()
+    yes, no = [r for r in rows if r.again], [r for r in rows if not r.again]
+
+    def ranking(value):
+        return sum((value(a) > value(b)) + (value(a) == value(b)) / 2 for a in yes for b in no) / (len(yes) * len(no))
+
+    assert ranking(lambda r: r.score) >= ranking(lambda r: r.orders) - 0.01
+    assert abs(sum(r.score for r in rows) / len(rows) - len(yes) / len(rows)) < 0.05
+
+
+def test_repeat_purchase_scores_use_the_past_only(spark, sf0001):
+    ts = TableSet(spark, sf0001)
+    cutoff = F.lit("2025-10-01").cast("date")
+    whole = score_repeat_purchases(ts.silver_customers, ts.silver_sales, cutoff)
+    past = score_repeat_purchases(ts.silver_customers, ts.silver_sales.where(F.col("sls_order_dt") < cutoff), cutoff)
+    assert sorted(whole.collect()) == sorted(past.collect())
+    assert score_repeat_purchases(ts.silver_customers, ts.silver_sales.limit(0), cutoff).count() == 0

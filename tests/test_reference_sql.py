@@ -5,7 +5,17 @@ import os
 
 import pytest
 
-from strata.plans import checks, checks_sql, job_runs, job_runs_sql, reports, reports_sql, warehouse, warehouse_sql
+from strata.plans import (
+    checks,
+    checks_sql,
+    job_runs,
+    job_runs_sql,
+    reports,
+    reports_sql,
+    summaries_sql,
+    warehouse,
+    warehouse_sql,
+)
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -19,6 +29,8 @@ CASES = {
     "dim_products": (warehouse.dim_products, warehouse_sql.DIM_PRODUCTS_SQL),
     "fact_sales": (warehouse.fact_sales, warehouse_sql.FACT_SALES_SQL),
     "product_version_history": (warehouse.product_version_history, warehouse_sql.PRODUCT_VERSION_HISTORY_SQL),
+    "customer_360": (warehouse.customer_360, summaries_sql.CUSTOMER_360_SQL),
+    "sales_cube": (warehouse.sales_cube, summaries_sql.SALES_CUBE_SQL),
     "check_customer_ids": (checks.check_customer_ids, checks_sql.CHECK_CUSTOMER_IDS_SQL),
     "rank_customer_records": (checks.rank_customer_records, checks_sql.RANK_CUSTOMER_RECORDS_SQL),
     "superseded_customer_records": (checks.superseded_customer_records, checks_sql.SUPERSEDED_CUSTOMER_RECORDS_SQL),
