@@ -390,9 +390,9 @@ def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame,
     way) and cleaned customers are stored partitioned by a hash bucket of
     the id. A merge reads only the buckets its incoming records fall in
     (at most ``buckets`` ids, applied as a partition filter) and replaces
-    just those partitions with dynamic partition overwrite, so its cost
-    follows the delivery, not the customer base. The partitions are swapped
-    when the write commits; a failed merge leaves the stored rows as they were."""
+    just those partitions with dynamic partition overwrite. The result then
+    becomes the current silver customer table, which gold is built from. A failed
+    merge leaves that table as it was."""
     spark = wh.spark
     store, cleaned_dir = wh.dir("silver", "customer_records"), wh.dir("silver", "customers_by_bucket")
 
@@ -419,30 +419,35 @@ def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame,
     merged_path = wh.staging("merged_customers")
     merge_customer_records(current, incoming).write.parquet(merged_path)
     write_buckets(spark.read.parquet(merged_path))
-    return enforce_schema(spark.read.parquet(cleaned_dir), SILVER_SCHEMAS["silver_customers"])
+    merged = enforce_schema(spark.read.parquet(cleaned_dir), SILVER_SCHEMAS["silver_customers"])
+    path, _ = sinks.full_refresh(merged, wh.dir("silver", "silver_customers"))
+    sinks.publish(spark, "silver", "silver_customers", path, wh.dir("silver"))
+    return spark.read.parquet(path)
+
+
+def _append_silver_sales(wh: Warehouse, delivered: DataFrame, as_of: str) -> None:
+    """Clean raw order lines and add those of files that silver sales does not
+    hold yet. ``delivered`` has the source column beside the raw ones."""
+    spark, manifest = wh.spark, wh.dir("silver", "_sales_sources")
+    version = sinks.current_version(spark, wh.dir("silver", "silver_sales"))
+    sinks.finish_append(spark, version, manifest)
+    fresh = delivered.join(sinks.read_current(spark, manifest), sinks.SOURCE_COLUMN, "left_anti")
+    rows = models.silver_sales(enforce_schema(fresh, RAW_SCHEMAS["crm_sales_details"]), as_of)
+    files = fresh.select(sinks.SOURCE_COLUMN).distinct()
+    sinks.append_files(enforce_schema(rows, SILVER_SCHEMAS["silver_sales"]), files, version, manifest)
+    sinks.publish(spark, "silver", "silver_sales", version, wh.dir("silver"))
 
 
 def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Silver sales of the raw extract plus every well-formed delivered sales
-    line, stored one partition per source file: the extract is cleaned into
-    its partition once, and appending a file again replaces its own
-    partition, so it adds nothing."""
-    table = wh.dir("silver", "silver_sales_appended")
-    if not sinks.path_exists(wh.spark, f"{table}/{sinks.SOURCE_COLUMN}={EXTRACT_SOURCE}"):
-        base = models.silver_sales(enforce_schema(raw, RAW_SCHEMAS["crm_sales_details"]), as_of)
-        sinks.replace_sources(base.withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE)), table)
+    """Add every well-formed delivered sales line to the stored silver sales,
+    each file once, and return the table. Without a stored table, it is
+    first built from the raw extract. A file counts as added once any of its lines is."""
+    if sinks.current_version(wh.spark, wh.dir("silver", "silver_sales")) is None:
+        load_silver(wh, {"crm_sales_details": raw}, as_of, ("crm_sales_details",))
     judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("sales_details_")))
     typed = feeds.typed_rows(judged, "crm_sales_details", keep=("file_name",))
-    staged = wh.staging("delivered_sales")
-    typed.select(*models.silver_sales_columns(as_of), F.col("file_name").alias(sinks.SOURCE_COLUMN)).write.parquet(staged)
-    delivered = wh.spark.read.parquet(staged)
-    sinks.replace_sources(delivered, table)
-    sinks.append_rows(
-        delivered.groupBy(sinks.SOURCE_COLUMN).agg(F.count(F.lit(1)).alias("rows")).withColumn("run_id", F.lit(wh.run_id)),
-        wh.dir("silver", "_appended_files"),
-    )
-    stored = sinks.read_sources(wh.spark, table)
-    return enforce_schema(stored, SILVER_SCHEMAS["silver_sales"])
+    _append_silver_sales(wh, typed.withColumnRenamed("file_name", sinks.SOURCE_COLUMN), as_of)
+    return wh.silver("silver_sales")
 
 
 def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAULT_AS_OF, **numbering) -> DataFrame:
@@ -455,8 +460,8 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
     when their natural key (customer id; product number, whichever its version)
     was already published, and new members are numbered after the current
     maximum in dimension order, so existing fact rows stay valid. Only the
-    sales lines of files not yet in the fact are cleaned, keyed and appended
-    to the stored fact. Returns rows before, added and after per gold table.
+    sales lines of files not yet stored are cleaned and appended to silver
+    sales, and keyed and appended to the fact. Returns rows before, added and after per gold table.
     """
     spark = wh.spark
     before = {n: wh.gold(n).count() for n in ("dim_customers", "dim_products", "fact_sales")}
@@ -484,15 +489,17 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
 
     manifest = wh.dir("gold", "_fact_sources")
     sources = sinks.read_sources(spark, wh.dir("bronze", "crm_sales_details"))
+    _append_silver_sales(wh, sources, as_of)
+    fact_path = sinks.current_version(spark, wh.dir("gold", "fact_sales"))
+    sinks.finish_append(spark, fact_path, manifest)
     held = sinks.read_current(spark, manifest)
     fresh_sources = sources.join(held, sinks.SOURCE_COLUMN, "left_anti")
     new_fact = models.fact_sales(
         models.silver_sales(enforce_schema(fresh_sources, RAW_SCHEMAS["crm_sales_details"]), as_of),
         stored["dim_products"], stored["dim_customers"],
     )
-    fact_path = sinks.current_version(spark, wh.dir("gold", "fact_sales"))
-    sinks.append_rows(enforce_schema(new_fact, GOLD_SCHEMAS["fact_sales"]), fact_path)
-    sinks.full_refresh(sources.select(sinks.SOURCE_COLUMN).distinct(), manifest)
+    sinks.append_files(enforce_schema(new_fact, GOLD_SCHEMAS["fact_sales"]),
+                       fresh_sources.select(sinks.SOURCE_COLUMN).distinct(), fact_path, manifest)
     if spark.catalog.tableExists("gold.fact_sales"):
         spark.sql("REFRESH TABLE gold.fact_sales")
 

@@ -119,6 +119,39 @@ def append_rows(df: DataFrame, table_dir: str) -> int:
     return int(obs.get["rows"])
 
 
+def append_files(rows: DataFrame, files: DataFrame, version: str, manifest: str) -> int:
+    """Add the rows of delivered ``files`` (one column, the source) to a stored
+    version, and record the files in the table at ``manifest``. The row counts
+    before and after are noted first, so ``finish_append`` can complete a run that
+    broke off between the two steps. One writer at a time. Returns the rows added."""
+    spark = rows.sparkSession
+    staged, files = stage_table(rows, "appended-rows"), stage_table(files, "appended-files")
+    before, added = spark.read.parquet(version).count(), staged.count()
+    note = files.select(
+        SOURCE_COLUMN, F.lit(version).alias("version"), F.lit(before).alias("before"), F.lit(before + added).alias("after"))
+    full_refresh(note, f"{manifest}_pending")
+    append_rows(staged, version)
+    full_refresh(read_current(spark, manifest).select(SOURCE_COLUMN).union(files), manifest)
+    return added
+
+
+def finish_append(spark: SparkSession, version: str, manifest: str) -> None:
+    """Record the files of an earlier append whose rows arrived in ``version``
+    but whose record did not. If no row arrived, the append can simply run again."""
+    if current_version(spark, f"{manifest}_pending") is None:
+        return
+    held = read_current(spark, manifest).select(SOURCE_COLUMN)
+    missing = read_current(spark, f"{manifest}_pending").where(F.col("version") == version).join(held, SOURCE_COLUMN, "left_anti")
+    note = missing.first()
+    if note is None:
+        return
+    rows = spark.read.parquet(version).count()
+    if rows == note["after"]:
+        full_refresh(held.union(missing.select(SOURCE_COLUMN)), manifest)
+    elif rows != note["before"]:
+        raise RuntimeError(f"{version} holds part of an append that broke off; refresh the table from its sources")
+
+
 def publish(spark: SparkSession, layer: str, name: str, location: str, layer_dir: str) -> str:
     """Register the stored table at ``location`` as ``layer.name``; an
     existing registration is repointed, so readers switch in one step."""

@@ -279,3 +279,40 @@ def test_quality_report_repeats_checks_after_cleaning(spark, sf0001):
     assert report["silver", "silver_demographics", "demographics_unknown_customers"] == checks.demographics_unknown_customers(
         spark, sf0001).count()
     assert not any(report["silver", t, "check_labels"] for t in ("silver_customers", "silver_products", "silver_demographics"))
+
+
+def test_deliveries_reach_gold(spark, sf0001):
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    extracts, lines = _extracts(spark, sf0001), _lines(spark, sf0001)
+    jobs.load_silver(wh, extracts)
+    customers = jobs.upsert_customer_deliveries(wh, extracts["crm_cust_info"], lines)
+    sales = jobs.append_sales_deliveries(wh, extracts["crm_sales_details"], lines)
+    assert sales.count() > extracts["crm_sales_details"].count()
+    jobs.publish_gold(wh)
+    ids = wh.gold("dim_customers").select(F.col("customer_id").alias("cst_id"))
+    assert not customers.join(ids, "cst_id", "left_anti").count()
+    delivered = sales.select(F.col("sls_ord_num").alias("order_number"))
+    assert not delivered.join(wh.gold("fact_sales"), "order_number", "left_anti").where("order_number is not null").count()
+
+
+def test_a_broken_off_append_is_finished_or_repeated(spark, wh):
+    version, _ = sinks.full_refresh(spark.range(5), wh.dir("t"))
+    manifest = wh.dir("_t_sources")
+
+    def files(name):
+        return spark.createDataFrame([(name,)], "source_file string")
+
+    def held():
+        return sorted(r.source_file for r in sinks.read_current(spark, manifest).collect())
+
+    sinks.full_refresh(files("a"), manifest)
+    assert sinks.append_files(spark.range(3), files("b"), version, manifest) == 3 and held() == ["a", "b"]
+    # The record of "b" is lost, as if the run had stopped after adding the rows.
+    sinks.full_refresh(files("a"), manifest)
+    sinks.finish_append(spark, version, manifest)
+    assert held() == ["a", "b"] and spark.read.parquet(version).count() == 8
+    # A later version never got the rows, so nothing is recorded for it.
+    sinks.full_refresh(files("a"), manifest)
+    newer, _ = sinks.full_refresh(spark.range(5), wh.dir("t"))
+    sinks.finish_append(spark, newer, manifest)
+    assert held() == ["a"]
