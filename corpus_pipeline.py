@@ -13,6 +13,10 @@ from strata.llm import jaccard_join, line_dedup, mixing, quality, sentencepiece_
 from strata.session import new_run_dir
 from strata.sources.tables import scan_table
 
+# Two documents are near copies when they share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -28,7 +32,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    first = jaccard_join.link_documents(docs).where("doc_id = component_id").select("doc_id")
+    linked = jaccard_join.link_documents(docs, width=COPY_WORDS, percent=COPY_PERCENT)
+    first = linked.where("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (
     components,
     fingerprints,
@@ -79,6 +80,15 @@ def test_linked_documents_match_brute_force(docs, corpus):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_the_pipeline_drops_copies_that_share_four_fifths(spark):
+    rng = random.Random(7)
+    text = _text(rng, 200, 10**6).split()
+    near, far = (" ".join(text[:n] + _text(rng, 200 - n, 10**6).split()) for n in (180, 170))
+    assert 0.8 < len(_shingles(near, 5) & _shingles(" ".join(text), 5)) / len(_shingles(near, 5) | _shingles(" ".join(text), 5)) < 0.85
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, near), (3, far)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3}
+
+
 def test_large_groups_are_compared_tile_by_tile(docs, monkeypatch):
     whole = sorted(jaccard_join.link_documents(docs).collect())
     monkeypatch.setattr(jaccard_join.in_tiles, "__defaults__", (1,))
