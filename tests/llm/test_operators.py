@@ -250,3 +250,23 @@ def test_near_copies_of_passages_are_found_between_other_partners(spark):
     found = {(r.doc_id, r.earlier_id) for r in passage_dedup.near_passages(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(found & {(i, i - 1) for i in copies}) >= 0.97 * len(copies) and found <= {(i, i - 1) for i in copies}
+
+
+def _passages(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [tuple(r) for r in passage_dedup.near_passages(rows).collect()]
+
+
+def test_passages_are_found_behind_a_notice_that_all_share(spark, monkeypatch):
+    rng = random.Random(21)
+    texts, copies = [], set()
+    notice = _text(rng, 40, 10**6)
+    for _ in range(40):
+        passage = " ".join([_text(rng, 5, 10**6), notice, _text(rng, 5, 10**6)])
+        for part in (notice, passage, passage):
+            texts.append(" ".join([_text(rng, 60, 10**6), part, _text(rng, 60, 10**6)]))
+        copies.add((len(texts) - 1, len(texts) - 2))
+    found = {p[:2] for p in _passages(spark, texts)}
+    assert found == copies
+    monkeypatch.setattr(jaccard_join.in_tiles, "__defaults__", (16,))
+    assert {p[:2] for p in _passages(spark, texts)} == copies
