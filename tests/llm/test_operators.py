@@ -270,3 +270,15 @@ def test_passages_are_found_behind_a_notice_that_all_share(spark, monkeypatch):
     assert found == copies
     monkeypatch.setattr(jaccard_join.in_tiles, "__defaults__", (16,))
     assert {p[:2] for p in _passages(spark, texts)} == copies
+
+
+def test_every_passage_of_a_pair_is_found(spark):
+    rng = random.Random(22)
+    texts, want = [], set()
+    for gap in [0] * 20 + [20] * 20:
+        a, b = _text(rng, 60, 10**6), _text(rng, 60, 10**6)
+        between = _text(rng, gap, 10**6)
+        texts.append(" ".join([a, _text(rng, 20 if gap else 500, 10**6), b]))
+        texts.append(" ".join([a, between, b, _text(rng, 50, 10**6)]))
+        want |= {(len(texts) - 1, len(texts) - 2, first, 60, 1.0) for first in (0, 60 + gap)}
+    assert set(_passages(spark, texts)) == want
