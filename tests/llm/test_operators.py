@@ -282,3 +282,16 @@ def test_every_passage_of_a_pair_is_found(spark):
         texts.append(" ".join([a, between, b, _text(rng, 50, 10**6)]))
         want |= {(len(texts) - 1, len(texts) - 2, first, 60, 1.0) for first in (0, 60 + gap)}
     assert set(_passages(spark, texts)) == want
+
+
+def test_passages_with_changed_ends_and_phrases_are_found(spark):
+    rng = random.Random(23)
+    texts, copies = [], set()
+    for size, first, n in [(50, 2, 1), (50, 47, 1), (100, 47, 6)] * 40:
+        passage = _text(rng, size, 10**6).split()
+        edited = passage[:first] + _text(rng, n, 10**6).split() + passage[first + n:]
+        texts += [" ".join([_text(rng, 60, 10**6), *p, _text(rng, 60, 10**6)]) for p in (passage, edited)]
+        copies.add((len(texts) - 1, len(texts) - 2))
+    found = _passages(spark, texts)
+    assert {p[:2] for p in found} <= copies and all(p[3] >= 50 and p[4] >= 0.8 for p in found)
+    assert len({p[:2] for p in found}) >= 0.95 * len(copies)
