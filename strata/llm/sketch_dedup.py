@@ -210,7 +210,7 @@ def find_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_
     signed = stage_table(sign_documents(docs, width), "sketches")
     full = signed.where("n_shingles > 0")
     first = stage_table(full.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
-    chosen = full.join(first, "digest").where(F.col("doc_id") == F.col("first"))
+    chosen = full.join(broadcast_if_small(first), "digest").where(F.col("doc_id") == F.col("first"))
 
     bands = stage_table(chosen.select("doc_id", F.explode("bands").alias("key")), "bands")
     # Bands with the same holders need one comparison.
