@@ -5,7 +5,8 @@ A warehouse lives under one root folder:
 
 ``bronze/<raw table>/source_file=<file>/``  typed rows, one partition per delivery
 ``silver/<table>/version=<stamp>/``          full refreshes; newest committed wins
-``gold/<table>/version=<stamp>/``            star schema, published together
+``gold/<table>/version=<stamp>/``            files of the star schema
+``gold/_releases/version=<stamp>/``          which of them make up the star: one record for all tables
 ``audit/load_audit/``                       one row per table per run
 ``quarantine/feed_lines/``                  malformed delivered lines
 ``staging/<run>/``                           per-run intermediate results
@@ -23,19 +24,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.dates import DEFAULT_AS_OF
 from strata.operators.history import keep_latest
-from strata.operators.numbering import number_rows
+from strata.operators.numbering import broadcast_if_small, number_rows
 from strata.plans import models
-from strata.plans.models import CUSTOMER_RECORD_ORDER
 from strata.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, SILVER_OF_RAW, SILVER_SCHEMAS
 from strata.sources import feeds, sinks
 from strata.sources.csv_feeds import enforce_schema as check_schema
 
 EXTRACT_SOURCE = "__extract__"
-# Raw tables whose every delivery replaces the whole list. File names carry their date.
+# Raw tables whose every delivery replaces the whole list.
 FULL_LISTS = ("erp_px_cat_g1v2",)
+LOADED_FILES = "file_name string, table_name string, delivered_at timestamp_ntz, rows bigint, run_id string"
 
 
 class LoadFailure(RuntimeError):
@@ -75,17 +77,41 @@ class Warehouse:
         feed that is sent as a full list counts by its latest delivery alone."""
         df = sinks.read_sources(self.spark, self.dir("bronze", table))
         if table in FULL_LISTS:
-            delivered = F.when(F.col(sinks.SOURCE_COLUMN) != EXTRACT_SOURCE, F.col(sinks.SOURCE_COLUMN))
-            latest = df.agg(F.max(delivered)).first()[0] or EXTRACT_SOURCE
-            df = df.where(F.col(sinks.SOURCE_COLUMN) == latest)
+            df = df.where(F.col(sinks.SOURCE_COLUMN) == self.list_in_force(table))
         schema = RAW_SCHEMAS[table]
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def loaded_files(self) -> DataFrame:
+        """Delivered files in bronze: file_name, table_name, delivered_at and rows."""
+        manifest = self.dir("bronze", "_loaded_files")
+        if not sinks.path_exists(self.spark, manifest):
+            return self.spark.createDataFrame([], LOADED_FILES)
+        return self.spark.read.schema(LOADED_FILES).parquet(manifest)
+
+    def list_in_force(self, table: str) -> str:
+        """The source of a full list that counts: the file delivered last, else the extract."""
+        last = self.loaded_files().where(F.col("table_name") == table).agg(
+            F.max(F.struct("delivered_at", "file_name")).alias("last")).first()["last"]
+        return last["file_name"] if last else EXTRACT_SOURCE
+
     def silver(self, name: str) -> DataFrame:
-        return sinks.read_current(self.spark, self.dir("silver", name))
+        path = sinks.current_version(self.spark, self.dir("silver", name))
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {name}")
+        return self.spark.read.schema(SILVER_SCHEMAS[name]).parquet(path)
+
+    def released(self) -> dict[str, list[str]]:
+        """Folders of every table of the released star, read from one record."""
+        paths: dict[str, list[str]] = {}
+        for r in sinks.read_current(self.spark, self.dir("gold", "_releases")).orderBy("table_name", "path").collect():
+            paths.setdefault(r.table_name, []).append(r.path)
+        return paths
 
     def gold(self, name: str) -> DataFrame:
-        return sinks.read_current(self.spark, self.dir("gold", name))
+        paths = self.released().get(name)
+        if not paths:
+            return self.spark.createDataFrame([], GOLD_SCHEMAS[name])
+        return self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(*paths)
 
 
 def enforce_schema(df: DataFrame, schema) -> DataFrame:
@@ -102,8 +128,13 @@ def seed_bronze(wh: Warehouse, extracts: dict[str, DataFrame]) -> dict[str, int]
     raw table (replacing an earlier extract, never a delivery)."""
     rows = {}
     for table, df in extracts.items():
-        tagged = enforce_schema(df, RAW_SCHEMAS[table]).withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE))
-        rows[table] = sinks.replace_sources(tagged, wh.dir("bronze", table))
+        start = time.monotonic()
+        try:
+            tagged = enforce_schema(df, RAW_SCHEMAS[table]).withColumn(sinks.SOURCE_COLUMN, F.lit(EXTRACT_SOURCE))
+            rows[table] = sinks.replace_sources(tagged, wh.dir("bronze", table))
+        except Exception as exc:
+            failed = TableLoad("bronze", table, 0, time.monotonic() - start, status="failed", error=str(exc))
+            raise LoadFailure("bronze", table, exc, [failed]) from exc
     return rows
 
 
@@ -130,7 +161,7 @@ def judge_and_stage(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Judge every delivered line once and stage the verdicts, partitioned by
     raw table so each table's load reads only its own lines."""
     path = wh.staging("judged_lines")
-    feeds.judge_lines(lines).write.partitionBy("table_name").parquet(path)
+    feeds.judge_lines(lines, dedupe=False).write.partitionBy("table_name").parquet(path)
     return wh.spark.read.parquet(path)
 
 
@@ -159,15 +190,14 @@ def load_bronze(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, dict[str, i
         F.when(F.col("first_bad_line").isNull(), F.coalesce(F.col("data_lines"), F.lit(0))).otherwise(F.lit(0))
         .cast("long").alias("rows"),
         F.col("first_bad_line").cast("long"),
+        F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"),
     )
     report_path = wh.staging("bronze_report")
     report.write.parquet(report_path)
     report = wh.spark.read.parquet(report_path)
 
-    manifest_dir = wh.dir("bronze", "_loaded_files")
-    accepted = report.where(F.col("status") == "loaded").select("file_name")
-    if sinks.path_exists(wh.spark, manifest_dir):
-        accepted = accepted.join(wh.spark.read.parquet(manifest_dir).select("file_name"), "file_name", "left_anti")
+    accepted = report.where(F.col("status") == "loaded").select("file_name").join(
+        wh.loaded_files().select("file_name"), "file_name", "left_anti")
     to_load = judged.join(accepted, "file_name", "left_semi")
 
     loaded = {}
@@ -181,17 +211,18 @@ def load_bronze(wh: Warehouse, lines: DataFrame) -> tuple[DataFrame, dict[str, i
             done.append(TableLoad("bronze", table, 0, time.monotonic() - start, status="failed", error=str(exc)))
             raise LoadFailure("bronze", table, exc, done) from exc
     sinks.append_rows(
-        report.join(accepted, "file_name", "left_semi").select("file_name", "table_name", "rows", F.lit(wh.run_id).alias("run_id")),
-        manifest_dir,
+        report.join(accepted, "file_name", "left_semi").select(
+            "file_name", "table_name", "delivered_at", "rows", F.lit(wh.run_id).alias("run_id")),
+        wh.dir("bronze", "_loaded_files"),
     )
-    return report, loaded
+    return report.drop("delivered_at"), loaded
 
 
 def quarantine_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Write every malformed delivered line, with its reason, to the
     quarantine table and return what was stored."""
     path = wh.dir("quarantine", "feed_lines", f"run={wh.run_id}")
-    feeds.quarantine(feeds.judge_lines(lines)).write.parquet(path)
+    feeds.quarantine(feeds.judge_lines(lines, dedupe=False)).write.parquet(path)
     return wh.spark.read.parquet(path)
 
 
@@ -222,7 +253,7 @@ def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_A
             path, rows = sinks.full_refresh(df, wh.dir("silver", name))
             if name == "silver_sales":
                 sinks.full_refresh(_sales_sources(wh), wh.dir("silver", "_sales_sources"))
-            sinks.publish(wh.spark, "silver", name, path, wh.dir("silver"))
+            sinks.publish(wh.spark, "silver", name, path, wh.dir("silver"), SILVER_SCHEMAS[name])
         except Exception as exc:
             results.append(TableLoad("silver", name, 0, time.monotonic() - start, status="failed", error=str(exc)))
             raise LoadFailure("silver", name, exc, results) from exc
@@ -233,6 +264,9 @@ def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_A
 # ---------------------------------------------------------------- gold
 
 
+FACT_SOURCES = "_fact_sources"
+
+
 def _sales_sources(wh: Warehouse) -> DataFrame:
     """The sales sources that bronze holds; the extract alone if nothing was loaded there."""
     stored = wh.dir("bronze", "crm_sales_details")
@@ -241,41 +275,74 @@ def _sales_sources(wh: Warehouse) -> DataFrame:
     return sinks.read_sources(wh.spark, stored).select(sinks.SOURCE_COLUMN).distinct()
 
 
+# Lines whose product or customer is not in its dimension yet lie in a folder of their own.
+WAITING, DONE = "waiting=true", "waiting=false"
+
+
+def write_fact(wh: Warehouse, lines: DataFrame) -> tuple[str, int, list[str]]:
+    """Store ``models.keyed_sales`` lines and return the version's path, its
+    rows and its folders. Lines that wait for a product or customer keep their business
+    keys. Each file is sorted by order date, so a date filter skips most of what it opens."""
+    waits = (F.col("product_key").isNull() & F.col("sls_prd_key").isNotNull()) | (
+        F.col("customer_key").isNull() & F.col("sls_cust_id").isNotNull())
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in GOLD_SCHEMAS["fact_sales"].fields]
+    rows = lines.select(*columns, waits.alias("waiting"), *[F.when(waits, F.col(c)).alias(c) for c in ("sls_prd_key", "sls_cust_id")])
+    path, count = sinks.full_refresh(rows.sortWithinPartitions("waiting", "order_date"), wh.dir("gold", "fact_sales"), ("waiting",))
+    return path, count, [f"{path}/{part}" for part in (DONE, WAITING) if sinks.path_exists(wh.spark, f"{path}/{part}")]
+
+
+def release_star(wh: Warehouse, paths: dict[str, list[str]]) -> None:
+    """Make the files at ``paths`` the star. The record names all tables at once, so a
+    run that breaks off before it leaves the old star and after it the new
+    one; the SQL names follow, and ``show_released_star`` repeats that step."""
+    rows = [(name, path) for name, folders in paths.items() for path in folders]
+    sinks.full_refresh(wh.spark.createDataFrame(rows, "table_name string, path string").coalesce(1), wh.dir("gold", "_releases"))
+    show_released_star(wh)
+
+
+def show_released_star(wh: Warehouse) -> None:
+    """Point ``gold.<table>`` at the released files."""
+    paths = wh.released()
+    for name, schema in GOLD_SCHEMAS.items():
+        sinks.publish(wh.spark, "gold", name, paths.get(name, []), wh.dir("gold"), schema)
+
+
 def publish_gold(wh: Warehouse, **numbering) -> list[TableLoad]:
     """Build both dimensions and then the fact from the current silver state,
-    and publish all three once all are written: a failed step leaves the
+    and release all three once all are written: a failed step leaves the
     published star as it was. The fact is keyed from the dimensions as stored,
-    so the published keys agree by construction. The sales sources that the
-    fact holds are recorded, so an incremental refresh adds only later ones."""
+    so the published keys agree by construction. The release also names the sales
+    sources that the fact holds, so an incremental refresh adds only later ones."""
     results: list[TableLoad] = []
 
-    def step(name, build):
+    def step(name, write):
         start = time.monotonic()
         try:
-            df = enforce_schema(build(), GOLD_SCHEMAS[name])
-            path, rows = sinks.full_refresh(df, wh.dir("gold", "_built", name))
+            path, rows, folders = write()
         except Exception as exc:
             results.append(TableLoad("gold", name, 0, time.monotonic() - start, status="failed", error=str(exc)))
             raise LoadFailure("gold", name, exc, results) from exc
         results.append(TableLoad("gold", name, rows, time.monotonic() - start, path))
-        return wh.spark.read.parquet(path)
+        return folders
 
-    customers = step(
-        "dim_customers",
-        lambda: models.dim_customers(
-            wh.silver("silver_customers"), wh.silver("silver_demographics"), wh.silver("silver_locations"), **numbering
-        ),
-    )
-    products = step(
-        "dim_products", lambda: models.dim_products(wh.silver("silver_products"), wh.silver("silver_categories"), **numbering)
-    )
-    step("fact_sales", lambda: models.fact_sales(wh.silver("silver_sales"), products, customers))
-    if sinks.current_version(wh.spark, wh.dir("silver", "_sales_sources")):
-        held = sinks.read_current(wh.spark, wh.dir("silver", "_sales_sources"))
-        sinks.full_refresh(held, wh.dir("gold", "_fact_sources"))
-    for load in results:
-        load.path = sinks.adopt(wh.spark, load.path, wh.dir("gold", load.table_name))
-        sinks.publish(wh.spark, "gold", load.table_name, load.path, wh.dir("gold"))
+    def dimension(name, build):
+        def write():
+            path, rows = sinks.full_refresh(enforce_schema(build(), GOLD_SCHEMAS[name]), wh.dir("gold", name))
+            return path, rows, [path]
+
+        return step(name, write)
+
+    star = {
+        "dim_customers": dimension("dim_customers", lambda: models.dim_customers(
+            wh.silver("silver_customers"), wh.silver("silver_demographics"), wh.silver("silver_locations"), **numbering)),
+        "dim_products": dimension("dim_products", lambda: models.dim_products(
+            wh.silver("silver_products"), wh.silver("silver_categories"), **numbering)),
+    }
+    products, customers = (wh.spark.read.parquet(*star[n]) for n in ("dim_products", "dim_customers"))
+    star["fact_sales"] = step("fact_sales", lambda: write_fact(
+        wh, models.keyed_sales(wh.silver("silver_sales"), products, customers)))
+    held = sinks.current_version(wh.spark, wh.dir("silver", "_sales_sources"))
+    release_star(wh, star | ({FACT_SOURCES: [held]} if held else {}))
     return results
 
 
@@ -331,98 +398,47 @@ def load_audit(wh: Warehouse, lines: DataFrame, extracts: dict[str, DataFrame],
 
 # ---------------------------------------------------------------- deliveries
 
-PROVENANCE = ["__from_delivery", "__delivered_at", "__line_no"]
+# Where a stored customer's record came from: NULL for the extract. Kept in the files, not shown to SQL users.
+ORIGIN = "delivered_at timestamp_ntz, line_no bigint"
 
 # Newest record first; on equal dates a delivered record beats a raw one, a
-# later delivery an earlier one, a later line an earlier one; raw ties as in
-# silver customers.
-MERGE_ORDER = [
-    ("cst_create_date", True),
-    ("__from_delivery", True),
-    ("__delivered_at", True),
-    ("__line_no", True),
-    *CUSTOMER_RECORD_ORDER[1:],
-]
-
-
-def customer_records(raw: DataFrame) -> DataFrame:
-    """Raw customer records with provenance marking them as extract rows."""
-    return enforce_schema(raw, RAW_SCHEMAS["crm_cust_info"]).select(
-        "*", F.lit(0).alias("__from_delivery"), F.lit(None).cast("timestamp_ntz").alias("__delivered_at"),
-        F.lit(None).cast("long").alias("__line_no"),
-    )
-
-
-def delivered_customer_records(lines: DataFrame) -> DataFrame:
-    """Well-formed delivered customer lines as records with provenance."""
-    judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("cust_info_")))
-    typed = feeds.typed_rows(judged, "crm_cust_info", keep=("delivered_at", "line_no"))
-    return typed.select(
-        *[f.name for f in RAW_SCHEMAS["crm_cust_info"].fields],
-        F.lit(1).alias("__from_delivery"),
-        F.col("delivered_at").cast("timestamp_ntz").alias("__delivered_at"),
-        F.col("line_no").cast("long").alias("__line_no"),
-    )
-
-
-def merge_customer_records(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Newest record per customer id over both inputs, provenance kept.
-    Picking the first in a total order is associative, so merging files one
-    at a time, all at once or twice gives the same table."""
-    both = current.unionByName(incoming).where(F.col("cst_id").isNotNull())
-    return keep_latest(both, ["cst_id"], MERGE_ORDER)
-
-
-CUSTOMER_BUCKETS = 64
-
-
-def customer_bucket(col: str = "cst_id", buckets: int = CUSTOMER_BUCKETS):
-    """Stable bucket of a customer id; the stored records are partitioned by it."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF,
-                               buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    """Merge delivered customer records into the stored records by id and
-    refresh the cleaned customers of the ids they touch.
-
-    Records (with their provenance, so later merges break ties the same
-    way) and cleaned customers are stored partitioned by a hash bucket of
-    the id. A merge reads only the buckets its incoming records fall in
-    (at most ``buckets`` ids, applied as a partition filter) and replaces
-    just those partitions with dynamic partition overwrite. The result then
-    becomes the current silver customer table, which gold is built from. A failed
-    merge leaves that table as it was."""
-    spark = wh.spark
-    store, cleaned_dir = wh.dir("silver", "customer_records"), wh.dir("silver", "customers_by_bucket")
-
-    def write_buckets(records: DataFrame) -> None:
-        sinks.replace_sources(records, store, source_col="bucket")
-        cleaned = enforce_schema(models.silver_customers(records.drop(*PROVENANCE, "bucket"), as_of),
-                                 SILVER_SCHEMAS["silver_customers"])
-        sinks.replace_sources(cleaned.withColumn("bucket", customer_bucket(buckets=buckets)), cleaned_dir,
-                              source_col="bucket")
-
-    if not sinks.path_exists(spark, store):
-        initial = merge_customer_records(customer_records(raw), customer_records(raw).limit(0))
-        path = wh.staging("customer_records")
-        initial.withColumn("bucket", customer_bucket(buckets=buckets)).write.parquet(path)
-        write_buckets(spark.read.parquet(path))
-
-    incoming_path = wh.staging("incoming_customers")
-    delivered_customer_records(lines).where(F.col("cst_id").isNotNull()).withColumn(
-        "bucket", customer_bucket(buckets=buckets)
-    ).write.parquet(incoming_path)
-    incoming = spark.read.parquet(incoming_path)
-    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-    current = spark.read.parquet(store).where(F.col("bucket").isin(touched))
-    merged_path = wh.staging("merged_customers")
-    merge_customer_records(current, incoming).write.parquet(merged_path)
-    write_buckets(spark.read.parquet(merged_path))
-    merged = enforce_schema(spark.read.parquet(cleaned_dir), SILVER_SCHEMAS["silver_customers"])
-    path, _ = sinks.full_refresh(merged, wh.dir("silver", "silver_customers"))
-    sinks.publish(spark, "silver", "silver_customers", path, wh.dir("silver"))
-    return spark.read.parquet(path)
+# later delivery an earlier one, a later line an earlier one. A record merged
+# again is the same one and keeps its load time.
+MERGE_ORDER = [("cst_create_date", True), ("delivered_at", True), ("line_no", True), "dwh_create_date"]
+
+
+def delivered_customers(lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The newest well-formed delivered record of each customer, cleaned, with its origin."""
+    judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("cust_info_")), dedupe=False)
+    typed = feeds.typed_rows(judged, "crm_cust_info", keep=("delivered_at", "line_no")).where(F.col("cst_id").isNotNull())
+    cleaned = typed.select(
+        *models.silver_customer_columns(as_of), F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"),
+        F.col("line_no").cast("long").alias("line_no"))
+    return keep_latest(cleaned, ["cst_id"], MERGE_ORDER)
+
+
+def upsert_customer_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Merge delivered customer records by id into the stored silver customers
+    and return the table. Without a stored table, it is first built from the raw extract.
+
+    Customers that no line names are copied as they are, whoever wrote them; only the named ones
+    compete with their delivered records. Picking the first in a total order is
+    associative, so merging files one at a time, all at once or twice gives the
+    same table. The delivered side is broadcast while it is small, and the table
+    is then not shuffled. A delivery's ids spread over all files however these are laid out, so
+    the merge writes a new version in one commit; a failed merge leaves the old one."""
+    spark, table = wh.spark, wh.dir("silver", "silver_customers")
+    if sinks.current_version(spark, table) is None:
+        load_silver(wh, {"crm_cust_info": raw}, as_of, ("crm_cust_info",))
+    schema = SILVER_SCHEMAS["silver_customers"]
+    with_origin = T.StructType([*schema.fields, *T.StructType.fromDDL(ORIGIN).fields])
+    stored = spark.read.schema(with_origin).parquet(sinks.current_version(spark, table))
+    incoming = sinks.stage_table(enforce_schema(delivered_customers(lines, as_of), with_origin), "incoming-customers")
+    ids = broadcast_if_small(incoming.select("cst_id"))
+    named = keep_latest(stored.join(ids, "cst_id", "left_semi").unionByName(incoming), ["cst_id"], MERGE_ORDER)
+    path, _ = sinks.full_refresh(stored.join(ids, "cst_id", "left_anti").unionByName(named), table)
+    sinks.publish(spark, "silver", "silver_customers", path, wh.dir("silver"), schema)
+    return wh.silver("silver_customers")
 
 
 def _append_silver_sales(wh: Warehouse, delivered: DataFrame, as_of: str) -> None:
@@ -435,7 +451,7 @@ def _append_silver_sales(wh: Warehouse, delivered: DataFrame, as_of: str) -> Non
     rows = models.silver_sales(enforce_schema(fresh, RAW_SCHEMAS["crm_sales_details"]), as_of)
     files = fresh.select(sinks.SOURCE_COLUMN).distinct()
     sinks.append_files(enforce_schema(rows, SILVER_SCHEMAS["silver_sales"]), files, version, manifest)
-    sinks.publish(spark, "silver", "silver_sales", version, wh.dir("silver"))
+    sinks.publish(spark, "silver", "silver_sales", version, wh.dir("silver"), SILVER_SCHEMAS["silver_sales"])
 
 
 def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -444,7 +460,7 @@ def append_sales_deliveries(wh: Warehouse, raw: DataFrame, lines: DataFrame, as_
     first built from the raw extract. A file counts as added once any of its lines is."""
     if sinks.current_version(wh.spark, wh.dir("silver", "silver_sales")) is None:
         load_silver(wh, {"crm_sales_details": raw}, as_of, ("crm_sales_details",))
-    judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("sales_details_")))
+    judged = feeds.judge_lines(lines.where(F.col("file_name").startswith("sales_details_")), dedupe=False)
     typed = feeds.typed_rows(judged, "crm_sales_details", keep=("file_name",))
     _append_silver_sales(wh, typed.withColumnRenamed("file_name", sinks.SOURCE_COLUMN), as_of)
     return wh.silver("silver_sales")
@@ -461,10 +477,12 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
     was already published, and new members are numbered after the current
     maximum in dimension order, so existing fact rows stay valid. Only the
     sales lines of files not yet stored are cleaned and appended to silver
-    sales, and keyed and appended to the fact. Returns rows before, added and after per gold table.
+    sales, and keyed for the fact. Earlier lines that waited for a product or customer
+    get its key as soon as it is there; all other fact files stay as they are. One
+    release switches dimensions and fact together. Returns rows before, added and after per gold table.
     """
-    spark = wh.spark
-    before = {n: wh.gold(n).count() for n in ("dim_customers", "dim_products", "fact_sales")}
+    spark, star = wh.spark, wh.released()
+    before = {n: wh.gold(n).count() for n in GOLD_SCHEMAS}
     load_bronze(wh, lines)
     dimension_side = tuple(t for t in RAW_TABLES if t != "crm_sales_details")
     load_silver(wh, {t: wh.bronze(t) for t in dimension_side}, as_of, tables=dimension_side)
@@ -481,34 +499,26 @@ def incremental_gold_refresh(wh: Warehouse, lines: DataFrame, as_of: str = DEFAU
         wh.gold("dim_products"), "product_key", ["product_number"], models.PRODUCT_KEY_ORDER,
         **numbering,
     )
-    stored = {}
+    release, stored = {}, {}
     for name, df in (("dim_customers", customers), ("dim_products", products)):
         path, _ = sinks.full_refresh(enforce_schema(df, GOLD_SCHEMAS[name]), wh.dir("gold", name))
-        sinks.publish(spark, "gold", name, path, wh.dir("gold"))
-        stored[name] = spark.read.parquet(path)
+        release[name], stored[name] = [path], spark.read.parquet(path)
 
-    manifest = wh.dir("gold", "_fact_sources")
     sources = sinks.read_sources(spark, wh.dir("bronze", "crm_sales_details"))
     _append_silver_sales(wh, sources, as_of)
-    fact_path = sinks.current_version(spark, wh.dir("gold", "fact_sales"))
-    sinks.finish_append(spark, fact_path, manifest)
-    held = sinks.read_current(spark, manifest)
-    fresh_sources = sources.join(held, sinks.SOURCE_COLUMN, "left_anti")
-    new_fact = models.fact_sales(
-        models.silver_sales(enforce_schema(fresh_sources, RAW_SCHEMAS["crm_sales_details"]), as_of),
-        stored["dim_products"], stored["dim_customers"],
-    )
-    sinks.append_files(enforce_schema(new_fact, GOLD_SCHEMAS["fact_sales"]),
-                       fresh_sources.select(sinks.SOURCE_COLUMN).distinct(), fact_path, manifest)
-    if spark.catalog.tableExists("gold.fact_sales"):
-        spark.sql("REFRESH TABLE gold.fact_sales")
-
-    after = {
-        "dim_customers": stored["dim_customers"].count(),
-        "dim_products": stored["dim_products"].count(),
-        "fact_sales": spark.read.parquet(fact_path).count(),
-    }
-    rows = [(n, before[n], after[n] - before[n], after[n]) for n in before]
+    fresh = sources.join(spark.read.parquet(*star[FACT_SOURCES]), sinks.SOURCE_COLUMN, "left_anti")
+    clean = models.silver_sales(enforce_schema(fresh, RAW_SCHEMAS["crm_sales_details"]), as_of)
+    added = models.keyed_sales(clean, stored["dim_products"], stored["dim_customers"])
+    waiting = [p for p in star.get("fact_sales", []) if p.endswith(WAITING)]
+    if waiting:
+        lines_before = spark.read.parquet(*waiting)
+        added = added.unionByName(models.link_late_members(lines_before, stored["dim_products"], stored["dim_customers"]))
+    _, _, folders = write_fact(wh, added)
+    release["fact_sales"] = [p for p in star.get("fact_sales", []) if p not in waiting] + folders
+    release[FACT_SOURCES] = [sinks.current_version(spark, wh.dir("silver", "_sales_sources"))]
+    release_star(wh, release)
+
+    rows = [(n, before[n], after - before[n], after) for n, after in ((n, wh.gold(n).count()) for n in before)]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
 
 

@@ -57,11 +57,9 @@ PRODUCT_KEY_ORDER = [
 ]
 
 
-def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """One newest record per customer id, names stripped of spaces, marital
-    status and gender decoded. Rows without an id are dropped first."""
-    latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], CUSTOMER_RECORD_ORDER)
-    return latest.select(
+def silver_customer_columns(as_of: str = DEFAULT_AS_OF) -> list:
+    """The projection that cleans one raw customer record."""
+    return [
         F.col("cst_id").cast("long").alias("cst_id"),
         "cst_key",
         strip_spaces("cst_firstname").alias("cst_firstname"),
@@ -70,7 +68,14 @@ def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         decode_codes("cst_gndr", GENDER_CODES).alias("cst_gndr"),
         "cst_create_date",
         as_of_timestamp(as_of).alias("dwh_create_date"),
-    )
+    ]
+
+
+def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One newest record per customer id, names stripped of spaces, marital
+    status and gender decoded. Rows without an id are dropped first."""
+    latest = keep_latest(raw.where(F.col("cst_id").isNotNull()), ["cst_id"], CUSTOMER_RECORD_ORDER)
+    return latest.select(*silver_customer_columns(as_of))
 
 
 def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -209,8 +214,9 @@ def number_product_rows(rows: DataFrame, **numbering) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order lines with dimension keys in place of business keys. Unmatched
+def keyed_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order lines with dimension keys, beside their business keys
+    ``sls_prd_key`` and ``sls_cust_id``. Unmatched
     lines keep a NULL key; several matches multiply the line. Each dimension
     is cut to its two join columns and broadcast when its estimated size is
     small; a large dimension joins by shuffle, with skewed keys split by
@@ -229,4 +235,24 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        "sls_prd_key",
+        "sls_cust_id",
     )
+
+
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order lines with dimension keys in place of business keys."""
+    return keyed_sales(sales, products, customers).drop("sls_prd_key", "sls_cust_id")
+
+
+def link_late_members(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``keyed_sales`` lines with the keys they still miss looked up again, for
+    products and customers that arrived after their sales. Keys already there stay."""
+    missing = lines.withColumnsRenamed({"product_key": "__product", "customer_key": "__customer"})
+    found = lookup_surrogate_keys(missing, [
+        (F.when(F.col("__product").isNull(), match_key("sls_prd_key")), products, match_key("product_number"), "product_key"),
+        (F.when(F.col("__customer").isNull(), F.col("sls_cust_id")), customers, F.col("customer_id"), "customer_key"),
+    ])
+    return found.withColumns({
+        "product_key": F.coalesce("__product", "product_key"), "customer_key": F.coalesce("__customer", "customer_key"),
+    }).select(*lines.columns)

@@ -26,7 +26,7 @@ def _stored(spark: SparkSession, layer: str, tables: dict[str, DataFrame]) -> Da
         for name, df in tables.items()
     }
     for name, path in paths.items():
-        sinks.publish(spark, layer, name, path, layer_dir)
+        sinks.publish(spark, layer, name, path, layer_dir, schemas[name])
     return spark.read.parquet(path)
 
 

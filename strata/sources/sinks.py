@@ -8,8 +8,8 @@
   as one Parquet partition per source, using dynamic partition overwrite:
   writing the same source again replaces its partition instead of adding
   rows, so a rerun never loads a file twice.
-* ``publish`` registers a stored table under a layer-qualified name for SQL
-  users, or as a view over a lazy DataFrame.
+* ``publish`` names stored files ``layer.table`` for SQL users;
+  ``publish_view`` names a lazy DataFrame.
 
 Paths go through the Hadoop file system API, so they may be local, HDFS or
 object-store locations.
@@ -23,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.session import new_run_dir
 
@@ -68,28 +69,17 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def full_refresh(df: DataFrame, table_dir: str) -> tuple[str, int]:
+def full_refresh(df: DataFrame, table_dir: str, partition_by: tuple[str, ...] = ()) -> tuple[str, int]:
     """Write all rows of ``df`` as a new version of the table and return its
     path and row count (observed during the write, not by a second pass)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     return path, int(obs.get["rows"])
 
 
-def adopt(spark: SparkSession, version: str, table_dir: str) -> str:
-    """Make a version written elsewhere the current one of ``table_dir`` by
-    moving its folder; returns the new path."""
-    fs, source = _fs(spark, version)
-    _, folder = _fs(spark, table_dir)
-    fs.mkdirs(folder)
-    target = f"{table_dir.rstrip('/')}/{source.getName()}"
-    if not fs.rename(source, _fs(spark, target)[1]):
-        raise OSError(f"cannot move {version} to {target}")
-    return target
-
-
 def replace_sources(df: DataFrame, table_dir: str, source_col: str = SOURCE_COLUMN) -> int:
     """Write ``df`` partitioned by its source column, replacing only the
     partitions of the sources it holds. Returns the rows written."""
@@ -152,16 +142,18 @@ def finish_append(spark: SparkSession, version: str, manifest: str) -> None:
         raise RuntimeError(f"{version} holds part of an append that broke off; refresh the table from its sources")
 
 
-def publish(spark: SparkSession, layer: str, name: str, location: str, layer_dir: str) -> str:
-    """Register the stored table at ``location`` as ``layer.name``; an
-    existing registration is repointed, so readers switch in one step."""
+def publish(spark: SparkSession, layer: str, name: str, locations: str | list[str], layer_dir: str,
+            schema: T.StructType) -> str:
+    """Name the files at one or more ``locations`` as ``layer.name`` for SQL
+    users, cut to the declared columns. The name is a view, so replacing it switches readers in one step."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{layer_dir}'")
     qualified = f"{layer}.{name}"
-    if spark.catalog.tableExists(qualified):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {qualified}")  # a name from before views; its files stay
+    columns = ", ".join(schema.names)
+    parts = [f"SELECT {columns} FROM parquet.`{p}`" for p in ([locations] if isinstance(locations, str) else locations)]
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {' UNION ALL '.join(parts) or f'SELECT {empty} WHERE false'}")
     return qualified
 
 

@@ -1,6 +1,7 @@
 """Warehouse jobs: loads are idempotent, failures leave earlier data readable,
 and merges do not depend on how deliveries are grouped."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -203,8 +204,6 @@ def test_quarantine_matches_plain_python(spark, wh, sf001):
 
 
 def test_upsert_tie_breaks(spark):
-    import datetime as dt
-
     raw = spark.createDataFrame(
         [(1, "CU1", "Raw", "X", "S", "F", dt.date(2025, 1, 1)), (2, "CU2", "Raw", "X", "S", "F", dt.date(2025, 3, 1))],
         "cst_id long, cst_key string, cst_firstname string, cst_lastname string, cst_marital_status string, "
@@ -249,16 +248,88 @@ def test_gold_holds_the_silver_revenue_and_a_rerun_adds_nothing(spark, sf0001):
 def test_a_failed_fact_leaves_the_published_star_whole(spark, sf0001, monkeypatch):
     wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
     jobs.load_silver(wh, {t: scan_raw(spark, sf0001, t) for t in RAW_TABLES})
-    before = {r.table_name: r.path for r in jobs.publish_gold(wh)}
+    jobs.publish_gold(wh)
+    before = wh.released()
 
     def broken(*_):
         raise ValueError("no fact today")
 
-    monkeypatch.setattr(jobs.models, "fact_sales", broken)
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs.models, "keyed_sales", broken)
+        with pytest.raises(jobs.LoadFailure):
+            jobs.publish_gold(wh)
+    assert wh.released() == before and spark.table("gold.fact_sales").count() == wh.gold("fact_sales").count()
+
+    def cut_off(*_):
+        raise KeyboardInterrupt
+
+    # Stopped between the release and the SQL names: the whole new star counts, and the names can be set again.
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "show_released_star", cut_off)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.publish_gold(wh)
+    after = wh.released()
+    assert not {p for n in ("dim_customers", "dim_products", "fact_sales") for p in before[n]} & {p for v in after.values() for p in v}
+    jobs.show_released_star(wh)
+    assert set(spark.table("gold.dim_products").inputFiles()) == set(wh.gold("dim_products").inputFiles())
+
+
+def _delivery(spark, name, day, *lines):
+    """A made-up delivered file; its first line is the header."""
+    rows = [(name, dt.datetime(2026, 2, day), n, line) for n, line in enumerate(["header", *lines], 1)]
+    return spark.createDataFrame(rows, "file_name string, delivered_at timestamp_ntz, line_no long, line string")
+
+
+def test_a_merge_keeps_what_a_refresh_wrote(spark, sf0001):
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    raw, lines = scan_raw(spark, sf0001, "crm_cust_info"), _lines(spark, sf0001)
+    jobs.upsert_customer_deliveries(wh, raw, lines)
+    renamed = raw.withColumns({"cst_lastname": F.lit("Renamed"), "cst_create_date": F.lit("2026-03-31").cast("date")})
+    jobs.load_silver(wh, {"crm_cust_info": renamed}, tables=("crm_cust_info",))
+    known = wh.silver("silver_customers").count()
+    after = jobs.upsert_customer_deliveries(wh, raw, lines)
+    assert after.where("cst_lastname = 'Renamed'").count() == known < after.count()
+    assert spark.table("silver.silver_customers").columns == after.columns
+
+
+def test_the_category_list_delivered_last_counts(spark, wh, sf0001):
+    jobs.seed_bronze(wh, {"erp_px_cat_g1v2": scan_raw(spark, sf0001, "erp_px_cat_g1v2")})
+    jobs.load_bronze(wh, _delivery(spark, "PX_CAT_G1V2_9.csv", 1, "AA_BB,Old,Old,Yes"))
+    jobs.load_bronze(wh, _delivery(spark, "PX_CAT_G1V2_1.csv", 9, "AA_BB,New,New,Yes"))
+    assert [r.cat for r in wh.bronze("erp_px_cat_g1v2").collect()] == ["New"]
+
+
+def test_late_customers_and_products_get_their_sales(spark, sf0001):
+    wh = jobs.Warehouse(spark, new_run_dir(spark, "t"))
+    jobs.seed_bronze(wh, _extracts(spark, sf0001))
+    jobs.load_silver(wh, {t: wh.bronze(t) for t in RAW_TABLES})
+    jobs.publish_gold(wh)
+    jobs.incremental_gold_refresh(wh, _delivery(
+        spark, "sales_details_late.csv", 1, "SOLATE,NEW-1,987654321,20251201,20251202,20251209,30,3,10"))
+    early = wh.gold("fact_sales").where("order_number = 'SOLATE'").collect()
+    assert [(r.customer_key, r.product_key) for r in early] == [(None, None)]
+    kept = {p for p in wh.released()["fact_sales"] if p.endswith(jobs.DONE)}
+    rows = wh.gold("fact_sales").count()
+    jobs.incremental_gold_refresh(wh, _delivery(
+        spark, "cust_info_late.csv", 2, "987654321,CU987,Late,Comer,S,F,2026-01-01").union(_delivery(
+            spark, "prd_info_late.csv", 2, "987654321,AA-BB-NEW-1,Late thing,5,R,2025-01-01,")))
+    line = wh.gold("fact_sales").where("order_number = 'SOLATE'").first()
+    assert line.customer_key == wh.gold("dim_customers").where("customer_id = 987654321").first().customer_key
+    assert line.product_key == wh.gold("dim_products").where("product_number = 'NEW-1'").first().product_key
+    assert kept <= set(wh.released()["fact_sales"]) and wh.gold("fact_sales").count() == rows
+    sales = wh.silver("silver_sales").select(F.col("sls_ord_num").alias("order_number"), "sls_cust_id")
+    unkeyed = wh.gold("fact_sales").where("customer_key is null").join(sales, "order_number")
+    assert unkeyed.join(wh.gold("dim_customers"), F.col("sls_cust_id") == F.col("customer_id"), "left_semi").join(
+        wh.gold("fact_sales").where("customer_key is not null").select("order_number"), "order_number", "left_anti").count() == 0
+
+
+def test_a_failed_extract_is_recorded_under_its_table(spark, sf0001):
+    root, extracts = new_run_dir(spark, "t"), _extracts(spark, sf0001)
+    broken = extracts["crm_prd_info"].withColumn("prd_nm", F.raise_error(F.lit("extract broken")).cast("string"))
     with pytest.raises(jobs.LoadFailure):
-        jobs.publish_gold(wh)
-    for name, path in before.items():
-        assert sinks.current_version(spark, wh.dir("gold", name)) == path
+        jobs.load_audit(jobs.Warehouse(spark, root), _lines(spark, sf0001), extracts | {"crm_prd_info": broken})
+    audit = spark.read.parquet(os.path.join(root, "audit", "load_audit")).where("status = 'failed'").collect()
+    assert [r.table_name for r in audit] == ["crm_prd_info"]
 
 
 def test_labels_outside_the_agreed_ones_are_counted(spark):
