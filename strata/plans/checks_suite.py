@@ -28,11 +28,11 @@ Check = tuple[str, str, str, Callable[[], DataFrame]]
 
 
 def _fused(layer: str, table: str, df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
-    """One scan of ``df`` counting the rows that fail each predicate."""
-    wide = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(f"c{i}") for i, p in enumerate(predicates.values())])
+    """One scan of ``df`` counting the rows that fail each predicate; a
+    number in place of a predicate is summed."""
+    wide = df.agg(*[F.coalesce(F.sum(p.cast("long")), F.lit(0)).alias(f"c{i}") for i, p in enumerate(predicates.values())])
     items = F.array(*[
-        F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").cast("long").alias("violations"))
-        for i, name in enumerate(predicates)
+        F.struct(F.lit(name).alias("check_name"), F.col(f"c{i}").alias("violations")) for i, name in enumerate(predicates)
     ])
     return wide.select(F.explode(items).alias("__c")).select(
         F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
@@ -57,34 +57,36 @@ def _unagreed(col: str, labels: tuple[str, ...]) -> Column:
     return ~F.coalesce(F.col(col).isin(*labels), F.lit(False))
 
 
-def fused_row_checks(ts: TableSet) -> list[DataFrame]:
-    """Row-level checks, one aggregate per table."""
-    sales_dates = [int_date_failure(c, lo, hi).cast("int") for c, (lo, hi) in C.SALES_DATE_BOUNDS.items()]
-    raw_sales = ts.raw("crm_sales_details")
-    date_failures = raw_sales.select(
-        (sales_dates[0] + sales_dates[1] + sales_dates[2]).alias("n")
-    ).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-        F.lit("bronze").alias("layer"), F.lit("crm_sales_details").alias("table_name"),
-        F.lit("check_sales_int_dates").alias("check_name"), "violations",
-    )
-    return [
-        _fused("bronze", "crm_cust_info", ts.raw("crm_cust_info"), {
-            "check_name_spaces": _edges("cst_firstname", "cst_lastname"),
-        }),
-        _fused("bronze", "crm_prd_info", ts.raw("crm_prd_info"), {
+def raw_row_checks(as_of: str = DEFAULT_AS_OF) -> dict[str, dict[str, Column]]:
+    """Per raw table the tests that judge a row by itself, true for a
+    violation. ``check_sales_int_dates`` gives the number of bad dates instead."""
+    dates = [int_date_failure(c, lo, hi).cast("int") for c, (lo, hi) in C.SALES_DATE_BOUNDS.items()]
+    return {
+        "crm_cust_info": {"check_name_spaces": _edges("cst_firstname", "cst_lastname")},
+        "crm_prd_info": {
             "check_product_name_spaces": _edges("prd_nm"),
             "check_product_cost": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "check_product_dates": F.col("prd_end_dt") < F.col("prd_start_dt"),
-        }),
-        _fused("bronze", "crm_sales_details", raw_sales, {
+        },
+        "crm_sales_details": {
             "check_order_number_spaces": _edges("sls_ord_num"),
-            "check_sales_date_order": (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt")),
+            "check_sales_date_order": F.coalesce(F.col("sls_order_dt") > F.col("sls_ship_dt"), F.lit(False))
+            | F.coalesce(F.col("sls_order_dt") > F.col("sls_due_dt"), F.lit(False)),
             "preview_measure_repairs": measures_inconsistent("sls_sales", "sls_quantity", "sls_price"),
-        }),
-        date_failures,
-        _fused("bronze", "erp_px_cat_g1v2", ts.raw("erp_px_cat_g1v2"), {
-            "check_category_spaces": _edges("id", "cat", "subcat", "maintenance"),
-        }),
+            "check_sales_int_dates": reduce(Column.__add__, dates),
+        },
+        "erp_cust_az12": {"check_birth_dates": (F.col("bdate") < F.lit(C.OLDEST_PLAUSIBLE_BIRTH_DATE).cast("date"))
+                          | (F.col("bdate") > as_of_date(as_of))},
+        "erp_px_cat_g1v2": {"check_category_spaces": _edges("id", "cat", "subcat", "maintenance")},
+    }
+
+
+def fused_row_checks(ts: TableSet) -> list[DataFrame]:
+    """Row-level checks, one aggregate per table. Birth dates are reported as
+    distinct values elsewhere."""
+    raw = {table: checks for table, checks in raw_row_checks(ts.as_of).items() if table != "erp_cust_az12"}
+    return [
+        *[_fused("bronze", table, ts.raw(table), checks) for table, checks in raw.items()],
         _fused("silver", "silver_customers", ts.silver_customers, {
             "check_labels": _unagreed("cst_marital_status", MARITAL_STATUSES) | _unagreed("cst_gndr", GENDERS),
             "check_name_spaces": _edges("cst_firstname", "cst_lastname"),

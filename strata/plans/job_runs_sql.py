@@ -78,19 +78,19 @@ def _typed(f: str, typ: str) -> str:
     if typ == "VARCHAR":
         return f"nullif({f}, '')"
     if typ in ("BIGINT", "INTEGER"):
-        return f"CAST(nullif({f}, '') AS {typ})"
+        return f"try_cast(nullif({f}, '') AS {typ})"
     if typ == "DATE":
-        return f"CAST(strptime(nullif({f}, ''), '%Y-%m-%d') AS DATE)"
+        return f"CAST(try_strptime(nullif({f}, ''), '%Y-%m-%d') AS DATE)"
     return (
-        f"CASE WHEN length({f}) = 10 THEN strptime({f}, '%Y-%m-%d') "
-        f"WHEN {f} <> '' THEN strptime({f}, '%Y-%m-%d %H:%M:%S') END"
+        f"CASE WHEN length({f}) = 10 THEN try_strptime({f}, '%Y-%m-%d') "
+        f"WHEN {f} <> '' THEN try_strptime({f}, '%Y-%m-%d %H:%M:%S') END"
     )
 
 
-def typed_rows_cte(name: str, table: str, extra: str = "") -> str:
-    """CTE ``name``: well-formed delivered lines of ``table`` as typed rows."""
+def typed_rows_cte(name: str, table: str, extra: str = "", source: str = "judged") -> str:
+    """CTE ``name``: well-formed delivered lines of ``table`` in ``source`` as typed rows."""
     cols = ", ".join(f"{_typed(f'fields[{i + 1}]', t)} AS {c}" for i, (c, t) in enumerate(FEED_COLUMNS[table]))
-    return f"{name} AS (SELECT {cols}{extra} FROM judged WHERE table_name = '{table}' AND reason IS NULL)"
+    return f"{name} AS (SELECT {cols}{extra} FROM {source} WHERE table_name = '{table}' AND reason IS NULL)"
 
 
 def judged_lines_cte() -> str:

@@ -74,12 +74,13 @@ class Warehouse:
 
     def bronze(self, table: str) -> DataFrame:
         """Current rows of a raw table: extract plus every loaded delivery. A
-        feed that is sent as a full list counts by its latest delivery alone."""
+        feed that is sent as a full list counts by its latest delivery alone.
+        ``source_file`` names the delivery of each row."""
         df = sinks.read_sources(self.spark, self.dir("bronze", table))
         if table in FULL_LISTS:
             df = df.where(F.col(sinks.SOURCE_COLUMN) == self.list_in_force(table))
         schema = RAW_SCHEMAS[table]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], sinks.SOURCE_COLUMN)
 
     def loaded_files(self) -> DataFrame:
         """Delivered files in bronze: file_name, table_name, delivered_at and rows."""
@@ -230,12 +231,16 @@ def quarantine_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 SILVER_BUILDERS = {
     "silver_customers": models.silver_customers,
-    "silver_products": models.silver_products,
+    "silver_products": models.product_history,
     "silver_sales": models.silver_sales,
     "silver_demographics": models.silver_demographics,
     "silver_locations": models.silver_locations,
     "silver_categories": models.silver_categories,
 }
+# Columns in the files of silver tables. Product versions keep their raw row for later merges; SQL users do not see it.
+STORED_SCHEMAS = SILVER_SCHEMAS | {"silver_products": T.StructType([
+    *SILVER_SCHEMAS["silver_products"].fields, T.StructField("raw_row", RAW_SCHEMAS["crm_prd_info"]),
+    T.StructField(sinks.SOURCE_COLUMN, T.StringType())])}
 
 
 def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF,
@@ -249,7 +254,7 @@ def load_silver(wh: Warehouse, raw: dict[str, DataFrame], as_of: str = DEFAULT_A
         name = SILVER_OF_RAW[table]
         start = time.monotonic()
         try:
-            df = enforce_schema(SILVER_BUILDERS[name](raw[table], as_of), SILVER_SCHEMAS[name])
+            df = enforce_schema(SILVER_BUILDERS[name](raw[table], as_of), STORED_SCHEMAS[name])
             path, rows = sinks.full_refresh(df, wh.dir("silver", name))
             if name == "silver_sales":
                 sinks.full_refresh(_sales_sources(wh), wh.dir("silver", "_sales_sources"))

@@ -32,6 +32,7 @@ from strata.functions.text import (
 from strata.operators.history import current_versions, derive_validity, keep_latest
 from strata.operators.integrate import integrate_sources, lookup_attributes, lookup_surrogate_keys
 from strata.operators.numbering import number_rows
+from strata.schemas import RAW_SCHEMAS
 
 # Newest record first (a NULL date counts oldest), then the remaining raw
 # columns ascending with NULL first, so the choice never depends on partitioning.
@@ -78,14 +79,14 @@ def silver_customers(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return latest.select(*silver_customer_columns(as_of))
 
 
-def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every product version with the key split into category id and product
-    number, cost filled, line decoded and end dates rebuilt from the next
-    version's start. Validity is derived on the raw full key before the split."""
+def product_history(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """``silver_products`` with each version's raw row beside it, as
+    ``raw_row``, and the delivered file it came from, if ``raw`` names one in ``source_file``."""
     versions = derive_validity(
         raw.withColumn("__full_key", match_key("prd_key")), "__full_key", "prd_start_dt",
         PRODUCT_VERSION_ORDER, out="__valid_to",
     )
+    source = F.col("source_file") if "source_file" in raw.columns else F.lit(None).cast("string")
     return versions.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         key_prefix_category("prd_key").alias("cat_id"),
@@ -96,9 +97,18 @@ def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
         F.col("__valid_to").alias("prd_end_dt"),
         as_of_timestamp(as_of).alias("dwh_create_date"),
+        F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS["crm_prd_info"].fields]).alias("raw_row"),
+        source.alias("source_file"),
     )
 
 
+def silver_products(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every product version with the key split into category id and product
+    number, cost filled, line decoded and end dates rebuilt from the next
+    version's start. Validity is derived on the raw full key before the split."""
+    return product_history(raw, as_of).drop("raw_row", "source_file")
+
+
 def silver_sales_columns(as_of: str = DEFAULT_AS_OF) -> list:
     """The projection that cleans one raw order line (no shuffle needed)."""
     return [

@@ -177,7 +177,7 @@ def test_gold_views_match_materialized_gold(spark, sf0001):
 
 def test_load_audit_records_a_failure_and_stops(spark, sf0001, monkeypatch):
     def broken_products(raw, as_of):
-        return models.silver_products(raw, as_of).withColumn("prd_cost", F.raise_error(F.lit("cost feed broken")).cast("int"))
+        return models.product_history(raw, as_of).withColumn("prd_cost", F.raise_error(F.lit("cost feed broken")).cast("int"))
 
     monkeypatch.setitem(jobs.SILVER_BUILDERS, "silver_products", broken_products)
     root = new_run_dir(spark, "t")
