@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import jaccard_join, line_dedup, mixing, quality, sentencepiece_codec
+from strata.llm.text_columns import NOT_SPACE
 from strata.session import new_run_dir
 from strata.sources.tables import scan_table
 
@@ -21,12 +22,13 @@ COPY_PERCENT = 80
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = scan_table(spark, sf_dir, "labels").where("quality = 1")
-    return quality.judge_quality(docs, trusted).where("kept").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))  # with columns named like a measure
+    return quality.judge_quality(rows, trusted).where("kept").select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that an earlier one has; those left without a word go."""
-    left = line_dedup.drop_repeated_lines(docs).where(F.length(F.trim("text")) > 0)
+    left = line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(NOT_SPACE))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
