@@ -3,9 +3,10 @@
 Three consecutive lines that also stand elsewhere in the corpus mark copied
 matter (menus, notices, repeated posts) far more safely than one line does.
 Every window of three lines is hashed; the first occurrence, by document id
-and then line, stays; the lines that any later occurrence covers go.
+and then line, stays whole; the other lines that later occurrences cover go.
 Windows overlap, so a copied stretch of any length from three lines is
-covered from end to end.
+covered from end to end. Where copies overlap, as in a text that repeats one line, the lines of
+the first occurrence are not cut.
 
 Lines are compared without white space at their ends, and lines without a
 word are skipped when windows are formed. Texts of fewer than three such lines stay
@@ -50,9 +51,14 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         .agg(F.min(F.struct("__id", "first")).alias("__first"), F.count(F.lit(1)).alias("__n"))
         .where(F.col("__n") > 1)
     )
-    later = windows.join(firsts, F.col("hash") == F.col("__h")).where(F.struct("__id", "first") != F.col("__first"))
-    return later.groupBy(F.col("__id").alias(key)).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"))
+    is_first = F.struct("__id", "first") == F.col("__first")
+    found = windows.join(firsts, F.col("hash") == F.col("__h")).withColumn("__covered", F.sequence("first", "last"))
+
+    def covered(which: Column) -> Column:
+        return F.flatten(F.collect_set(F.when(which, F.col("__covered"))))
+
+    return found.groupBy(F.col("__id").alias(key)).agg(
+        F.array_except(covered(~is_first), covered(is_first)).alias("lines")).where(F.size("lines") > 0)
 
 
 def mark_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WINDOW_LINES,
