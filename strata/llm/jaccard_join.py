@@ -13,7 +13,7 @@ The join is exact. It works on distinct sets, so copies cost one comparison:
    that are already connected are not compared again, and only the links
    that connect a family are returned, never all its pairs.
 
-A group or family larger than a tile is split, and its tiles meet two by two,
+A group or family larger than a tile, in documents or in shingles, is split, and its tiles meet two by two,
 so no task holds more than two tiles.
 
 Texts are lower-cased in ASCII. A text with fewer words than a shingle is one
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
+from strata.llm.set_overlap import Overlaps, connected_rows
 from strata.llm.text_columns import shingle_hashes, words
 from strata.operators.numbering import broadcast_if_small
 from strata.sources.sinks import stage_table
@@ -40,6 +41,8 @@ MIN_PERCENT = 85
 COUNT_CELLS = 1 << 18
 BITMAP_BITS = 2048
 TILE_ROWS = 8192
+# A tile of full sets holds two parts of about this many shingles.
+TILE_SHINGLES = 2_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -116,28 +119,20 @@ def connect(sizes: np.ndarray, bitmaps: np.ndarray, sets: list[np.ndarray] | Non
     """Links that connect all similar rows of a tile. Each row is compared
     with those not yet connected to anything, first by size and bitmap, then, if
     ``sets`` are given, by exact intersection."""
-    links, rest = [], np.arange(len(sizes))
-    while len(rest):
-        frontier, rest = [rest[0]], rest[1:]
-        while frontier and len(rest):
-            i = frontier.pop()
-            both = sizes[i] + sizes[rest]
-            near = np.flatnonzero((100 + percent) * np.minimum(sizes[i], sizes[rest]) >= percent * both)
-            only_i = np.bitwise_count(bitmaps[i] & ~bitmaps[rest[near]]).sum(1, dtype=np.int64)
-            only_j = np.bitwise_count(~bitmaps[i] & bitmaps[rest[near]]).sum(1, dtype=np.int64)
-            most = np.minimum(sizes[i] - only_i, sizes[rest[near]] - only_j)
-            near = near[(100 + percent) * most >= percent * both[near]]
-            if sets is not None and len(near):
-                theirs = [sets[j] for j in rest[near]]
-                flat = np.concatenate(theirs)
-                at = np.minimum(np.searchsorted(sets[i], flat), len(sets[i]) - 1)
-                starts = np.cumsum([0, *map(len, theirs[:-1])])
-                overlap = np.add.reduceat(sets[i][at] == flat, starts, dtype=np.int64)
-                near = near[(100 + percent) * overlap >= percent * both[near]]
-            links += [(i, j) for j in rest[near]]
-            frontier += list(rest[near])
-            rest = np.delete(rest, near)
-    return links
+    overlaps = None if sets is None else Overlaps(sets)
+
+    def alike(i: int, rest: np.ndarray) -> np.ndarray:
+        both = sizes[i] + sizes[rest]
+        near = np.flatnonzero((100 + percent) * np.minimum(sizes[i], sizes[rest]) >= percent * both)
+        only_i = np.bitwise_count(bitmaps[i] & ~bitmaps[rest[near]]).sum(1, dtype=np.int64)
+        only_j = np.bitwise_count(~bitmaps[i] & bitmaps[rest[near]]).sum(1, dtype=np.int64)
+        most = np.minimum(sizes[i] - only_i, sizes[rest[near]] - only_j)
+        near = near[(100 + percent) * most >= percent * both[near]]
+        if overlaps is None:
+            return near
+        return near[(100 + percent) * overlaps.of(i, rest[near]) >= percent * both[near]]
+
+    return connected_rows(len(sizes), alike)
 
 
 def _connected(members: DataFrame, group: str, exact: bool, percent: int) -> DataFrame:
@@ -213,11 +208,14 @@ def link_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = M
 
     labels = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).union(
         families.select("component", "component").distinct())
-    counted = stage_table(labels.join(labels.groupBy("family").agg(F.count(F.lit(1)).alias("n")), "family"), "families")
+    sized = labels.join(chosen.select("doc_id", "n_shingles"), "doc_id")
+    weights = sized.groupBy("family").agg(F.greatest(
+        F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES).alias("n"))
+    counted = stage_table(labels.join(weights, "family"), "families")
     texts = docs.select("doc_id", "text").join(broadcast_if_small(counted), "doc_id")
     whole = texts.select("doc_id", "family", "n", shingle_set(F.col("text"), width).alias("shingles"))
     rows = whole.join(broadcast_if_small(chosen.select("doc_id", "n_shingles", "bitmap")), "doc_id")
-    links = components(_connected(in_tiles(rows, "family", "n").drop("n"), "family", True, percent))
+    links = components(_connected(in_tiles(rows, "family", "n", 1).drop("n"), "family", True, percent))
 
     named = first.join(links, F.col("first") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "first").alias("component"))

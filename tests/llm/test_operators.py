@@ -162,6 +162,59 @@ def test_later_windows_of_lines_go(spark):
     assert got == {1: "a\nb\nc\nd", 2: "x\ny", 3: "b\nc", 4: None, 5: "", 6: ""}
 
 
+def test_first_occurrences_of_lines_stay_whole(spark):
+    rng = random.Random(9)
+    texts = {i: "\n".join(rng.choice("xyz ") for _ in range(rng.randrange(14))) for i in range(60)}
+    texts |= {60: "p\nq\np\nq\np", 61: "r\nr\nr\nr\nr"}
+    places = defaultdict(list)
+    for i, text in texts.items():
+        full = [(n, line) for n, line in enumerate(text.split("\n")) if line.strip()]
+        for run in zip(full, full[1:], full[2:]):
+            places[tuple(line for _, line in run)].append((i, run[0][0], run[2][0]))
+    first, later = set(), set()
+    for found in places.values():
+        for k, (i, lo, hi) in enumerate(found):
+            if len(found) > 1:
+                (later if k else first).update((i, n) for n in range(lo, hi + 1))
+    want = {i: "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in later - first) for i, t in texts.items()}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(rows).collect()} == want
+    assert want[60] == "p\nq\np" and want[61] == "r\nr\nr"
+
+
+def test_texts_without_words_are_judged(spark):
+    texts = [None, "", " \t\n", "word " * 3, " ".join(f"word{i}" for i in range(40))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.score is None, r.base_failed, r.kept) for r in quality.judge_quality(rows, rows.select("doc_id")).collect()}
+    assert got == {0: (True, True, False), 1: (True, True, False), 2: (True, True, False), 3: (False, True, False), 4: (False, False, True)}
+
+
+def test_pipeline_stages_keep_own_columns_and_drop_blank_texts(spark, tmp_path):
+    rows = [(1, " ".join(f"word{i}" for i in range(40)), "own"), (2, "a\nb\nc", "own"), (3, "a\nb\nc\n\t", "own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score string").withColumn("n_chars", F.length("text"))
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    good = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert good.columns == docs.columns and [(r.doc_id, r.score) for r in good.collect()] == [(1, "own")]
+    assert {r.doc_id for r in corpus_pipeline.drop_lines(spark, docs, "").collect()} == {1, 2}
+
+
+def test_long_unlinked_texts_of_one_template(spark):
+    rng = random.Random(11)
+    form = [f"form{i}" for i in range(1500)]
+    texts = {}
+    for i in range(150):
+        at, size = rng.randrange(1200), rng.randrange(150, 450)
+        texts[i] = " ".join(form[:at] + _text(rng, size, 10**7).split() + form[at:])
+    sets = {i: _shingles(t, 4) for i, t in texts.items()}
+    linked = {(i, j) for i in sets for j in sets if i < j and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    least = dict(zip(sets, sets, strict=True))
+    for _ in sets:
+        for i, j in linked:
+            least[i] = least[j] = min(least[i], least[j])
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()} == least
+
+
 def test_mix_meets_its_targets(docs, corpus):
     sized = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
     taken, targets = mixing.mix_pieces(sized, block_words=8)
