@@ -9,7 +9,7 @@ The join is exact. It works on distinct sets, so copies cost one comparison:
 2. **Families.** Sets that share such a shingle are compared in size-banded tiles by
    hashed bitmaps. The bits that only one side has bound the overlap from
    above, which clears nearly all chance meetings.
-3. **Links.** The sets of a family are intersected as sorted arrays. Sets
+3. **Links.** The sets of a family are dealt into bands by size, and those of one band or neighbouring ones are intersected. Sets
    that are already connected are not compared again, and only the links
    that connect a family are returned, never all its pairs.
 
@@ -22,6 +22,7 @@ shingle; an empty or NULL one has none and is linked with nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -208,14 +209,20 @@ def link_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = M
 
     labels = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).union(
         families.select("component", "component").distinct())
-    sized = labels.join(chosen.select("doc_id", "n_shingles"), "doc_id")
-    weights = sized.groupBy("family").agg(F.greatest(
-        F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES).alias("n"))
-    counted = stage_table(labels.join(weights, "family"), "families")
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(counted), "doc_id")
-    whole = texts.select("doc_id", "family", "n", shingle_set(F.col("text"), width).alias("shingles"))
-    rows = whole.join(broadcast_if_small(chosen.select("doc_id", "n_shingles", "bitmap")), "doc_id")
-    links = components(_connected(in_tiles(rows, "family", "n", 1).drop("n"), "family", True, percent))
+    # Sets of two bands or more apart differ too much in size to link, so neighbouring bands meet.
+    # A band is a hair wider than the limit, so that rounding parts no two sets right at it.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
+    signed_members = labels.join(chosen.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+    banded = stage_table(signed_members.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
+        "group", F.xxhash64("family", "band")).drop("family", "band"), "size-bands")
+    weights = banded.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total")).where(
+        "members > 1").select("group", F.greatest(F.col("members") / TILE_ROWS, F.col("total") / TILE_SHINGLES).alias("n"))
+    met = banded.join(broadcast_if_small(weights), "group").groupBy("doc_id", "n_shingles", "bitmap").agg(
+        F.collect_list(F.struct("group", "n")).alias("groups"))
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(stage_table(met, "band-members")), "doc_id")
+    whole = texts.select("doc_id", "n_shingles", "bitmap", "groups", shingle_set(F.col("text"), width).alias("shingles"))
+    rows = whole.select("doc_id", "n_shingles", "bitmap", "shingles", F.inline("groups"))
+    links = components(_connected(in_tiles(rows, "group", "n", 1).drop("n"), "group", True, percent))
 
     named = first.join(links, F.col("first") == F.col("id"), "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
