@@ -9,9 +9,12 @@ The join is exact. It works on distinct sets, so copies cost one comparison:
 2. **Families.** Sets that share such a shingle are compared in size-banded tiles by
    hashed bitmaps. The bits that only one side has bound the overlap from
    above, which clears nearly all chance meetings.
-3. **Links.** The sets of a family are dealt into bands by size, and those of one band or neighbouring ones are intersected. Sets
-   that are already connected are not compared again, and only the links
-   that connect a family are returned, never all its pairs.
+3. **Size bands.** The sets of a family are dealt into bands by size, and those of
+   one band or neighbouring ones meet again, by bitmaps that are as long as their sets need. This parts
+   long texts that only a full bitmap let pass.
+4. **Links.** What is left of a family is intersected, band by band. Sets that are already
+   connected are not compared again, and only the links that connect a family
+   are returned, never all its pairs.
 
 A group or family larger than a tile, in documents or in shingles, is split, and its tiles meet two by two,
 so no task holds more than two tiles.
@@ -44,6 +47,9 @@ BITMAP_BITS = 2048
 TILE_ROWS = 8192
 # A tile of full sets holds two parts of about this many shingles.
 TILE_SHINGLES = 2_000_000
+# A tile of long bitmaps holds two parts of about this many rows, or shingles.
+LONG_TILE_ROWS = 2048
+LONG_TILE_SHINGLES = 64_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -75,33 +81,49 @@ def _arrays(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-def _bitmap(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(BITMAP_BITS, bool)
-    bits[(shingles >> 20) % BITMAP_BITS] = True
+def _bitmap(shingles: np.ndarray, size: int = BITMAP_BITS) -> bytes:
+    bits = np.zeros(size, bool)
+    bits[(shingles >> 20) % size] = True
     return np.packbits(bits).tobytes()
 
 
+def _long_bitmap(shingles: np.ndarray) -> bytes:
+    """A bitmap of two to four bits a shingle, its length a power of two."""
+    return _bitmap(shingles, max(BITMAP_BITS, 2 << len(shingles).bit_length()))
+
+
+def _even_rows(bitmaps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of the shortest one's length. Longer ones are folded: a
+    bit that only one side has still stands for a shingle that only it has."""
+    width = min(map(len, bitmaps))
+    if max(map(len, bitmaps)) > width:
+        bitmaps = [np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8)).tobytes() for b in bitmaps]
+    return np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1)
+
+
 def signatures(sets: DataFrame, counts: np.ndarray, percent: int = MIN_PERCENT) -> DataFrame:
-    """Per document: the size and digest of its set, its bitmap, and its
+    """Per document: the size and digest of its set, its bitmaps, and its
     ``rarest`` shingles, one of which every similar set must share."""
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rarest, bitmaps = [], []
+            rarest, bitmaps, long_bitmaps = [], [], []
             for s in _arrays(batch.column("shingles")):
                 first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 rarest.append(s[np.lexsort((s, shared.value[s % COUNT_CELLS]))[:first]])
                 bitmaps.append(_bitmap(s))
+                long_bitmaps.append(_long_bitmap(s))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_shingles": batch.column("n_shingles"),
                 "digest": batch.column("digest"), "bitmap": pa.array(bitmaps, pa.binary()),
+                "long_bitmap": pa.array(long_bitmaps, pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
             })
 
     listed = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"),
                          F.sha2(F.array_join(F.col("shingles").cast("array<string>"), " "), 256).alias("digest"), "shingles")
-    return listed.mapInArrow(run, "doc_id long, n_shingles long, digest string, bitmap binary, rarest array<long>")
+    return listed.mapInArrow(run, "doc_id long, n_shingles long, digest string, bitmap binary, long_bitmap binary, rarest array<long>")
 
 
 def in_tiles(members: DataFrame, group: str, size: str, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -141,14 +163,14 @@ def _connected(members: DataFrame, group: str, exact: bool, percent: int) -> Dat
 
     def links(rows: pa.Table) -> list[tuple[int, int]]:
         ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
-        bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        bitmaps = rows["bitmap"].to_pylist()
         sets = _arrays(rows["shingles"].combine_chunks()) if exact else None
         tile = np.stack([rows[group].to_numpy(), rows["tile"].to_numpy()])
         edges = np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(0)) + 1
         found = []
         for lo, hi in zip([0, *edges], [*edges, len(ids)], strict=True):
             if hi - lo > 1:
-                own = connect(sizes[lo:hi], bitmaps[lo:hi], sets and sets[lo:hi], percent)
+                own = connect(sizes[lo:hi], _even_rows(bitmaps[lo:hi]), sets and sets[lo:hi], percent)
                 found += [(ids[lo + i], ids[lo + j]) for i, j in own]
         return found
 
@@ -189,6 +211,23 @@ def over_sorted_groups(rows: DataFrame, keys: list[str], compute: Callable, sche
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def _in_size_bands(links: DataFrame, sets: DataFrame, percent: int, tile_rows: int, tile_shingles: int) -> DataFrame:
+    """The rows of ``sets`` that ``links`` connect, once for each ``group`` of a
+    family's sets of like size. ``n`` says how many tiles a group fills."""
+    families = stage_table(components(links), "families")
+    labels = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).union(
+        families.select("component", "component").distinct())
+    # Sets of two bands or more apart differ too much in size to link, so neighbouring bands meet.
+    # A band is a hair wider than the limit, so that rounding parts no two sets right at it.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
+    banded = stage_table(sets.join(broadcast_if_small(labels), "doc_id").withColumn(
+        "band", F.explode(F.array(band, band + 1))).withColumn(
+        "group", F.xxhash64("family", "band")).drop("family", "band"), "size-bands")
+    weights = banded.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total")).where(
+        "members > 1").select("group", F.greatest(F.col("members") / tile_rows, F.col("total") / tile_shingles).alias("n"))
+    return banded.join(broadcast_if_small(weights), "group")
+
+
 def link_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a
     document reaches over links, itself included. ``docs`` has an integer
@@ -205,19 +244,11 @@ def link_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = M
     groups = held.where("n > 1").groupBy("n", "who", "least").agg(F.min("key").alias("key")).select("key", "n")
     members = rare.join(groups, "key").join(chosen.select("doc_id", "n_shingles", "bitmap"), "doc_id")
     near = _connected(in_tiles(members, "key", "n").drop("n"), "key", False, percent)
-    families = stage_table(components(near), "families")
+    long_sets = chosen.select("doc_id", "n_shingles", F.col("long_bitmap").alias("bitmap"))
+    close = _in_size_bands(near, long_sets, percent, LONG_TILE_ROWS, LONG_TILE_SHINGLES)
+    closer = _connected(in_tiles(close, "group", "n", 1).drop("n"), "group", False, percent)
 
-    labels = families.select(F.col("id").alias("doc_id"), F.col("component").alias("family")).union(
-        families.select("component", "component").distinct())
-    # Sets of two bands or more apart differ too much in size to link, so neighbouring bands meet.
-    # A band is a hair wider than the limit, so that rounding parts no two sets right at it.
-    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9))
-    signed_members = labels.join(chosen.select("doc_id", "n_shingles", "bitmap"), "doc_id")
-    banded = stage_table(signed_members.withColumn("band", F.explode(F.array(band, band + 1))).withColumn(
-        "group", F.xxhash64("family", "band")).drop("family", "band"), "size-bands")
-    weights = banded.groupBy("group").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total")).where(
-        "members > 1").select("group", F.greatest(F.col("members") / TILE_ROWS, F.col("total") / TILE_SHINGLES).alias("n"))
-    met = banded.join(broadcast_if_small(weights), "group").groupBy("doc_id", "n_shingles", "bitmap").agg(
+    met = _in_size_bands(closer, long_sets, percent, TILE_ROWS, TILE_SHINGLES).groupBy("doc_id", "n_shingles", "bitmap").agg(
         F.collect_list(F.struct("group", "n")).alias("groups"))
     texts = docs.select("doc_id", "text").join(broadcast_if_small(stage_table(met, "band-members")), "doc_id")
     whole = texts.select("doc_id", "n_shingles", "bitmap", "groups", shingle_set(F.col("text"), width).alias("shingles"))

@@ -215,6 +215,16 @@ def test_long_unlinked_texts_of_one_template(spark):
     assert {r.doc_id: r.component_id for r in jaccard_join.link_documents(rows).collect()} == least
 
 
+def test_long_bitmaps_of_unequal_length_lose_no_link_and_part_others():
+    rng = np.random.default_rng(4)
+    base = rng.integers(0, 1 << 62, 8400)
+    sets = [base[:n] for n in (7900, 8150, 8191, 8192, 8400)] + [rng.integers(0, 1 << 62, 8100) for _ in range(3)]
+    bitmaps = [jaccard_join._long_bitmap(s) for s in sets]
+    assert len({len(b) for b in bitmaps}) == 2
+    links = jaccard_join.connect(np.array([len(s) for s in sets]), jaccard_join._even_rows(bitmaps), None)
+    assert {int(i) for link in links for i in link} == {0, 1, 2, 3, 4}
+
+
 def test_mix_meets_its_targets(docs, corpus):
     sized = docs.select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
     taken, targets = mixing.mix_pieces(sized, block_words=8)
