@@ -226,7 +226,8 @@ def find_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_
     sized = stage_table(labels.join(chosen.select("doc_id", "n_shingles"), "doc_id"), "family-members")
     weights = sized.groupBy("family").agg(F.greatest(
         F.count(F.lit(1)) / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES).alias("weight"))
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(sized.join(weights, "family").drop("n_shingles")), "doc_id")
+    weighed = stage_table(sized.join(weights, "family").drop("n_shingles"), "weighed-members")  # so that its true size is known
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(weighed), "doc_id")
     tiles = in_tiles(_full_sets(texts, width), "family", "weight", 1).drop("weight")
     links = components(_within_groups(tiles, "family", _confirmed(percent)))
 
