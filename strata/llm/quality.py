@@ -7,8 +7,8 @@ document's score is its log-likelihood ratio per n-gram; text made of
 n-grams that trusted documents hardly use scores far below 0. Every document
 is kept or refused by the same fixed threshold.
 
-The n-grams are the last three characters of each word, so that rare and
-invented words share the evidence of their endings.
+The n-grams are all words, all pairs of neighbouring words, and the last three
+characters of each word, so that rare words share the evidence of their endings.
 
 A NULL text has no words and fails the base rules.
 """
@@ -26,11 +26,11 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
-NGRAM = 3
-FEATURES = 1 << 14
-# Nats per n-gram. Ordinary text lies near 0, and above -1 even in a language with few
-# trusted documents; mark-up debris and lists lie below -2.
-MIN_SCORE = -1.5
+ENDING = 3
+FEATURES = 1 << 14  # a power of two
+# Nats per n-gram. Ordinary text lies near 0, and above -0.3 even in a language with few
+# trusted documents; mark-up debris and lists lie below -1.2.
+MIN_SCORE = -0.5
 # Trusted documents the target is fitted on; the corpus side covers all documents.
 MAX_TRUSTED = 20_000
 
@@ -77,9 +77,17 @@ def with_base_rules(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def ngram_features(text: Column, features: int = FEATURES) -> Column:
-    """Hashed n-grams of a text, each a number below ``features``."""
-    return F.transform(words(text), lambda w: F.pmod(
-        F.xxhash64(F.substring(w, -NGRAM, NGRAM)), F.lit(features)).cast("int"))
+    """Hashed n-grams of a text, each a number below ``features``, a power of two. Every
+    word gives three: itself, its ending, and its pair with the next word or the text's end."""
+
+    def slot(*parts: Column) -> Column:
+        return F.hash(*parts).bitwiseAND(F.lit(features - 1))
+
+    return bind(words(text), lambda w: F.concat(
+        F.transform(w, lambda x: slot(x)),
+        F.transform(w, lambda x: slot(F.substring(x, -ENDING, ENDING), F.lit(1))),
+        F.transform(w, lambda x, i: slot(x, F.get(w, i + 1), F.lit(2))),
+    ))
 
 
 def fit_ratio(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text",

@@ -254,6 +254,16 @@ def test_base_rules_match_brute_force(docs, corpus, spark):
         assert (r.n_words, r.n_repeat_words) == (len(w), len(covered))
 
 
+def test_quality_reads_whole_words_and_their_order(spark):
+    texts = ["the wälking dog was barking", "was barking the wälking dog", None, "the tälking dog was barking"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").select(
+        "doc_id", quality.ngram_features(F.col("text"), 1 << 30).alias("f"))
+    plain, turned, empty, other = (Counter(r.f) for r in rows.orderBy("doc_id").collect())
+    assert sum(plain.values()) == 15 and not empty
+    assert sum((plain - turned).values()) == 2  # "dog was" and the text's end
+    assert sum((plain - other).values()) == 3  # the word and its two pairs; the ending is the same
+
+
 def test_quality_separates_held_out_labels(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
