@@ -198,6 +198,14 @@ def test_pipeline_stages_keep_own_columns_and_drop_blank_texts(spark, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.drop_lines(spark, docs, "").collect()} == {1, 2}
 
 
+def test_pipeline_refuses_unknown_words_with_known_endings(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{'good' if i < 40 else 'junk'}{rng.randrange(20)}ing" for _ in range(50))) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.where("doc_id < 40").select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()} == set(range(40))
+
+
 def test_long_unlinked_texts_of_one_template(spark):
     rng = random.Random(11)
     form = [f"form{i}" for i in range(1500)]
