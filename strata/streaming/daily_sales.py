@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.models import silver_sales_columns
 from strata.sources import feeds, sinks
-from strata.streaming.ingest import feed_line_stream
+from strata.streaming.ingest import BATCH_BYTES, feed_line_stream
 
 
 def daily_sales_stream(lines: DataFrame) -> DataFrame:
@@ -48,10 +48,10 @@ def merge_totals(updates: DataFrame, table_dir: str) -> None:
 
 
 def start_daily_sales(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
+                      batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the daily totals stream."""
     writer = (
-        daily_sales_stream(feed_line_stream(spark, landing_dir, max_files_per_trigger))
+        daily_sales_stream(feed_line_stream(spark, landing_dir, batch_bytes))
         .writeStream.outputMode("update")
         .foreachBatch(lambda df, _batch_id: merge_totals(df, table_dir))
         .option("checkpointLocation", checkpoint_dir)

@@ -24,13 +24,16 @@ from strata.schemas import RAW_TABLES
 from strata.sources import feeds
 
 LINE_SCHEMA = "file_name string, delivered_at timestamp_ntz, line_no bigint, line string"
+# Every micro-batch costs the same number of tasks however little it reads, so batches are
+# bounded by their size and many small files make few of them.
+BATCH_BYTES = 1 << 30
 
 
-def feed_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """Delivered lines as a stream, files taken oldest first."""
+def feed_line_stream(spark: SparkSession, landing_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Delivered lines as a stream, files taken oldest first, about ``batch_bytes`` of them at once."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )
@@ -55,10 +58,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_feed_ingest(spark: SparkSession, landing_dir: str, root: str, checkpoint_dir: str,
-                      max_files_per_trigger: int = 8, available_now: bool = True) -> StreamingQuery:
+                      batch_bytes: int = BATCH_BYTES, available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint_dir``) the ingest stream."""
     writer = (
-        feed_line_stream(spark, landing_dir, max_files_per_trigger)
+        feed_line_stream(spark, landing_dir, batch_bytes)
         .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, root))
         .option("checkpointLocation", checkpoint_dir)
     )
