@@ -87,14 +87,15 @@ def test_daily_totals_count_late_lines_in_their_day(spark):
 
 def test_many_small_files_make_few_batches(spark):
     root = new_run_dir(spark, "t-batches")
-    landing, totals = (os.path.join(root, p) for p in ("landing", "totals"))
+    landing, store, totals = (os.path.join(root, p) for p in ("landing", "store", "totals"))
     at = dt.datetime(2026, 1, 5)
     rows = [(f"sales_details_{i}.csv", at, n, line, i) for i in range(12)
             for n, line in ((1, SALES_HEADER), (2, f"SO{i},PT-1,10,20251201,20251203,20251210,20,2,10"))]  # made up for the test
     lines = spark.createDataFrame(rows, f"{ingest.LINE_SCHEMA}, file int")
     lines.repartition("file").write.partitionBy("file").parquet(landing)
-    for start, target in ((daily_sales.start_daily_sales, totals),):
+    for start, target in ((ingest.start_feed_ingest, store), (daily_sales.start_daily_sales, totals)):
         query = start(spark, landing, target, f"{target}-progress")
         query.awaitTermination()
         assert [p["numInputRows"] > 0 for p in query.recentProgress].count(True) == 1
+    assert ingest.stored_rows(spark, store, "crm_sales_details").count() == 12
     assert [r.lines for r in daily_sales.stored_totals(spark, totals).collect()] == [12]
