@@ -110,6 +110,17 @@ def test_repeated_bytes_match_brute_force(docs, corpus):
     assert got == want
 
 
+def test_only_strings_of_several_documents_are_compared(spark):
+    rng = random.Random(8)
+    phrase = _text(rng, 5, 10**6)
+    own = " ".join(_text(rng, 9, 10**6) + " " + phrase for _ in range(20))
+    rows = [(1, own), (2, _text(rng, 200, 10**6))]
+    assert not suffix_dedup.suspects(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    rows.append((3, _text(rng, 9, 10**6) + " " + phrase + " " + _text(rng, 9, 10**6)))
+    found = suffix_dedup.suspects(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 3} and not any(r.whole for r in found)
+
+
 def test_shared_passages_are_found(docs, corpus):
     found = {r.doc_id for r in passage_dedup.near_passages(docs).collect()}
     assert set(list(corpus)[-4:]) <= found
