@@ -5,6 +5,7 @@ All texts are made up for the tests."""
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -387,3 +388,26 @@ def test_passages_with_changed_ends_and_phrases_are_found(spark):
     found = _passages(spark, texts)
     assert {p[:2] for p in found} <= copies and all(p[3] >= 50 and p[4] >= 0.8 for p in found)
     assert len({p[:2] for p in found}) >= 0.95 * len(copies)
+
+
+def test_longest_shared_stretch_is_exact_without_comparing_all_its_ends():
+    rng = np.random.default_rng(3)
+    least, share = passage_dedup.SHINGLES, passage_dedup.MIN_RESEMBLANCE
+    lengths = []
+    for _ in range(150):
+        size = int(rng.integers(41, 90))
+        mine, other = (np.cumsum(np.where(rng.random(size) < 0.04, rng.integers(2, 20), 1)) for _ in range(2))
+        if rng.random() < 0.3:
+            other = np.roll(other, int(rng.integers(1, size)))
+        fits = [(mine[i] - mine[j], j, i) for i in range(size) for j in range(i + 1)
+                if (1 + share) * (i - j + 1) >= share * (max(mine[i] - mine[j] + 1, least) + max(np.ptp(other[j:i + 1]) + 1, least)) - 1e-9]
+        want = max(fits, key=lambda f: (f[0], -f[1]))[1:] if fits else None
+        assert passage_dedup._longest(mine, other) == want
+        lengths.append(want and want[1] - want[0] + 1 == size)
+    assert {None, True, False} == set(lengths)
+
+    tracemalloc.start()
+    places = np.arange(3000)
+    assert passage_dedup._longest(places + 5000 * (places >= 2000), places) == (0, 1999)
+    assert tracemalloc.get_traced_memory()[1] < 3000 * 3000
+    tracemalloc.stop()
