@@ -14,7 +14,8 @@ many documents there are, and one very long text delays nothing.
 
 Links are stored once, as positions in the chunk's own list of id pairs.
 Only these lists are matched with the corpus-wide counts, which then return to
-their chunk. A task holds one chunk: ``CHUNK_BYTES`` of text, or one longer text.
+their chunk. A task holds the links of one chunk, ``CHUNK_BYTES`` of text or one longer text,
+and the tokens of a part of it at a time, since they take many times the memory of their text.
 
 A NULL or empty text has no tokens, nor has one that either tokenizer does not
 give back byte for byte. Rows are treated one by one, whatever their ids.
@@ -40,6 +41,7 @@ from strata.sources.sinks import stage_table
 from strata.sources.tables import scan_table
 
 CHUNK_BYTES = 4 << 20
+PART_CHARS = 1 << 19
 STRETCH_BYTES = 1024
 BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How byte-level vocabularies split texts before merging.
@@ -75,11 +77,16 @@ def byte_level_tokens(file: bytes) -> Tokens:
     for token, i in ids.items():
         pieces[i] = token
     fast = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ids, special_tokens={})
-    steady = tokenizers.Tokenizer.from_str(file.decode())
-    steady.encode_special_tokens = True
+
+    @lru_cache(maxsize=1)
+    def steady() -> tokenizers.Tokenizer:
+        """Read when a text needs it: few do, and it takes much memory."""
+        read = tokenizers.Tokenizer.from_str(file.decode())
+        read.encode_special_tokens = True
+        return read
 
     def encode(texts: list[str]) -> list[list[int]]:
-        return [steady.encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t) else fast.encode_ordinary(t)
+        return [steady().encode(t, add_special_tokens=False).ids if LONG_SPACE.search(t) else fast.encode_ordinary(t)
                 for t in texts]
 
     return Tokens(encode, pieces)
@@ -128,11 +135,16 @@ def _positions(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
-def align_texts(texts: list[str | None], first: Tokens, second: Tokens) -> dict[str, pa.Array]:
-    """Per text: numbers of tokens, groups and links, the groups written as
-    ``a1,a2|b1;a3|b2``, and its links as positions in ``pairs``. The first row carries
-    ``pairs`` of the whole chunk (first id times the size of the second vocabulary,
-    plus second id) and ``holders``, the number of texts that hold each."""
+def _slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """First and last of neighbours whose ``sizes`` come to about ``limit`` together."""
+    at = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) // limit, prepend=0)) if len(sizes) else []
+    edges = np.unique([0, *at, len(sizes)])
+    return zip(edges[:-1], edges[1:], strict=True)
+
+
+def _align_part(texts: list[str | None], first: Tokens, second: Tokens) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """Per text: numbers of tokens, groups and links as rows of an array, and the
+    groups written down; then the id pairs of all links."""
     spaced = [f" {t}" if t else "" for t in texts]
     a_lists = first.encode(spaced)
     b_lists = second.encode([t or "" for t in texts])
@@ -141,6 +153,7 @@ def align_texts(texts: list[str | None], first: Tokens, second: Tokens) -> dict[
         if any(b"".join(map(t.pieces.__getitem__, ids[n])) != whole for t, ids in ((first, a_lists), (second, b_lists))):
             a_lists[n], b_lists[n], spaced[n] = [], [], ""
     (a, n_a), (b, n_b) = _flat(a_lists), _flat(b_lists)
+    del a_lists, b_lists
     a_ends, b_ends = (np.cumsum(np.fromiter(map(len, t.pieces), np.int64)[ids]) for t, ids in ((first, a), (second, b)))
     total = int(a_ends[-1]) if len(a) else 0
     bounds = np.append(0, a_ends)[_positions(n_a)][:-1]
@@ -153,10 +166,6 @@ def align_texts(texts: list[str | None], first: Tokens, second: Tokens) -> dict[
     pair = np.empty(len(i), np.int64)
     pair[i + j - group[i]] = a[i] * len(second.pieces) + b[j]
     n_groups = np.diff(np.append(0, np.cumsum(cut))[_positions(n_a)])
-    n_links = n_a + n_b - n_groups
-    codes, pairs = pd.factorize(pair)
-    held = pd.unique(np.repeat(np.arange(len(texts)), n_links) * max(1, len(pairs)) + codes)
-    holders = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
 
     # Every token's place when the groups are written down, and the sign after it.
     written = np.empty(len(a) + len(b), np.int64)
@@ -167,14 +176,32 @@ def align_texts(texts: list[str | None], first: Tokens, second: Tokens) -> dict[
     signs = _signs(len(first.pieces), len(second.pieces))
     at = _positions(n_a + n_b)
     groups = ["".join(map(signs.__getitem__, written[lo:hi].tolist()))[:-1] for lo, hi in zip(at[:-1], at[1:], strict=True)]
+    return np.stack([n_a, n_b, n_groups, n_a + n_b - n_groups]), groups, pair
+
+
+def align_texts(texts: list[str | None], first: Tokens, second: Tokens) -> dict[str, pa.Array]:
+    """Per text: numbers of tokens, groups and links, the groups written as
+    ``a1,a2|b1;a3|b2``, and its links as positions in ``pairs``. The first row carries
+    ``pairs`` of the whole chunk (first id times the size of the second vocabulary,
+    plus second id) and ``holders``, the number of texts that hold each."""
+    parts = list(_slices(np.array([len(t or "") for t in texts], np.int64), PART_CHARS))
+    found = [_align_part(texts[lo:hi], first, second) for lo, hi in parts]
+    counts = np.concatenate([np.zeros((4, 0), np.int64), *[c for c, _, _ in found]], axis=1)
+    groups = pa.chunked_array([g for _, g, _ in found], pa.string()).combine_chunks()
+    codes, pairs = pd.factorize(np.concatenate([np.zeros(0, np.int64), *[p for _, _, p in found]]))
+    del found
+    links, holders = _positions(counts[3]), np.zeros(len(pairs), np.int64)
+    for lo, hi in parts:
+        text = np.repeat(np.arange(hi - lo), counts[3, lo:hi])
+        held = pd.unique(text * max(1, len(pairs)) + codes[links[lo]:links[hi]])
+        holders += np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
 
     def once(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         return pa.array([values, *[None] * (len(texts) - 1)], pa.list_(kind))
 
-    return {
-        "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(n_groups), "n_links": pa.array(n_links),
-        "groups": pa.array(groups, pa.string()),
-        "links": pa.ListArray.from_arrays(pa.array(_positions(n_links), pa.int32()), pa.array(codes, pa.int32())),
+    return dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts), strict=True)) | {
+        "groups": groups,
+        "links": pa.ListArray.from_arrays(pa.array(links, pa.int32()), pa.array(codes, pa.int32())),
         "pairs": once(pairs, pa.int64()), "holders": once(holders, pa.int64()),
     }
 
@@ -190,10 +217,8 @@ ALIGNED = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch of about ``CHUNK_BYTES`` of text each."""
-    size = np.cumsum(pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
-    at = np.flatnonzero(np.diff((size - 1) // CHUNK_BYTES, prepend=0)) if len(size) else []
-    edges = np.unique([0, *at, batch.num_rows])
-    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+    sizes = pa.compute.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+    for lo, hi in _slices(sizes.astype(np.int64), CHUNK_BYTES):
         yield batch.slice(lo, hi - lo)
 
 

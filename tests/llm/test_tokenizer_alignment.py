@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -80,6 +81,22 @@ def test_a_chunk_ends_between_documents(files, texts, monkeypatch):
     assert len(parts) > 10 and sum((p.column("text").to_pylist() for p in parts), []) == texts
 
 
+def test_memory_does_not_grow_with_the_tokens_of_a_chunk(files, monkeypatch):
+    tokenizers = alignment._tokenizers(*files)
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["the", "ending", "Wort", "12", "über"]) for _ in range(4000)) for _ in range(30)]
+    alignment.align_texts(texts[:1], *tokenizers)
+    found, peaks = [], []
+    for size in (1 << 30, 20_000):
+        monkeypatch.setattr(alignment, "PART_CHARS", size, raising=False)
+        tracemalloc.start()
+        found.append({k: v.to_pylist() for k, v in alignment.align_texts(texts, *tokenizers).items()})
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert found[0] == found[1]
+    assert peaks[1] < 0.6 * peaks[0]
+
+
 def test_both_byte_level_encoders_agree(files):
     import tokenizers
 
