@@ -27,7 +27,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -212,12 +212,15 @@ def find_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_
     first = stage_table(full.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
     chosen = full.join(first, "digest").where(F.col("doc_id") == F.col("first"))
 
-    bands = stage_table(chosen.select("doc_id", F.explode("bands").alias("key")), "bands")
+    # Most bands have a single holder, so they are dealt by key once and only the others go on.
+    holders = Window.partitionBy("key")
+    met = stage_table(chosen.select("doc_id", F.explode("bands").alias("key")).select(
+        "doc_id", "key", F.count(F.lit(1)).over(holders).alias("n"), F.sum(F.xxhash64("doc_id") / 2).over(holders).alias("who"),
+        F.min("doc_id").over(holders).alias("least")).where("n > 1"), "shared-bands")
     # Bands with the same holders need one comparison.
-    held = bands.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc_id") / 2).alias("who"), F.min("doc_id").alias("least"))
-    groups = held.where("n > 1").groupBy("n", "who", "least").agg(F.min("key").alias("key")).select("key", "n")
-    members = bands.join(broadcast_if_small(groups), "key").join(chosen.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    groups = met.groupBy("n", "who", "least").agg(F.min("key").alias("key")).select("key")
+    members = met.select("doc_id", "key", "n").join(broadcast_if_small(groups), "key").join(
+        chosen.select("doc_id", "n_shingles", "sketch"), "doc_id")
     near = _within_groups(in_tiles(members, "key", "n", TILE_ROWS).drop("n"), "key", _near(percent))
     families = components(near)
 

@@ -60,6 +60,23 @@ def test_groups_equal_brute_force(spark, texts, monkeypatch, tile_rows, tile_shi
     assert got == _components(texts)
 
 
+def test_bands_of_a_single_holder_do_not_go_on(spark, monkeypatch):
+    """They are most of all bands, so storing or dealing them once more would cost more than the rest."""
+    stage, stored = dedup.stage_table, {}
+
+    def counted(df, label):
+        table = stage(df, label)
+        stored[label] = table.count()
+        return table
+
+    monkeypatch.setattr(dedup, "stage_table", counted)
+    rng = random.Random(9)
+    docs = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) for _ in range(50)]
+    found = dedup.find_copies(spark.createDataFrame(list(enumerate([*docs, docs[7] + " end"])), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(50)} | {50: 7}
+    assert max(stored.values()) <= 2 * (dedup.BUCKETS // dedup.BAND)
+
+
 def test_no_documents(spark):
     assert dedup.find_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
