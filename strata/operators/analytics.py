product_pairs_bought_together: pair short orders without a self join

Symptom: Over 60 MB of order lines the query wrote 456 MB of shuffle data and read 978 MB.
Evidence: Every line was shuffled to drop repeats, again by product to drop rare products and again by order, and the self join and the search for very large orders each read those shuffles anew.
Fix: The products of an order are gathered into one row, and baskets of up to eight products are paired inside it. Only longer baskets are cut to frequent products and joined as before; orders of more than 1,000 lines are found first and never gathered. The order lines are scanned three times instead of once, two columns each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1291 -> 556 s, shuffle 5.43 -> 2.11 GB, spill 0.00 -> 0.12 GB, read 0.21 -> 0.64 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 1343 -> 705 MB; at 6 GB of input CPU 6808 -> 2320 s, shuffle 35.71 -> 13.36 GB, spill 0.71 -> 0.00 GB, read 1.27 -> 3.82 GB, longest task 84 -> 9 s, peak JVM execution memory of a task 1813 -> 738 MB; with hot keys, at 1 GB of input CPU 1408 -> 499 s, shuffle 4.91 -> 1.78 GB, spill 0.07 -> 0.00 GB, read 0.20 -> 0.61 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1577 -> 470 MB.

@@ -157,27 +157,53 @@ def customer_order_gaps(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_basket: int = 1000) -> DataFrame:
+def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_basket: int = 1000,
+                                  short_basket: int = 8) -> DataFrame:
     """Pairs of products bought in the same order, in at least ``min_orders``
     orders; exact.
 
-    A pair can only reach the support if both products do, so baskets are
-    first cut to frequent products. Baskets of at most ``max_basket``
-    products are paired by a self join on the order. A larger basket is cut
-    into about size / ``max_basket`` blocks by a hash of the product and
-    paired block by block: each row is repeated for the block pairs it
-    takes part in and the join key is (order, block, block), so a task pairs
-    about ``max_basket`` squared rows, however large the order."""
+    Most orders hold few products. Their products are gathered into one row
+    per order, and baskets of at most ``short_basket`` products are paired
+    inside that row, so their lines are shuffled once. Orders of more than
+    ``max_basket`` lines are kept out of the gathering, so no row gets large.
+
+    Longer baskets make many pairs a line, so they are first cut to frequent
+    products: a pair can only reach the support if both products do. Up to
+    ``max_basket`` products they are paired by a self join on the order. A
+    larger basket is cut into about size / ``max_basket`` blocks by a hash of
+    the product and paired block by block: each row is repeated for the block
+    pairs it takes part in and the join key is (order, block, block), so a
+    task pairs about ``max_basket`` squared rows, however large the order."""
+    lines = sales.select(
+        strip_spaces("sls_ord_num").alias("order_id"), match_key("sls_prd_key").alias("product")
+    ).where(F.col("order_id").isNotNull() & F.col("product").isNotNull())
+    crowded = stage_table(
+        lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("__lines"))
+        .where(F.col("__lines") > max_basket).select("order_id"),
+        "crowded-orders",
+    )
     baskets = (
-        sales.select(strip_spaces("sls_ord_num").alias("order_id"), match_key("sls_prd_key").alias("product"))
-        .where(F.col("order_id").isNotNull() & F.col("product").isNotNull())
-        .distinct()
+        lines.join(crowded, "order_id", "left_anti")
+        .groupBy("order_id").agg(F.collect_set("product").alias("products"))
+    )
+    short_pairs = (
+        baskets.where(F.size("products") <= short_basket)
+        .select(F.explode("products").alias("product_a"), "products")
+        .select("product_a", F.explode("products").alias("product_b"))
+        .where(F.col("product_a") < F.col("product_b"))
+    )
+
+    longer = (
+        baskets.where(F.size("products") > short_basket)
+        .select("order_id", F.explode("products").alias("product"))
+        .unionByName(lines.join(crowded, "order_id", "left_semi").distinct())
     )
+    # Lines per product are never fewer than its orders, so no frequent product is lost.
     frequent = (
-        baskets.groupBy("product").agg(F.count(F.lit(1)).alias("__n"))
-        .where(F.col("__n") >= min_orders).select("product")
+        lines.groupBy("product").agg(F.count(F.lit(1)).alias("__lines"))
+        .where(F.col("__lines") >= min_orders).select("product")
     )
-    kept = baskets.join(frequent, "product", "left_semi")
+    kept = longer.join(frequent, "product", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("__size"))
     large_orders = sizes.where(F.col("__size") > max_basket).select("order_id")
     small = kept.join(large_orders, "order_id", "left_anti")
@@ -208,7 +234,8 @@ def product_pairs_bought_together(sales: DataFrame, min_orders: int = 20, max_ba
         F.least("product_a", "product_b").alias("product_a"), F.greatest("product_a", "product_b").alias("product_b")
     )
     return (
-        pairs.unionByName(large_pairs)
+        short_pairs.unionByName(pairs)
+        .unionByName(large_pairs)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)

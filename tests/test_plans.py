@@ -49,6 +49,16 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNull(cst_marital_status)]" in plan
 
 
+def test_short_orders_are_paired_without_a_join(spark):
+    from strata.operators.analytics import product_pairs_bought_together
+
+    lines = spark.range(600).selectExpr("concat('SO', id div 3) AS sls_ord_num", "concat('P', id % 3) AS sls_prd_key")
+    pairs = product_pairs_bought_together(lines)
+    assert {tuple(r) for r in pairs.collect()} == {("P0", "P1", 200), ("P0", "P2", 200), ("P1", "P2", 200)}
+    ran = _plan(pairs).split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in ran and "Join" not in ran
+
+
 def _read_only_queries():
     from strata.plans import insights
 

@@ -5,6 +5,7 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import statistics as S
@@ -99,7 +100,8 @@ def test_odd_folder_runs_estimates(spark):
         assert reports.approx_line_amount_quantiles(spark, odd).count() > 0
 
 
-def test_pairs_with_blocked_large_orders_match_brute_force(spark):
+@pytest.mark.parametrize("max_basket,short_basket", [(2, 8), (5, 2), (1000, 2), (1000, 8)])
+def test_pairs_of_short_long_and_very_large_orders_match_brute_force(spark, max_basket, short_basket):
     from itertools import combinations
 
     from strata.operators.analytics import product_pairs_bought_together
@@ -107,9 +109,12 @@ def test_pairs_with_blocked_large_orders_match_brute_force(spark):
     # Made-up order lines: one very large order and many small ones.
     rows = [("SO-BIG", f"P{i}") for i in range(9)]
     rows += [(f"SO{o}", f"P{(o * 7 + j) % 9}") for o in range(40) for j in range(3)]
-    rows += [("SO1 ", "p1 "), ("SO2", None)]
+    rows += [("SO1 ", "p1 "), ("SO2", None), (None, "P1"), (None, None), ("", "P1"), (" ", "P2"), ("SO3", ""), ("SO4", "")]
+    rows += [(f"MID{o}", f"P{(o + j) % 9}") for o in range(6) for j in range(4)] + [("MID1", "P1")] * 3
     df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
-    got = {(r.product_a, r.product_b): r.orders for r in product_pairs_bought_together(df, 3, max_basket=2).collect()}
+    pairs = product_pairs_bought_together(df, 3, max_basket=max_basket, short_basket=short_basket).collect()
+    got = {(r.product_a, r.product_b): r.orders for r in pairs}
+    assert len(got) == len(pairs)
     baskets = defaultdict(set)
     for o, p in rows:
         if o is not None and p is not None:
