@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import as_of_date, month_start
 from strata.functions.text import match_key, strip_spaces
-from strata.operators.numbering import number_rows
+from strata.operators.numbering import hash_if_shuffled, number_rows
 from strata.sources.sinks import stage_table
 
 
@@ -107,14 +107,24 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
 
 
 def sales_by_country_gender(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Customers, orders and revenue per customer country and gender."""
-    c = customers.select(F.col("customer_key").alias("__ck"), "country", "gender")
-    rows = fact.join(c, fact["customer_key"] == c["__ck"], "left")
-    return rows.groupBy("country", "gender").agg(
-        F.count_distinct("customer_key").alias("customers"),
-        F.count_distinct("order_number").alias("orders"),
-        _sum_long("sales_amount").alias("revenue"),
+    """Customers, orders and revenue per customer country and gender.
+
+    Customers and revenue come from one total per customer, orders from the
+    distinct orders alone: two distinct counts in one aggregate would repeat
+    every fact row for each of them."""
+    places = hash_if_shuffled(customers.select(F.col("customer_key").alias("__ck"), "country", "gender"))
+
+    def by_place(rows: DataFrame):
+        return rows.join(places, rows["customer_key"] == places["__ck"], "left").groupBy("country", "gender")
+
+    spent = fact.groupBy("customer_key").agg(_sum_long("sales_amount").alias("__revenue"))
+    totals = by_place(spent).agg(
+        F.count_distinct("customer_key").alias("customers"), F.sum("__revenue").alias("revenue")
     )
+    orders = by_place(fact.select("customer_key", "order_number")).agg(F.count_distinct("order_number").alias("orders"))
+    orders = orders.withColumnsRenamed({"country": "__country", "gender": "__gender"})
+    same = totals["country"].eqNullSafe(orders["__country"]) & totals["gender"].eqNullSafe(orders["__gender"])
+    return totals.join(orders, same).select("country", "gender", "customers", "orders", "revenue")
 
 
 def shipping_lead_times(sales: DataFrame) -> DataFrame:

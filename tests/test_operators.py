@@ -159,3 +159,25 @@ def test_csv_ingest_and_failed_load_keeps_previous_rows(spark, tmp_path):
     with pytest.raises(jobs.LoadFailure):
         jobs.load_bronze_csv(wh, {"erp_loc_a101": str(bad)})
     assert not sinks.path_exists(spark, os.path.join(wh.root, "bronze", "erp_loc_a101", "source_file=__extract__"))
+
+
+def test_country_gender_totals_with_missing_and_repeated_keys(spark):
+    from strata.operators.analytics import sales_by_country_gender
+
+    fact = spark.createDataFrame(
+        [
+            (1, "A", 10), (1, "A", None), (1, "B", 5), (2, "B", 7), (2, None, 1), (3, "C", None),
+            (4, "D", 2), (9, "E", 3), (None, "A", 4), (None, None, None),
+        ],
+        "customer_key long, order_number string, sales_amount int",
+    )
+    customers = spark.createDataFrame(
+        [(1, "France", "Male"), (2, "France", "Male"), (3, None, "Female"), (4, "Canada", "Male"), (4, "Canada", "Female"),
+         (5, "Canada", "Other"), (None, "Nowhere", "Male")],
+        "customer_key long, country string, gender string",
+    )
+    assert {tuple(r) for r in sales_by_country_gender(fact, customers).collect()} == {
+        ("France", "Male", 2, 2, 23), (None, "Female", 1, 1, None), ("Canada", "Male", 1, 1, 2),
+        ("Canada", "Female", 1, 1, 2), (None, None, 1, 2, 7),
+    }
+    assert sales_by_country_gender(fact.where("false"), customers).collect() == []

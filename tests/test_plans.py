@@ -59,6 +59,24 @@ def test_short_orders_are_paired_without_a_join(spark):
     assert "== Final Plan ==" in ran and "Join" not in ran
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_country_gender_totals_neither_sort_nor_repeat_fact_rows(spark, no_broadcast):
+    from strata.operators.analytics import sales_by_country_gender
+
+    fact = spark.range(9).selectExpr("id % 3 AS customer_key", "string(id) AS order_number", "int(id) AS sales_amount")
+    customers = spark.range(3).selectExpr("id AS customer_key", "'France' AS country", "'Male' AS gender")
+    plan = _plan(sales_by_country_gender(fact, customers))
+    assert "Expand" not in plan and plan.count("ShuffledHashJoin") == 2
+
+
 def _read_only_queries():
     from strata.plans import insights
 
