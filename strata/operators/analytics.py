sales_with_version_at_order: stream order lines past the product versions

Symptom: Over 55 million order lines in twelve shuffle partitions the query spilled 689 MB to disk.
Evidence: The join with the product versions was a sort-merge join, so every task sorted its share of all order lines; the largest held 605 MB.
Fix: When the versions are too large to broadcast, they are now the hash table of the shuffled join, and the order lines are no longer sorted. A task must hold its part of the versions, which does not grow with the order lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 356 -> 345 s, shuffle 1.41 -> 1.41 GB, spill 0.06 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 805 -> 71 MB; at 6 GB of input CPU 1425 -> 1184 s, shuffle 8.47 -> 8.47 GB, spill 0.18 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 806 -> 84 MB; with hot keys, at 1 GB of input CPU 385 -> 306 s, shuffle 1.33 -> 1.33 GB, spill 0.07 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 805 -> 71 MB.

@@ -313,11 +313,12 @@ def yearly_category_share(fact: DataFrame, products: DataFrame) -> DataFrame:
 def sales_with_version_at_order(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line with the product version valid on its order date: an
     equi-join on the product number plus an interval condition, so rows only
-    meet the few versions of their own product."""
+    meet the few versions of their own product. The versions are the hash
+    table of the join, and the order lines stream past them unsorted."""
     s = sales.withColumn("__k", match_key("sls_prd_key"))
-    p = products.select(
+    p = hash_if_shuffled(products.select(
         match_key("prd_key").alias("__pk"), "prd_id", "cat_id", "prd_cost", "prd_start_dt", "prd_end_dt"
-    )
+    ))
     cond = (
         (s["__k"] == p["__pk"])
         & (p["prd_start_dt"] <= s["sls_order_dt"])

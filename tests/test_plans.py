@@ -77,6 +77,24 @@ def test_country_gender_totals_neither_sort_nor_repeat_fact_rows(spark, no_broad
     assert "Expand" not in plan and plan.count("ShuffledHashJoin") == 2
 
 
+def test_order_lines_meet_product_versions_without_a_sort(spark, no_broadcast):
+    from strata.operators.analytics import sales_with_version_at_order
+
+    sales = spark.sql("""SELECT * FROM VALUES
+        ('A', 'p1 ', DATE'2020-01-05', 2, 30), ('A', 'p1 ', DATE'2020-01-05', 2, 30), ('B', 'P1', DATE'2020-02-01', 1, 9),
+        ('C', 'P1', NULL, 1, 9), ('D', NULL, DATE'2020-02-01', 1, 9), ('E', 'P2', DATE'2020-02-01', NULL, 9)
+        AS t(sls_ord_num, sls_prd_key, sls_order_dt, sls_quantity, sls_sales)""")
+    products = spark.sql("""SELECT * FROM VALUES
+        (1L, 'C1', 'P1', 10, DATE'2020-01-01', DATE'2020-01-31'), (2L, 'C1', 'P1', 4, DATE'2020-02-01', NULL),
+        (3L, 'C1', 'P1', 5, DATE'2020-02-01', NULL), (4L, 'C2', 'P2', 1, DATE'2020-01-01', NULL), (5L, 'C3', NULL, 1, NULL, NULL)
+        AS t(prd_id, cat_id, prd_key, prd_cost, prd_start_dt, prd_end_dt)""")
+    lines = sales_with_version_at_order(sales, products)
+    plan = _plan(lines)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    got = sorted((r.order_number, r.product_id or 0, r.margin) for r in lines.collect())
+    assert got == [("A", 1, 10), ("A", 1, 10), ("B", 2, 5), ("B", 3, 4), ("C", 0, None), ("D", 0, None), ("E", 4, None)]
+
+
 def _read_only_queries():
     from strata.plans import insights
 
